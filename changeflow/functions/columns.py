@@ -44,13 +44,13 @@ def micros_to_ntz(col, to_millis: bool = False) -> Column:
     """Epoch microseconds to a zone-less UTC timestamp, optionally cut to milliseconds."""
     c = _c(col)
     if to_millis:
-        return F.timestampadd("MILLISECOND", F.floor(c / 1000), F.expr(_EPOCH_NTZ))
-    return F.timestampadd("MICROSECOND", c, F.expr(_EPOCH_NTZ))
+        return F.timestamp_add("MILLISECOND", F.floor(c / 1000), F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", c, F.expr(_EPOCH_NTZ))
 
 
 def millis_to_ntz(col) -> Column:
     """Epoch milliseconds to a zone-less UTC timestamp."""
-    return F.timestampadd("MILLISECOND", _c(col), F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("MILLISECOND", _c(col), F.expr(_EPOCH_NTZ))
 
 
 def ntz_to_micros(col) -> Column:
