@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import text_key
+from changeflow.operators.sequence import running_last
 
 # The flagship query: every order version with every version of its product and
 # of its shipments (bag semantics: versions and copies multiply, deletes retract
@@ -72,3 +73,50 @@ def enrich_orders(orders: DataFrame, products: DataFrame, shipments: DataFrame,
             .join(s, F.col("_o_key") == s["_s_key"])
             .select("order_id", F.col("_p_id").alias("product_id"), *order_cols,
                     *product_cols, *shipment_cols))
+
+
+def latest_value_pairs(orders: DataFrame, shipments: DataFrame, bucket_ms: int) -> DataFrame:
+    """Replay two sides in arrival order; pair each arrival with the other side's latest image.
+
+    ``orders`` and ``shipments`` have key, ts_ms, partition, offset, topic and
+    an ``image`` struct. Arrival order is (ts_ms, orders before shipments,
+    partition, offset). Images are never cleared. Output: the arrival's
+    topic, partition, offset, key, ``order_image`` and ``shipment_image``.
+
+    The "latest image so far" is a running last-non-NULL computed in
+    capture-time buckets per key, so a key with a long history is spread
+    over many tasks (see :mod:`changeflow.operators.sequence`).
+    """
+    o = orders.select("topic", "partition", "offset", "key", "ts_ms", F.lit(0).alias("side"),
+                      F.col("image").alias("o_img"),
+                      F.lit(None).cast(shipments.schema["image"].dataType).alias("s_img"))
+    s = shipments.select("topic", "partition", "offset", "key", "ts_ms", F.lit(1).alias("side"),
+                         F.lit(None).cast(orders.schema["image"].dataType).alias("o_img"),
+                         F.col("image").alias("s_img"))
+    arrivals = o.unionByName(s)
+    scanned = running_last(arrivals, ["key"], F.floor(F.col("ts_ms") / bucket_ms),
+                           F.struct("ts_ms", "side", "partition", "offset"),
+                           ["o_img", "s_img"])
+    emit = F.col("o_img_latest").isNotNull() & F.col("s_img_latest").isNotNull()
+    return scanned.where(emit).select(
+        "topic", "partition", "offset", "key", F.col("o_img_latest").alias("order_image"),
+        F.col("s_img_latest").alias("shipment_image"))
+
+
+def window_pairs(orders: DataFrame, shipments: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Orders and shipments with the same key whose timestamps share a tumbling window.
+
+    Windows are epoch-aligned and half-open. Both sides have key, timestamp,
+    id, partition, offset. An equi-join on (key, window start).
+    """
+    o = orders.select(F.col("key").alias("_ok"), F.window("timestamp", size).alias("w"),
+                      F.col("id").alias("order_id"), F.col("partition").alias("order_partition"),
+                      F.col("offset").alias("order_offset"))
+    s = shipments.select(F.col("key").alias("_sk"), F.window("timestamp", size).alias("sw"),
+                         F.col("id").alias("shipment_id"),
+                         F.col("partition").alias("shipment_partition"),
+                         F.col("offset").alias("shipment_offset"))
+    j = o.join(s, (F.col("_ok") == F.col("_sk")) & (F.col("w.start") == F.col("sw.start")))
+    return j.select("order_id", "shipment_id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "order_partition", "order_offset",
+                    "shipment_partition", "shipment_offset")

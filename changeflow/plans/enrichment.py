@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeflow.operators.joins import after_images, enrich_orders_sql
+from changeflow.functions.columns import text_key
+from changeflow.operators.envelope import change_order, changes
+from changeflow.operators.index import documents, index_rows
+from changeflow.operators.joins import (
+    after_images, enrich_orders, enrich_orders_sql, latest_value_pairs, window_pairs,
+)
+from changeflow.operators.sequence import number_and_next
+from changeflow.operators.state import last_changes
 from changeflow.plans import duck
 from changeflow.plans.tables import parsed
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
+from changeflow.session import run_dir
+from changeflow.sinks.bulk import bulk_requests
+from changeflow.sinks.versioned import read_latest, write_version
 
 
 def image_views(spark: SparkSession, base_dir: str, streaming: bool = False):
@@ -56,3 +67,256 @@ FROM ({ORDER_IMAGES_SQL}) o
 JOIN ({PRODUCT_IMAGES_SQL}) pr ON CAST(pr.id AS VARCHAR) = o.product_id
 JOIN ({SHIPMENT_IMAGES_SQL}) s ON CAST(o.id AS VARCHAR) = s.order_id
 """
+
+
+def order_enrichment_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flagship join over current state: live orders, live products, live shipments."""
+    def live(spec):
+        last = last_changes(changes(parsed(spark, base_dir, spec))).where(F.col("op") != "d")
+        return last.select("id", F.col("after").alias("a"))
+    o = live(ORDERS).select("id", F.col("a.product_id").alias("product_id"),
+                            F.col("a.order_status").alias("order_status"))
+    p = live(PRODUCTS).select("id")
+    s = live(SHIPMENTS).select(F.col("id").alias("shipment_id"),
+                               F.col("a.order_id").alias("order_id"),
+                               F.col("a.shipping_address").alias("shipping_address"))
+    j = enrich_orders(o, p, s, shipment_cols=("shipment_id", "shipping_address"))
+    return j.select("order_id", "shipment_id", "product_id", "order_status", "shipping_address")
+
+
+# Width of the commit-time buckets that split one key's history across tasks.
+HISTORY_BUCKET_MS = 3_600_000
+
+
+def _intervals(ch: DataFrame, fields: list[str]) -> DataFrame:
+    """Distinct changes of each id with the commit time of the next change (or NULL)."""
+    distinct = (ch.groupBy("id", "src_ms", "ts_ms")
+                .agg(F.min_by(F.struct("op", "after", "partition", "offset"),
+                              F.struct("partition", "offset")).alias("c"))
+                .select("id", "src_ms", "ts_ms", "c.*"))
+    n = number_and_next(distinct, ["id"], F.floor(F.col("src_ms") / HISTORY_BUCKET_MS),
+                        change_order(), carry=["src_ms"], next_name="nxt")
+    return n.select("id", "op", "src_ms", F.col("nxt.src_ms").alias("until_ms"),
+                    *[F.col("after")[f].alias(f) for f in fields])
+
+
+def order_enrichment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order version with the product version and the shipments current at its commit.
+
+    Product and shipment histories become validity intervals [commit, next
+    commit); an order version committed at T joins, on the text key, the
+    intervals that contain T. The product side is bounded by the catalog.
+    """
+    o = (changes(parsed(spark, base_dir, ORDERS))
+         .groupBy("id", "src_ms", "ts_ms")
+         .agg(F.min_by(F.struct("op", "after"), F.struct("partition", "offset")).alias("c"))
+         .where(F.col("c.op") != "d")
+         .select(F.col("id").alias("order_id"), F.col("src_ms").alias("order_commit_ms"),
+                 F.col("ts_ms").alias("order_ts_ms"),
+                 F.col("c.after.order_status").alias("order_status"),
+                 F.col("c.after.product_id").alias("o_pkey")))
+    p = _intervals(changes(parsed(spark, base_dir, PRODUCTS)), ["price"]).select(
+        text_key("id").alias("p_key"), F.col("id").alias("product_id"),
+        F.col("op").alias("p_op"), F.col("src_ms").alias("p_from"),
+        F.col("until_ms").alias("p_until"), "price")
+    s = _intervals(changes(parsed(spark, base_dir, SHIPMENTS)),
+                   ["order_id", "shipping_address"]).where(F.col("op") != "d").select(
+        F.col("id").alias("shipment_id"), F.col("order_id").alias("s_key"),
+        F.col("src_ms").alias("s_from"), F.col("until_ms").alias("s_until"), "shipping_address")
+    t = F.col("order_commit_ms")
+    with_p = o.join(p, (F.col("o_pkey") == F.col("p_key")) & (F.col("p_from") <= t)
+                    & (F.col("p_until").isNull() | (t < F.col("p_until"))))
+    with_p = with_p.where(F.col("p_op") != "d")
+    j = with_p.join(s, (text_key("order_id") == F.col("s_key")) & (F.col("s_from") <= t)
+                    & (F.col("s_until").isNull() | (t < F.col("s_until"))))
+    return j.select("order_id", "order_commit_ms", "order_ts_ms", "order_status", "product_id",
+                    "price", "shipment_id", "shipping_address")
+
+
+LATEST_BUCKET_MS = 3_600_000
+
+
+def latest_pairs(spark: SparkSession, base_dir: str, order_fields, shipment_fields,
+                 raw_json: bool = False) -> DataFrame:
+    def side(spec, key, fields):
+        p = parsed(spark, base_dir, spec)
+        after = F.col("payload")["after"]
+        img = [after[f].alias(f) for f in fields]
+        if raw_json:
+            img.append(F.get_json_object("value", "$.payload.after").alias("json"))
+        rows = p.where(after.isNotNull() & key.isNotNull()).select(
+            "topic", "partition", "offset", key.alias("key"),
+            F.col("payload")["ts_ms"].alias("ts_ms"), F.struct(*img).alias("image"))
+        return rows.dropDuplicates(["partition", "offset"])
+    after = F.col("payload")["after"]
+    o = side(ORDERS, text_key(after["id"]), order_fields)
+    s = side(SHIPMENTS, after["order_id"], shipment_fields)
+    return latest_value_pairs(o, s, LATEST_BUCKET_MS)
+
+
+def latest_pairs_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay orders and shipments in arrival order, pairing each arrival with the
+    other side's latest image for its order key."""
+    pairs = latest_pairs(spark, base_dir, ["id", "order_status"], ["id", "shipping_address"])
+    return pairs.select(
+        F.col("topic").alias("arrival_topic"), F.col("partition").alias("arrival_partition"),
+        F.col("offset").alias("arrival_offset"), F.col("key").alias("order_key"),
+        F.col("order_image.id").alias("order_id"), F.col("shipment_image.id").alias("shipment_id"),
+        F.col("order_image.order_status").alias("order_status"),
+        F.col("shipment_image.shipping_address").alias("shipping_address"))
+
+
+def _window_sides(spark, base_dir, streaming=False):
+    def side(spec, key):
+        p = parsed(spark, base_dir, spec, streaming)
+        after = F.col("payload")["after"]
+        return p.where(after.isNotNull()).select(
+            "topic", "partition", "offset", "timestamp", key.alias("key"),
+            after["id"].alias("id"))
+    after = F.col("payload")["after"]
+    return side(ORDERS, text_key(after["id"])), side(SHIPMENTS, after["order_id"])
+
+
+def window_pairs_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and shipments with the same key in the same ten-minute window (bounded form)."""
+    o, s = _window_sides(spark, base_dir)
+    o = o.dropDuplicates(["partition", "offset"])
+    s = s.dropDuplicates(["partition", "offset"])
+    return window_pairs(o, s)
+
+
+def index_images(spark: SparkSession, base_dir: str, streaming: bool = False):
+    """After images of the three topics with their message order (ts_ms, partition, offset)."""
+    def images(spec, fields):
+        p = parsed(spark, base_dir, spec, streaming)
+        after = F.col("payload")["after"]
+        return p.where(after.isNotNull()).select(
+            F.col("payload")["ts_ms"].alias("ts_ms"), "partition", "offset",
+            *[after[f].alias(f) for f in fields])
+    return (images(ORDERS, ["id", "product_id", "order_status"]), images(PRODUCTS, ["id"]),
+            images(SHIPMENTS, ["order_id", "shipping_address"]))
+
+
+def orders_shipments_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed orders_shipments index: one document per order, latest joined row wins.
+
+    Written as a new version of the keyed table (hash-partitioned by
+    order_id) and read back; a source delete does not remove a document.
+    """
+    rows = index_rows(*index_images(spark, base_dir))
+    root = run_dir(spark, "orders_shipments_index")
+    write_version(rows, root, 1, keys=["order_id"])
+    return read_latest(spark, root).select("order_id", "product_id", "order_status",
+                                           "shipping_address")
+
+
+def orders_shipments_bulk_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The index rendered as search documents for index orders_shipments."""
+    return documents(index_rows(*index_images(spark, base_dir)))
+
+
+def bulk_flush_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The index documents grouped into bulk requests of at most 32 actions or 42 MB."""
+    return bulk_requests(documents(index_rows(*index_images(spark, base_dir))))
+
+
+def _live_images_sql(table_name: str, cols: dict[str, str]) -> str:
+    sel = ", ".join(f"{e} AS {n}" for n, e in cols.items())
+    return f"SELECT id, {sel} FROM ({duck.last_per_id(table_name)}) l WHERE op <> 'd'"
+
+
+ORDER_ENRICHMENT_CURRENT_SQL = f"""
+SELECT o.id AS order_id, s.id AS shipment_id, pr.id AS product_id, o.order_status,
+  s.shipping_address
+FROM ({_live_images_sql('order_topic', {'product_id': duck.txt('aft', '$.product_id'),
+                                         'order_status': duck.txt('aft', '$.order_status')})}) o
+JOIN ({_live_images_sql('product_topic', {'x': '1'})}) pr ON CAST(pr.id AS VARCHAR) = o.product_id
+JOIN ({_live_images_sql('shipment_topic', {'order_id': duck.txt('aft', '$.order_id'),
+       'shipping_address': duck.txt('aft', '$.shipping_address')})}) s
+  ON CAST(o.id AS VARCHAR) = s.order_id"""
+
+
+def _dedup_changes_sql(table_name: str) -> str:
+    return f"""
+SELECT * FROM ({duck.changes(table_name)}) c
+QUALIFY row_number() OVER (PARTITION BY id, src_ms, ts_ms ORDER BY "partition", "offset") = 1"""
+
+
+ORDER_ENRICHMENT_AS_OF_SQL = f"""
+WITH oc AS (SELECT id, src_ms AS t, ts_ms, {duck.txt('aft', '$.order_status')} AS order_status,
+              {duck.txt('aft', '$.product_id')} AS pkey
+            FROM ({_dedup_changes_sql('order_topic')}) x WHERE op <> 'd'),
+pc AS (SELECT id, src_ms, ts_ms, "partition", "offset", op, {duck.dbl('aft', '$.price')} AS price
+       FROM ({_dedup_changes_sql('product_topic')}) x),
+sc AS (SELECT id, src_ms, ts_ms, "partition", "offset", op,
+         {duck.txt('aft', '$.order_id')} AS okey,
+         {duck.txt('aft', '$.shipping_address')} AS shipping_address
+       FROM ({_dedup_changes_sql('shipment_topic')}) x),
+op AS (
+  SELECT oc.*, pc.id AS product_id, pc.op AS pop, pc.price FROM oc
+  JOIN pc ON CAST(pc.id AS VARCHAR) = oc.pkey AND pc.src_ms <= oc.t
+  QUALIFY row_number() OVER (PARTITION BY oc.id, oc.t, oc.ts_ms
+    ORDER BY pc.src_ms DESC, pc.ts_ms DESC, pc."partition" DESC, pc."offset" DESC) = 1),
+cand AS (SELECT DISTINCT id AS sid, okey FROM sc WHERE okey IS NOT NULL),
+os AS (
+  SELECT op.*, sc.id AS shipment_id, sc.op AS sop, sc.okey AS sokey, sc.shipping_address
+  FROM op JOIN cand ON cand.okey = CAST(op.id AS VARCHAR)
+  JOIN sc ON sc.id = cand.sid AND sc.src_ms <= op.t
+  QUALIFY row_number() OVER (PARTITION BY op.id, op.t, op.ts_ms, sc.id
+    ORDER BY sc.src_ms DESC, sc.ts_ms DESC, sc."partition" DESC, sc."offset" DESC) = 1)
+SELECT id AS order_id, t AS order_commit_ms, ts_ms AS order_ts_ms, order_status, product_id,
+  price, shipment_id, shipping_address
+FROM os WHERE pop <> 'd' AND sop <> 'd' AND sokey = CAST(id AS VARCHAR)"""
+
+LATEST_PAIRS_BACKFILL_SQL = f"""
+WITH a AS (
+  SELECT topic, "partition", "offset", CAST(id AS VARCHAR) AS k, ts_ms, 0 AS side,
+    struct_pack(id := id, st := order_status) AS oi, NULL AS si
+  FROM ({ORDER_IMAGES_SQL.replace('"partition" AS p, "offset" AS o', 'topic, "partition", "offset"')}) x
+  WHERE id IS NOT NULL
+  UNION ALL
+  SELECT topic, "partition", "offset", order_id, ts_ms, 1, NULL,
+    struct_pack(id := id, addr := shipping_address)
+  FROM ({SHIPMENT_IMAGES_SQL.replace('"partition" AS p, "offset" AS o', 'topic, "partition", "offset"')}) y
+  WHERE order_id IS NOT NULL),
+w AS (
+  SELECT *,
+    last_value(oi IGNORE NULLS) OVER win AS lo, last_value(si IGNORE NULLS) OVER win AS ls
+  FROM a WINDOW win AS (PARTITION BY k ORDER BY ts_ms, side, "partition", "offset"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT topic AS arrival_topic, "partition" AS arrival_partition, "offset" AS arrival_offset,
+  k AS order_key, lo.id AS order_id, ls.id AS shipment_id, lo.st AS order_status,
+  ls.addr AS shipping_address
+FROM w WHERE lo IS NOT NULL AND ls IS NOT NULL"""
+
+WINDOW_PAIRS_BACKFILL_SQL = f"""
+WITH o AS (SELECT {duck.num('j', '$.payload.after.id')} AS id, "partition", "offset",
+             epoch_ms("timestamp") AS ms
+           FROM ({duck.messages('order_topic')}) m WHERE json_type(j, '$.payload.after') = 'OBJECT'),
+s AS (SELECT {duck.num('j', '$.payload.after.id')} AS id,
+        {duck.txt('j', '$.payload.after.order_id')} AS okey, "partition", "offset",
+        epoch_ms("timestamp") AS ms
+      FROM ({duck.messages('shipment_topic')}) m WHERE json_type(j, '$.payload.after') = 'OBJECT')
+SELECT o.id AS order_id, s.id AS shipment_id,
+  make_timestamptz((o.ms - o.ms % 600000) * 1000) AS window_start,
+  make_timestamptz((o.ms - o.ms % 600000 + 600000) * 1000) AS window_end,
+  o."partition" AS order_partition, o."offset" AS order_offset,
+  s."partition" AS shipment_partition, s."offset" AS shipment_offset
+FROM o JOIN s ON CAST(o.id AS VARCHAR) = s.okey AND o.ms // 600000 = s.ms // 600000"""
+
+ORDERS_SHIPMENTS_INDEX_SQL = f"""
+SELECT order_id, product_id, order_status, shipping_address FROM (
+  SELECT o.id AS order_id, CAST(pr.id AS VARCHAR) AS product_id, o.order_status,
+    s.shipping_address
+  FROM ({ORDER_IMAGES_SQL}) o
+  JOIN ({PRODUCT_IMAGES_SQL}) pr ON CAST(pr.id AS VARCHAR) = o.product_id
+  JOIN ({SHIPMENT_IMAGES_SQL}) s ON CAST(o.id AS VARCHAR) = s.order_id
+  QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY o.ts_ms DESC, o.p DESC, o.o DESC,
+    s.ts_ms DESC, s.p DESC, s.o DESC, pr.ts_ms DESC, pr.p DESC, pr.o DESC) = 1) x"""
+
+ORDERS_SHIPMENTS_BULK_DOCUMENTS_SQL = f"""
+SELECT 'orders_shipments' AS "index", CAST(order_id AS VARCHAR) AS doc_id,
+  to_json(struct_pack(order_id := order_id, product_id := product_id,
+                      order_status := order_status, shipping_address := shipping_address))
+    AS document
+FROM ({ORDERS_SHIPMENTS_INDEX_SQL}) i"""

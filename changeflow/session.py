@@ -57,3 +57,27 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Pandas UDFs and state functions).
+
+    Zips the installed package once per application and adds it with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    import changeflow
+    pkg_dir = os.path.dirname(os.path.abspath(changeflow.__file__))
+    out = tempfile.mkdtemp(prefix="changeflow-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "changeflow"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="changeflow")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
