@@ -15,13 +15,28 @@ from pyspark.sql import functions as F
 from changeflow.schemas import TOPIC_SCHEMA
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_topic(spark: SparkSession, path: str, streaming: bool = False,
                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a file-backed topic (a Parquet file or folder of them)."""
+    """Read a file-backed topic (a Parquet file or a folder of them).
+
+    As a stream, new files appearing in the folder are new messages; the
+    streaming checkpoint records which files were consumed. A single file is
+    streamed from its folder with a file-name filter.
+    """
     if streaming:
         reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if not _is_dir(spark, path):
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).load(folder)
         return reader.load(path)
     return spark.read.schema(TOPIC_SCHEMA).format(fmt).load(path)
 
