@@ -242,3 +242,22 @@ def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | No
             "last_change_ms", F.lit(None).cast("bigint"))
     return table.where(F.col("op") != "d").select(
         *[f.name for f in CURRENT_ORDERS_SCHEMA.fields], F.col("src_ms").alias("last_change_ms"))
+
+
+def _enriched_topic_sql() -> str:
+    from changeflow.plans.enrichment import ORDER_ENRICHMENT_SQL
+    return f"""
+SELECT 'orders_shipments' AS topic, to_json(struct_pack(order_id := order_id)) AS key,
+  to_json(struct_pack(order_id := order_id, product_id := product_id,
+                      order_status := order_status, shipping_address := shipping_address))
+    AS value
+FROM ({ORDER_ENRICHMENT_SQL}) j"""
+
+
+ENRICHED_ORDERS_TOPIC_SQL = _enriched_topic_sql()
+
+TOPIC_LANDING_ARCHIVE_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+  key, value, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM (SELECT * FROM order_topic UNION ALL SELECT * FROM shipment_topic
+      UNION ALL SELECT * FROM product_topic) t"""
