@@ -37,7 +37,7 @@ def after_images(parsed: DataFrame, fields: list[str], distinct: bool = True,
     after = F.col("payload")["after"]
     images = parsed.where(after.isNotNull()).select(*carry, *[after[f].alias(f) for f in fields])
     if distinct:
-        images = images.dropDuplicates(list(carry))
+        images = images.distinct()
     return images
 
 

@@ -52,7 +52,7 @@ def field_drift(images: DataFrame, declared: list[str]) -> DataFrame:
     empty = F.array().cast("array<struct<field:string,kind:string>>")
     rows = images.select("topic", "partition", "offset", "timestamp",
                          F.inline(F.concat(unknown, F.coalesce(missing, empty))))
-    per_message = rows.dropDuplicates(["topic", "partition", "offset", "field", "kind"])
+    per_message = rows.distinct()
     return per_message.groupBy("topic", "field", "kind").agg(
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))

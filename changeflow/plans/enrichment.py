@@ -147,7 +147,7 @@ def latest_pairs(spark: SparkSession, base_dir: str, order_fields, shipment_fiel
         rows = p.where(after.isNotNull() & key.isNotNull()).select(
             "topic", "partition", "offset", key.alias("key"),
             F.col("payload")["ts_ms"].alias("ts_ms"), F.struct(*img).alias("image"))
-        return rows.dropDuplicates(["partition", "offset"])
+        return rows.distinct()
     after = F.col("payload")["after"]
     o = side(ORDERS, text_key(after["id"]), order_fields)
     s = side(SHIPMENTS, after["order_id"], shipment_fields)
@@ -180,8 +180,8 @@ def _window_sides(spark, base_dir, streaming=False):
 def window_pairs_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and shipments with the same key in the same ten-minute window (bounded form)."""
     o, s = _window_sides(spark, base_dir)
-    o = o.dropDuplicates(["partition", "offset"])
-    s = s.dropDuplicates(["partition", "offset"])
+    o = o.distinct()
+    s = s.distinct()
     return window_pairs(o, s)
 
 

@@ -102,7 +102,7 @@ def invalid_field_values(spark: SparkSession, base_dir: str) -> DataFrame:
         c = changes(parsed(spark, base_dir, spec)).where(F.col("op") != "d")
         frames.append(invalid_fields(c.select("topic", "partition", "offset", "id", "after"),
                                      checks))
-    return _union(frames).dropDuplicates(["topic", "partition", "offset", "field"])
+    return _union(frames).distinct()
 
 
 def unknown_field_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,5 +60,10 @@ def read_kafka_topic(spark: SparkSession, bootstrap: str, topic: str, streaming:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): a redelivered copy counts once."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    """One row per (topic, partition, offset): a redelivered copy counts once.
+
+    Rows sharing (topic, partition, offset) are whole copies of one message,
+    so a distinct over the (preferably already narrowed) columns removes them
+    with a map-side-combined hash aggregate.
+    """
+    return messages.distinct()
