@@ -5,8 +5,15 @@ The document of an order is its winning joined row: the latest order message
 the order, then the latest product message for the order's product; a
 message is later by (capture time, partition, offset). Because the shipment
 and product choices depend only on their keys, the winner is found from
-three per-key arg-max aggregates and two joins, without building every
-joined combination first.
+three small per-key states and two joins, without building every joined
+combination first:
+
+- products: the latest message per product key text;
+- shipments: the latest message per order key text;
+- orders: the latest message per (order id, product_id) — an older version
+  with another product can win again if only its product exists.
+
+The same states are kept by the continuous job, merged batch by batch.
 """
 
 from __future__ import annotations
@@ -21,36 +28,73 @@ KEY_DELIMITER = "$"
 
 
 def _seq():
-    return F.struct("ts_ms", "partition", "offset")
+    return F.struct("ts_ms", "partition", "offset").alias("seq")
+
+
+def keep_latest(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per ``keys``, the row with the largest ``seq`` (map-side combined arg-max)."""
+    agg = F.max_by(F.struct(*values, "seq"), "seq").alias("_r")
+    return df.groupBy(*keys).agg(agg).select(*keys, *[f"_r.{c}" for c in values], "_r.seq")
+
+
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Order images (id, product_id, order_status, ts_ms, partition, offset) in state form."""
+    rows = orders.where(F.col("id").isNotNull() & F.col("product_id").isNotNull())
+    return keep_latest(rows.select("id", "product_id", "order_status", _seq()),
+                       ["id", "product_id"], ["order_status"])
+
+
+def product_versions(products: DataFrame) -> DataFrame:
+    """Product images (id, ts_ms, partition, offset) as the latest per key text."""
+    rows = products.where(F.col("id").isNotNull())
+    return keep_latest(rows.select(text_key("id").alias("p_key"), "id", _seq()),
+                       ["p_key"], ["id"])
+
+
+def shipment_versions(shipments: DataFrame) -> DataFrame:
+    """Shipment images (order_id, shipping_address, ts_ms, ...) as the latest per order key."""
+    rows = shipments.where(F.col("order_id").isNotNull())
+    return keep_latest(rows.select(F.col("order_id").alias("s_key"), "shipping_address", _seq()),
+                       ["s_key"], ["shipping_address"])
+
+
+def merge_state(state: DataFrame | None, update: DataFrame, keys: list[str]) -> DataFrame:
+    """A state table with ``update`` folded in (the later message per key wins)."""
+    rows = update if state is None else state.unionByName(update)
+    values = [c for c in rows.columns if c not in keys and c != "seq"]
+    return keep_latest(rows, keys, values)
+
+
+def winners(o_state: DataFrame, p_state: DataFrame, s_state: DataFrame,
+            touched: DataFrame | None = None) -> DataFrame:
+    """Index rows from the three states (optionally only for the ``touched`` order ids).
+
+    Columns: order_id, product_id (text), order_status, shipping_address and the
+    winner's ordering structs o_seq, s_seq, p_seq.
+    """
+    cand = o_state.join(p_state.select("p_key"), F.col("product_id") == F.col("p_key"),
+                        "left_semi")
+    if touched is not None:
+        cand = cand.join(touched, "id", "left_semi")
+    o_win = keep_latest(cand, ["id"], ["product_id", "order_status"])
+    s = s_state.select("s_key", "shipping_address", F.col("seq").alias("s_seq"))
+    p = p_state.select("p_key", F.col("id").alias("p_id"), F.col("seq").alias("p_seq"))
+    j = (o_win.join(s, text_key("id") == F.col("s_key"))
+         .join(p, F.col("product_id") == F.col("p_key")))
+    return j.select(F.col("id").alias("order_id"), text_key("p_id").alias("product_id"),
+                    "order_status", "shipping_address", F.col("seq").alias("o_seq"), "s_seq",
+                    "p_seq")
 
 
 def index_rows(orders: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per order with a joined row: order_id, product_id (text), status, address.
+    """One row per order with a joined row (bounded form over all messages).
 
     Inputs are after-image tables with ts_ms, partition, offset and: orders
     id, product_id, order_status; products id; shipments order_id,
-    shipping_address. Also returns the winner's ordering columns
-    (``o_seq``, ``s_seq``, ``p_seq``) so that a later merge can keep the newer row.
+    shipping_address.
     """
-    p_latest = (products.where(F.col("id").isNotNull())
-                .groupBy(text_key("id").alias("p_key"))
-                .agg(F.max_by(F.struct("id", _seq().alias("seq")), _seq()).alias("p")))
-    s_latest = (shipments.where(F.col("order_id").isNotNull())
-                .groupBy(F.col("order_id").alias("s_key"))
-                .agg(F.max_by(F.struct("shipping_address", _seq().alias("seq")), _seq())
-                     .alias("s")))
-    candidates = orders.where(F.col("id").isNotNull()).join(
-        p_latest.select("p_key"), F.col("product_id") == F.col("p_key"), "left_semi")
-    o_latest = (candidates.groupBy("id")
-                .agg(F.max_by(F.struct("product_id", "order_status", _seq().alias("seq")),
-                              _seq()).alias("o")))
-    j = (o_latest.join(s_latest, text_key("id") == F.col("s_key"))
-         .join(p_latest, F.col("o.product_id") == F.col("p_key")))
-    return j.select(F.col("id").alias("order_id"), text_key("p.id").alias("product_id"),
-                    F.col("o.order_status").alias("order_status"),
-                    F.col("s.shipping_address").alias("shipping_address"),
-                    F.col("o.seq").alias("o_seq"), F.col("s.seq").alias("s_seq"),
-                    F.col("p.seq").alias("p_seq"))
+    return winners(order_versions(orders), product_versions(products),
+                   shipment_versions(shipments))
 
 
 def merge_index(current: DataFrame | None, updates: DataFrame) -> DataFrame:

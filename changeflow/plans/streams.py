@@ -261,3 +261,31 @@ SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
   key, value, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
 FROM (SELECT * FROM order_topic UNION ALL SELECT * FROM shipment_topic
       UNION ALL SELECT * FROM product_topic) t"""
+
+
+INDEX_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("product_id", T.StringType()),
+    T.StructField("order_status", T.StringType()), T.StructField("shipping_address", T.StringType()),
+])
+
+
+def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                                  send=None) -> DataFrame:
+    """Maintain the keyed orders_shipments index from the three topics as a stream.
+
+    Per micro-batch: fold new after images into per-key states, recompute the
+    affected orders' documents, upsert them by order_id into the versioned
+    index table, and send them as bulk requests (with ``send``, a function
+    taking one request body). Replays and restarts leave the index unchanged.
+    """
+    from changeflow.plans.enrichment import index_images
+    from changeflow.streaming.index import index_writer, latest_index, tagged_images
+    root = _root(spark, "orders_shipments_index_stream", run_root)
+    o, p, s = index_images(spark, base_dir, streaming=True)
+    q = start(tagged_images(o, p, s), f"{root}/checkpoint",
+              writer_fn=index_writer(spark, f"{root}/state", send))
+    run(q)
+    index = latest_index(spark, f"{root}/state")
+    if index is None:
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    return index.select(*[f.name for f in INDEX_SCHEMA.fields])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -84,3 +85,25 @@ def test_latest_pairs_stream_equals_backfill(spark):
 def test_window_stream_drops_rows_behind_the_watermark(spark):
     got = streams.order_shipment_window_pairs(spark, SMALL, lateness="0 seconds").count()
     assert got <= enrichment.window_pairs_backfill(spark, SMALL).count()
+
+
+def test_index_stream_resumes_and_sends_each_changed_document(spark):
+    base, add_rest = _split_topics(spark, _cut(spark))
+    root = tempfile.mkdtemp()
+    sent_dir = tempfile.mkdtemp()
+
+    def send(body: bytes) -> None:
+        import uuid
+        with open(f"{sent_dir}/{uuid.uuid4().hex}", "wb") as f:
+            f.write(body)
+
+    streams.orders_shipments_index_stream(spark, base, run_root=root, send=send)
+    add_rest()
+    got = streams.orders_shipments_index_stream(spark, base, run_root=root, send=send)
+    assert_same_rows(got.collect(), enrichment.orders_shipments_index(spark, SMALL).collect())
+    ids = set()
+    for name in os.listdir(sent_dir):
+        lines = open(f"{sent_dir}/{name}", encoding="utf-8").read().splitlines()
+        assert len(lines) <= 64
+        ids |= {json.loads(a)["index"]["_id"] for a in lines[0::2]}
+    assert ids == {str(r.order_id) for r in got.collect()}
