@@ -67,3 +67,17 @@ def with_tombstones(events: DataFrame) -> DataFrame:
 def topic_name(prefix: str, schema: str, table: str, database: str | None = None) -> str:
     """The connector's topic naming rule: prefix[.database].schema.table."""
     return ".".join(p for p in (prefix, database, schema, table) if p)
+
+
+def encode_messages(events: DataFrame, ts_ms: Column) -> DataFrame:
+    """Events (topic, key_id, is_tombstone, op, before_json, after_json) as topic messages.
+
+    Key: ``{"payload":{"id":N}}``; value: the change envelope, or NULL for a tombstone.
+    """
+    key = F.concat(F.lit('{"payload":{"id":'), F.col("key_id").cast("string"), F.lit("}}"))
+    env = F.concat(F.lit('{"payload":{"before":'), F.coalesce("before_json", F.lit("null")),
+                   F.lit(',"after":'), F.coalesce("after_json", F.lit("null")),
+                   F.lit(',"op":"'), F.col("op"), F.lit('","ts_ms":'), ts_ms.cast("string"),
+                   F.lit("}}"))
+    value = F.when(~F.col("is_tombstone"), env)
+    return events.select("topic", key.alias("key"), value.alias("value"))

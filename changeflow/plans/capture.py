@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.capture import (
-    capture_changes, image_json, topic_name, wire_image, with_tombstones,
+    capture_changes, encode_messages, image_json, topic_name, wire_image, with_tombstones,
 )
 from changeflow.plans.tables import table
 from changeflow.schemas import ORDERS, SHIPMENTS, TableSpec
+from changeflow.session import run_dir
 from changeflow.sources.extracts import extract_at, read_key_ranges
 
 EXTRACTS = {"orders": "order_extract", "shipments": "shipment_extract"}
@@ -52,7 +53,12 @@ def change_capture_publish(spark: SparkSession, base_dir: str) -> DataFrame:
             image_json(wire_image(F.col("after"), fields)).alias("after_json"))
         out.append(with_tombstones(events).select(
             "topic", "key_id", "is_tombstone", "op", "before_json", "after_json"))
-    return reduce(DataFrame.unionByName, out)
+    events = reduce(DataFrame.unionByName, out)
+    root = run_dir(spark, "change_capture_publish")
+    # One file topic per table, keyed messages with tombstones, written in one job.
+    (encode_messages(events, F.unix_millis(F.current_timestamp()))
+     .write.partitionBy("topic").parquet(f"{root}/topics"))
+    return events
 
 
 SNAPSHOT_READ_PARTITIONS = 16

@@ -51,15 +51,18 @@ ORDER_IMAGES_SQL = _images_sql("order_topic", {
     "id": duck.num("j", "$.payload.after.id"),
     "product_id": duck.txt("j", "$.payload.after.product_id"),
     "order_status": duck.txt("j", "$.payload.after.order_status"),
-    "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"'})
+    "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"',
+    "topic": "topic"})
 PRODUCT_IMAGES_SQL = _images_sql("product_topic", {
     "id": duck.num("j", "$.payload.after.id"),
-    "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"'})
+    "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"',
+    "topic": "topic"})
 SHIPMENT_IMAGES_SQL = _images_sql("shipment_topic", {
     "id": duck.num("j", "$.payload.after.id"),
     "order_id": duck.txt("j", "$.payload.after.order_id"),
     "shipping_address": duck.txt("j", "$.payload.after.shipping_address"),
-    "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"'})
+    "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"',
+    "topic": "topic"})
 
 ORDER_ENRICHMENT_SQL = f"""
 SELECT o.id AS order_id, pr.id AS product_id, o.order_status, s.shipping_address
@@ -136,14 +139,12 @@ def order_enrichment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 LATEST_BUCKET_MS = 3_600_000
 
 
-def latest_pairs(spark: SparkSession, base_dir: str, order_fields, shipment_fields,
-                 raw_json: bool = False) -> DataFrame:
+def latest_pairs(spark: SparkSession, base_dir: str, order_fields, shipment_fields) -> DataFrame:
+    """Arrivals of both topics paired with the other side's latest image (bounded replay)."""
     def side(spec, key, fields):
         p = parsed(spark, base_dir, spec)
         after = F.col("payload")["after"]
         img = [after[f].alias(f) for f in fields]
-        if raw_json:
-            img.append(F.get_json_object("value", "$.payload.after").alias("json"))
         rows = p.where(after.isNotNull() & key.isNotNull()).select(
             "topic", "partition", "offset", key.alias("key"),
             F.col("payload")["ts_ms"].alias("ts_ms"), F.struct(*img).alias("image"))
@@ -270,14 +271,13 @@ FROM os WHERE pop <> 'd' AND sop <> 'd' AND sokey = CAST(id AS VARCHAR)"""
 
 LATEST_PAIRS_BACKFILL_SQL = f"""
 WITH a AS (
-  SELECT topic, "partition", "offset", CAST(id AS VARCHAR) AS k, ts_ms, 0 AS side,
+  SELECT topic, p AS "partition", o AS "offset", CAST(id AS VARCHAR) AS k, ts_ms, 0 AS side,
     struct_pack(id := id, st := order_status) AS oi, NULL AS si
-  FROM ({ORDER_IMAGES_SQL.replace('"partition" AS p, "offset" AS o', 'topic, "partition", "offset"')}) x
+  FROM ({ORDER_IMAGES_SQL}) x
   WHERE id IS NOT NULL
   UNION ALL
-  SELECT topic, "partition", "offset", order_id, ts_ms, 1, NULL,
-    struct_pack(id := id, addr := shipping_address)
-  FROM ({SHIPMENT_IMAGES_SQL.replace('"partition" AS p, "offset" AS o', 'topic, "partition", "offset"')}) y
+  SELECT topic, p, o, order_id, ts_ms, 1, NULL, struct_pack(id := id, addr := shipping_address)
+  FROM ({SHIPMENT_IMAGES_SQL}) y
   WHERE order_id IS NOT NULL),
 w AS (
   SELECT *,

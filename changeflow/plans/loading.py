@@ -54,10 +54,12 @@ def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admit pairs whose keys are free (first come per key) and append them.
 
     Accepted orders and shipments are written together, as one new version of
-    the loaded-pairs table (both rows of a pair or neither), and read back.
-    Timestamp columns a submission omits take the load time.
+    the loaded-pairs table (both rows of a pair or neither), and read back;
+    rejected attempts and their reasons go to a side table. Timestamp columns
+    a submission omits take the load time.
     """
-    accepted = _decisions(spark, base_dir).where(F.col("reason").isNull())
+    decisions = _decisions(spark, base_dir)
+    accepted = decisions.where(F.col("reason").isNull())
     pairs = accepted.select(
         "attempt_id", "order_id", "shipment_id",
         F.col("order.product_id").cast("string").alias("product_id"),
@@ -69,8 +71,11 @@ def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct("order.*").alias("order_row"), F.struct("shipment.*").alias("shipment_row"))
     pairs = with_default_times(pairs, ["loaded_at"])
     root = run_dir(spark, "order_pair_load")
-    write_version(pairs, root, 1, keys=["order_id"])
-    return read_latest(spark, root).select(
+    write_version(pairs, f"{root}/accepted", 1, keys=["order_id"])
+    rejected = decisions.where(F.col("reason").isNotNull()).select(
+        "attempt_id", "order_id", "shipment_id", "reason")
+    write_version(rejected, f"{root}/rejected", 1)
+    return read_latest(spark, f"{root}/accepted").select(
         "attempt_id", "order_id", "shipment_id", "product_id", "order_status", "order_total",
         "order_quantity", "order_date", "shipping_address")
 

@@ -50,7 +50,7 @@ def enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_enrichment_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                            print_rows: bool = False) -> DataFrame:
+                            print_rows: bool = True) -> DataFrame:
     """Continuously join every order version with its product and shipment versions.
 
     Reads the three topics from their earliest message; each micro-batch's
@@ -112,7 +112,7 @@ PAIR_SCHEMA = T.StructType([
 
 
 def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                                print_rows: bool = False) -> DataFrame:
+                                print_rows: bool = True) -> DataFrame:
     """Per order key, pair each arriving order or shipment with the other side's latest image.
 
     Two state slots per key live in the streaming state store and survive
@@ -120,7 +120,7 @@ def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: st
     """
     root = _root(spark, "order_shipment_latest_pairs", run_root)
     q = start(latest_pairs_stream(_arrivals(spark, base_dir)), f"{root}/checkpoint",
-              writer_fn=batch_folder_writer(f"{root}/out", print_rows))
+              writer_fn=batch_folder_writer(f"{root}/out", print_rows, print_column="line"))
     run(q)
     return read_batches(spark, f"{root}/out", PAIR_SCHEMA)
 
@@ -156,13 +156,16 @@ def window_pairs_stream(spark: SparkSession, base_dir: str, lateness: str = DEFA
 
 def order_shipment_window_pairs(spark: SparkSession, base_dir: str, run_root: str | None = None,
                                 lateness: str = DEFAULT_LATENESS,
-                                print_rows: bool = False) -> DataFrame:
+                                print_rows: bool = True) -> DataFrame:
     """Continuously pair orders and shipments with the same key in the same window."""
     root = _root(spark, "order_shipment_window_pairs", run_root)
     q = start(window_pairs_stream(spark, base_dir, lateness), f"{root}/checkpoint",
               writer_fn=batch_folder_writer(f"{root}/out", print_rows))
     run(q)
-    log.info("window pairs: %d rows dropped as late", dropped_by_watermark(q))
+    dropped = dropped_by_watermark(q)
+    log.info("window pairs: %d rows dropped as late", dropped)
+    spark.createDataFrame([(dropped,)], "dropped_late bigint").write.mode("overwrite") \
+        .json(f"{root}/metrics")
     return read_batches(spark, f"{root}/out", WINDOW_SCHEMA)
 
 

@@ -26,16 +26,25 @@ def start(df: DataFrame, checkpoint: str, writer_fn=None, fmt: str | None = None
     return w.format(fmt or "parquet").start(path)
 
 
-def batch_folder_writer(out_dir: str, print_rows: bool = False, rows_to_print: int = 20):
+def batch_folder_writer(out_dir: str, print_rows: bool = False, rows_to_print: int = 20,
+                        print_column: str | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
     The folder is named by the batch id and overwritten on replay, so a batch
     re-run after a failure replaces its own output instead of adding to it.
+    With ``print_rows``, the first rows written (or just ``print_column``) are
+    printed, read back from the files rather than recomputed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        folder = f"{out_dir}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
         if print_rows:
-            batch.show(rows_to_print, truncate=False)
+            written = batch.sparkSession.read.parquet(folder)
+            if print_column:
+                for row in written.select(print_column).limit(rows_to_print).collect():
+                    print(row[0])
+            else:
+                written.show(rows_to_print, truncate=False)
     return write
 
 
