@@ -100,7 +100,7 @@ def describe_pair(left, right) -> Column:
 
 
 def round_price(col) -> Column:
-    """A price rounded half-even to two places."""
+    """A price rounded half-even (on its decimal value) to two places."""
     return F.bround(_c(col), 2)
 
 

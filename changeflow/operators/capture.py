@@ -81,3 +81,13 @@ def encode_messages(events: DataFrame, ts_ms: Column) -> DataFrame:
                    F.lit("}}"))
     value = F.when(~F.col("is_tombstone"), env)
     return events.select("topic", key.alias("key"), value.alias("value"))
+
+
+def route_changes(events: DataFrame, include: list[str], table_col: str = "table") -> DataFrame:
+    """Keep only events of included tables.
+
+    ``include`` holds regular expressions matched against the whole
+    ``schema.table`` name, as a capture connector's table include list does.
+    """
+    pattern = "^(" + "|".join(f"(?:{p})" for p in include) + ")$"
+    return events.where(F.col(table_col).rlike(pattern))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import round_price
 from changeflow.schemas import CARRIERS, STATUSES, WARRANTIES
 
 # Syllables that invented words, names and streets are made of.
@@ -100,7 +101,7 @@ def product_catalog(spark: SparkSession, n: int, seed: int) -> DataFrame:
     return spark.range(n).select(
         F.col("id"),
         capitalized(word(seed, "name", 3)).alias("name"),
-        F.bround(draw(seed, "price", 1_000).cast("double"), 2).alias("price"),
+        round_price(draw(seed, "price", 1_000).cast("double")).alias("price"),
         paragraph(seed).alias("description"),
         draw(seed, "qty", 100).cast("int").alias("quantity"),
         pick(WARRANTIES, draw(seed, "warranty", len(WARRANTIES))).alias("warranty"),

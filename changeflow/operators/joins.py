@@ -120,3 +120,13 @@ def window_pairs(orders: DataFrame, shipments: DataFrame, size: str = "10 minute
     return j.select("order_id", "shipment_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "order_partition", "order_offset",
                     "shipment_partition", "shipment_offset")
+
+
+def tag_union(left: DataFrame, right: DataFrame, tag: str = "side",
+              names: tuple = ("left", "right")) -> DataFrame:
+    """Merge two differently shaped inputs (batch or stream), remembering each row's side.
+
+    Columns missing on one side are NULL there.
+    """
+    return (left.withColumn(tag, F.lit(names[0]))
+            .unionByName(right.withColumn(tag, F.lit(names[1])), allowMissingColumns=True))
