@@ -40,10 +40,11 @@ def lag_percentiles(lags: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def heavy_keys(keys: DataFrame, share: float = 0.0075) -> DataFrame:
     """Keys whose count is at least ``share`` of all rows, with their exact counts.
 
-    Counting is a map-side-combined aggregate; the total is a scalar subquery.
+    Counting is a map-side-combined aggregate; the total is a scalar subquery
+    over the per-key counts, so the input is read once (the shuffle is reused).
     """
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    total = keys.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * F.lit(share))
 
 

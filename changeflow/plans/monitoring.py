@@ -166,17 +166,16 @@ def orphan_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     reason 'deleted_order' when an order with that id ever existed in the log,
     else 'unknown_order' (also for NULL, padded or zero-prefixed references).
     """
-    order_changes = changes(parsed(spark, base_dir, ORDERS))
-    live_orders = (last_changes(order_changes).where(F.col("op") != "d")
-                   .select(F.col("id").cast("string").alias("key")))
-    ever = order_changes.select(F.col("id").cast("string").alias("key")).distinct() \
-        .withColumn("seen", F.lit(True))
+    # One aggregate gives every order id ever changed and whether it is live.
+    orders = (last_changes(changes(parsed(spark, base_dir, ORDERS)))
+              .select(F.col("id").cast("string").alias("key"),
+                      (F.col("op") != "d").alias("live")))
     ships = (last_changes(changes(parsed(spark, base_dir, SHIPMENTS))).where(F.col("op") != "d")
              .select(F.col("id").alias("shipment_id"), F.col("after")["order_id"].alias("order_id")))
-    orphans = ships.join(live_orders, ships["order_id"] == live_orders["key"], "left_anti")
-    return (orphans.join(ever, orphans["order_id"] == ever["key"], "left")
+    j = ships.join(orders, ships["order_id"] == orders["key"], "left")
+    return (j.where(~F.coalesce(F.col("live"), F.lit(False)))
             .select("shipment_id", "order_id",
-                    F.when(F.col("seen"), F.lit("deleted_order"))
+                    F.when(F.col("key").isNotNull(), F.lit("deleted_order"))
                     .otherwise(F.lit("unknown_order")).alias("reason")))
 
 
