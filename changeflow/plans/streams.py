@@ -22,7 +22,7 @@ from changeflow.plans.enrichment import image_views
 from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
-from changeflow.sinks.versioned import read_latest, version_path, write_version
+from changeflow.sinks.bucketed import BucketedTable
 from changeflow.streaming.latest_pairs import latest_pairs_stream
 from changeflow.streaming.sinks import (
     batch_folder_writer, dropped_by_watermark, read_batches, run, start,
@@ -201,28 +201,27 @@ CURRENT_ORDERS_SCHEMA = T.StructType([
 _ORDER_KEYS = ["src_ms", "ts_ms", "partition", "offset"]
 
 
-def merge_changes_writer(spark: SparkSession, table_root: str, partitions: int | None = None):
-    """A ``foreachBatch`` function merging a micro-batch of changes into a versioned table.
+def merge_changes_writer(table: BucketedTable):
+    """A ``foreachBatch`` function merging a micro-batch of changes into a keyed table.
 
-    Batch ``n`` reads table version ``n`` and writes version ``n + 1``, so a
-    replayed batch rewrites the same version with the same rows. Each id keeps
-    its latest change (by commit time, capture time, partition, offset) —
-    deletes as markers, so an older change arriving later cannot bring a row
-    back — together with those ordering columns.
+    Batch ``n`` reads table version ``n`` and writes version ``n + 1``, touching
+    only the key buckets the batch changes, so a replayed batch rewrites the
+    same version with the same rows. Each id keeps its latest change (by
+    commit time, capture time, partition, offset) — deletes as markers, so an
+    older change arriving later cannot bring a row back — together with
+    those ordering columns.
     """
+    def combine(old: DataFrame | None, rows: DataFrame) -> DataFrame:
+        merged = rows if old is None else old.unionByName(rows)
+        latest = F.max_by(F.struct(*[c for c in merged.columns if c != "id"]),
+                          F.struct(*_ORDER_KEYS))
+        return merged.groupBy("id").agg(latest.alias("r")).select("id", "r.*")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         img = image_columns(F.col("after"), ORDERS)
         img.pop("id")
         rows = batch.select("id", "op", *_ORDER_KEYS, *img.values())
-        if batch_id == 0:
-            merged = rows
-        else:
-            prev = spark.read.parquet(version_path(table_root, batch_id))
-            merged = prev.unionByName(rows)
-        latest = F.max_by(F.struct(*[c for c in merged.columns if c != "id"]),
-                          F.struct(*_ORDER_KEYS))
-        state = merged.groupBy("id").agg(latest.alias("r")).select("id", "r.*")
-        write_version(state, table_root, batch_id + 1, keys=["id"], partitions=partitions)
+        table.merge(batch_id, combine(None, rows), combine)
     return write
 
 
@@ -234,12 +233,12 @@ def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | No
     without delete markers.
     """
     root = _root(spark, "current_orders_stream", run_root)
-    table_root = f"{root}/table"
+    keyed = BucketedTable(spark, f"{root}/table", ["id"])
     ch = changes(parsed(spark, base_dir, ORDERS, streaming=True)).select(
         "id", "op", "src_ms", "ts_ms", "partition", "offset", "after")
-    q = start(ch, f"{root}/checkpoint", writer_fn=merge_changes_writer(spark, table_root))
+    q = start(ch, f"{root}/checkpoint", writer_fn=merge_changes_writer(keyed))
     run(q)
-    table = read_latest(spark, table_root)
+    table = keyed.read(keyed.latest_version())
     if table is None:
         return spark.createDataFrame([], CURRENT_ORDERS_SCHEMA).withColumn(
             "last_change_ms", F.lit(None).cast("bigint"))

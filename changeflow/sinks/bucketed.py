@@ -1,0 +1,109 @@
+"""Keyed tables merged batch by batch, rewriting only the key buckets a batch touches.
+
+Rows live in ``bucket`` folders (a hash of the key modulo ``buckets``). Each
+version writes only the buckets its updates touch; a small manifest per
+version names, for every bucket, the version folder that holds its current
+rows. The manifest is written last (to a temporary name, then renamed), so a
+reader that goes through it sees either the old or the new table, never a
+half-written one. Writing version ``n + 1`` from version ``n`` again (a
+replayed micro-batch) produces the same folders and the same manifest.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changeflow.sinks.versioned import VERSION_WIDTH, _fs
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A versioned keyed table stored by key bucket under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), keys, buckets
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.root}/v={version:0{VERSION_WIDTH}d}"
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/v={version:0{VERSION_WIDTH}d}.json"
+
+    def manifest(self, version: int) -> dict[int, str]:
+        """Bucket -> folder of its rows at ``version`` (empty for version 0 or none)."""
+        if version == 0:
+            return {}
+        fs, p, _ = _fs(self.spark, self._manifest_path(version))
+        if not fs.exists(p):
+            return {}
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def _write_manifest(self, version: int, manifest: dict[int, str]) -> None:
+        final = self._manifest_path(version)
+        fs, p, jvm = _fs(self.spark, final)
+        tmp = jvm.org.apache.hadoop.fs.Path(final + ".tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}),
+                                "utf-8"))
+        finally:
+            out.close()
+        if fs.exists(p):
+            fs.delete(p, False)
+        fs.rename(tmp, p)
+
+    def read(self, version: int, buckets: list[int] | None = None) -> DataFrame | None:
+        """The rows of ``version`` (optionally only some buckets), or None if empty."""
+        m = self.manifest(version)
+        paths = [m[b] for b in sorted(m) if buckets is None or b in buckets]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def latest_version(self) -> int:
+        fs, p, _ = _fs(self.spark, f"{self.root}/_manifests")
+        if not fs.exists(p):
+            return 0
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        done = [int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json")]
+        return max(done, default=0)
+
+    def merge(self, version: int, updates: DataFrame,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Write ``version + 1``: ``combine(old rows, updates)`` for the touched buckets only."""
+        b = bucket_of(self.keys, self.buckets)
+        updates = updates.withColumn("_bucket", b)
+        # The touched bucket numbers are at most ``buckets`` small integers.
+        touched = sorted(r[0] for r in updates.select("_bucket").distinct().collect())
+        prev = self.manifest(version)
+        new_manifest = dict(prev)
+        if touched:
+            old = self.read(version, touched)
+            merged = combine(old, updates.drop("_bucket"))
+            out_dir = self._version_dir(version + 1)
+            (merged.withColumn("_bucket", b).repartition("_bucket")
+             .write.mode("overwrite").partitionBy("_bucket").parquet(out_dir))
+            fs, _, jvm = _fs(self.spark, out_dir)
+            for t in touched:
+                folder = f"{out_dir}/_bucket={t}"
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
+                    new_manifest[t] = folder
+                else:
+                    new_manifest.pop(t, None)
+        self._write_manifest(version + 1, new_manifest)

@@ -21,7 +21,7 @@ from changeflow.operators.index import (
     winners,
 )
 from changeflow.sinks.bulk import bulk_requests
-from changeflow.sinks.versioned import committed_versions, version_path, write_version
+from changeflow.sinks.bucketed import BucketedTable
 
 IMAGE_COLUMNS = ["side", "ts_ms", "partition", "offset", "id", "product_id", "order_status",
                  "order_id", "shipping_address"]
@@ -41,29 +41,32 @@ def tagged_images(orders: DataFrame, products: DataFrame, shipments: DataFrame)
     return norm(orders, "o").unionByName(norm(products, "p")).unionByName(norm(shipments, "s"))
 
 
-def _read(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    if version == 0 or version not in committed_versions(spark, root):
-        return None
-    return spark.read.parquet(version_path(root, version))
+def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] | None = None):
+    """A ``foreachBatch`` function maintaining the states, the index and the bulk output.
 
+    All four tables are bucketed by key, and a batch rewrites only the buckets
+    its updates touch.
+    """
+    orders = BucketedTable(spark, f"{root}/orders", ["id", "product_id"])
+    products = BucketedTable(spark, f"{root}/products", ["p_key"])
+    shipments = BucketedTable(spark, f"{root}/shipments", ["s_key"])
+    index = BucketedTable(spark, f"{root}/index", ["order_id"])
+
+    def combine(keys):
+        return lambda old, new: merge_state(old, new, keys)
 
-def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] | None = None):
-    """A ``foreachBatch`` function maintaining the states, the index and the bulk output."""
     def write(batch: DataFrame, batch_id: int) -> None:
         n = batch_id
         side = F.col("side")
         o_new = order_versions(batch.where(side == "o"))
         p_new = product_versions(batch.where(side == "p"))
         s_new = shipment_versions(batch.where(side == "s"))
-        o_state = merge_state(_read(spark, f"{root}/orders", n), o_new, ["id", "product_id"])
-        p_state = merge_state(_read(spark, f"{root}/products", n), p_new, ["p_key"])
-        s_state = merge_state(_read(spark, f"{root}/shipments", n), s_new, ["s_key"])
-        for name, df, keys in (("orders", o_state, ["id"]), ("products", p_state, ["p_key"]),
-                               ("shipments", s_state, ["s_key"])):
-            write_version(df, f"{root}/{name}", n + 1, keys=keys)
-        o_state = spark.read.parquet(version_path(f"{root}/orders", n + 1))
-        p_state = spark.read.parquet(version_path(f"{root}/products", n + 1))
-        s_state = spark.read.parquet(version_path(f"{root}/shipments", n + 1))
+        orders.merge(n, o_new, combine(["id", "product_id"]))
+        products.merge(n, p_new, combine(["p_key"]))
+        shipments.merge(n, s_new, combine(["s_key"]))
+        o_state = orders.read(n + 1) or o_new.limit(0)
+        p_state = products.read(n + 1) or p_new.limit(0)
+        s_state = shipments.read(n + 1) or s_new.limit(0)
         # Orders whose winner can change: new order messages, or a new product or
         # shipment message for their keys.
         touched = (o_new.select("id")
@@ -75,10 +78,11 @@ def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] |
                                 .select("id"))
                    .distinct())
         updates = winners(o_state, p_state, s_state, touched)
-        index = merge_index(_read(spark, f"{root}/index", n), updates)
-        write_version(index, f"{root}/index", n + 1, keys=["order_id"])
-        changed = spark.read.parquet(version_path(f"{root}/index", n + 1)).join(
-            updates.select("order_id"), "order_id", "left_semi")
+        index.merge(n, updates, merge_index)
+        current = index.read(n + 1)
+        if current is None:
+            return
+        changed = current.join(updates.select("order_id"), "order_id", "left_semi")
         requests = bulk_requests(documents(changed), send=send)
         requests.write.mode("overwrite").parquet(f"{root}/bulk/batch={n}")
     return write
@@ -86,7 +90,5 @@ def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] |
 
 def latest_index(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest complete version of the index table."""
-    versions = committed_versions(spark, f"{root}/index")
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(f"{root}/index", versions[-1]))
+    index = BucketedTable(spark, f"{root}/index", ["order_id"])
+    return index.read(index.latest_version())

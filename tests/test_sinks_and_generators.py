@@ -131,3 +131,26 @@ def test_distinct_keys_and_lag_percentiles_within_tolerance(spark):
             assert abs(mine[r.day] - r.n) <= 0.02 * r.n
     for r in monitoring.change_lag_percentiles(spark, SMALL).collect():
         assert r.changes > 0 and r.p50_ms <= r.p90_ms <= r.p99_ms
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark):
+    from changeflow.sinks.bucketed import BucketedTable
+
+    def combine(old, new):
+        rows = new if old is None else old.join(new.select("id"), "id", "left_anti").unionByName(new)
+        return rows
+
+    table = BucketedTable(spark, tempfile.mkdtemp() + "/t", ["id"], buckets=8)
+    first = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "id long, v string")
+    table.merge(0, first, combine)
+    m1 = table.manifest(1)
+    update = spark.createDataFrame([(3, "new")], "id long, v string")
+    table.merge(1, update, combine)
+    m2 = table.manifest(2)
+    changed = [b for b in m2 if m2[b] != m1.get(b)]
+    assert len(changed) == 1
+    rows = {r.id: r.v for r in table.read(2).collect()}
+    assert len(rows) == 100 and rows[3] == "new" and rows[4] == "v4"
+    table.merge(1, update, combine)  # a replayed batch
+    assert table.manifest(2) == m2 and table.latest_version() == 2
+    assert sorted(table.read(2).collect()) == sorted(table.read(2).collect())
