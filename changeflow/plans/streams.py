@@ -18,11 +18,13 @@ from pyspark.sql import types as T
 from changeflow.functions.columns import epoch_day, row_json, text_key
 from changeflow.operators.envelope import changes, image_columns
 from changeflow.operators.joins import enrich_orders_sql, window_pairs
-from changeflow.plans.enrichment import image_views
+from changeflow.plans import duck
+from changeflow.plans.enrichment import ORDER_ENRICHMENT_SQL, image_views, index_images
 from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
 from changeflow.sinks.bucketed import BucketedTable
+from changeflow.streaming.index import index_writer, latest_index, tagged_images
 from changeflow.streaming.latest_pairs import latest_pairs_stream
 from changeflow.streaming.sinks import (
     batch_folder_writer, dropped_by_watermark, read_batches, run, start,
@@ -247,7 +249,6 @@ def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | No
 
 
 def _enriched_topic_sql() -> str:
-    from changeflow.plans.enrichment import ORDER_ENRICHMENT_SQL
     return f"""
 SELECT 'orders_shipments' AS topic, to_json(struct_pack(order_id := order_id)) AS key,
   to_json(struct_pack(order_id := order_id, product_id := product_id,
@@ -280,8 +281,6 @@ def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root:
     index table, and send them as bulk requests (with ``send``, a function
     taking one request body). Replays and restarts leave the index unchanged.
     """
-    from changeflow.plans.enrichment import index_images
-    from changeflow.streaming.index import index_writer, latest_index, tagged_images
     root = _root(spark, "orders_shipments_index_stream", run_root)
     o, p, s = index_images(spark, base_dir, streaming=True)
     q = start(tagged_images(o, p, s), f"{root}/checkpoint",
@@ -291,3 +290,28 @@ def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root:
     if index is None:
         return spark.createDataFrame([], INDEX_SCHEMA)
     return index.select(*[f.name for f in INDEX_SCHEMA.fields])
+
+
+def _arrivals_sql(table: str, key: str, side: int) -> str:
+    return f"""
+SELECT topic, "partition", "offset", {key} AS k, {duck.num('j', '$.payload.ts_ms')} AS ts_ms,
+  {side} AS side, CAST(j -> '$.payload.after' AS VARCHAR) AS img
+FROM ({duck.messages(table)}) m
+WHERE json_type(j, '$.payload.after') = 'OBJECT' AND {key} IS NOT NULL"""
+
+
+ORDER_SHIPMENT_LATEST_PAIRS_SQL = f"""
+WITH a AS (
+  {_arrivals_sql('order_topic', f"CAST({duck.num('j', '$.payload.after.id')} AS VARCHAR)", 0)}
+  UNION ALL
+  {_arrivals_sql('shipment_topic', "(j ->> '$.payload.after.order_id')", 1)}),
+w AS (
+  SELECT *,
+    last_value(CASE WHEN side = 0 THEN img END IGNORE NULLS) OVER win AS o_img,
+    last_value(CASE WHEN side = 1 THEN img END IGNORE NULLS) OVER win AS s_img
+  FROM a WINDOW win AS (PARTITION BY k ORDER BY ts_ms, side, "partition", "offset"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT topic AS arrival_topic, "partition" AS arrival_partition, "offset" AS arrival_offset,
+  k AS order_key, o_img AS order_json, s_img AS shipment_json,
+  'Joined: ' || o_img || ' with ' || s_img AS line
+FROM w WHERE o_img IS NOT NULL AND s_img IS NOT NULL"""
