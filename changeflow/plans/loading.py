@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.envelope import change_image
 from changeflow.operators.generate import order_pairs, product_catalog
 from changeflow.operators.loading import (
     admit_first_come, admit_sequential, screen, with_default_times,

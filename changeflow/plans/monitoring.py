@@ -19,7 +19,9 @@ from changeflow.operators.quality import (
 from changeflow.operators.state import last_changes
 from changeflow.plans import duck
 from changeflow.plans.tables import parsed, table, topic
-from changeflow.schemas import CARRIERS, ORDERS, PRODUCTS, SHIPMENTS, STATUSES, RAW_IMAGE
+from changeflow.schemas import (
+    CARRIERS, ORDERS, PRODUCTS, RAW_IMAGE, SHIPMENTS, STATUSES, envelope_schema,
+)
 from changeflow.sources.topics import distinct_messages
 
 ALL_SPECS = (ORDERS, SHIPMENTS, PRODUCTS)
@@ -107,7 +109,7 @@ def invalid_field_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_field_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema drift: undeclared fields in images, declared fields missing from after images."""
-    schema = "payload struct<before: map<string,string>, after: map<string,string>>"
+    schema = envelope_schema(RAW_IMAGE)
     frames = []
     for spec in ALL_SPECS:
         t = topic(spark, base_dir, spec)
