@@ -24,6 +24,7 @@ from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
 from changeflow.sinks.bucketed import BucketedTable
+from changeflow.sinks.versioned import write_once
 from changeflow.streaming.index import index_writer, latest_index, tagged_images
 from changeflow.streaming.latest_pairs import latest_pairs_stream
 from changeflow.streaming.sinks import (
@@ -56,8 +57,8 @@ def order_enrichment_stream(spark: SparkSession, base_dir: str, run_root: str |
     """Continuously join every order version with its product and shipment versions.
 
     Reads the three topics from their earliest message; each micro-batch's
-    joined rows are written to a folder named by the batch id (replays
-    overwrite), optionally printed, and returned together at the end.
+    joined rows are written once to a folder named by the batch id (a replay
+    finds it complete), optionally printed, and returned together at the end.
     """
     root = _root(spark, "order_enrichment_stream", run_root)
     q = start(enrichment_stream(spark, base_dir), f"{root}/checkpoint",
@@ -166,8 +167,7 @@ def order_shipment_window_pairs(spark: SparkSession, base_dir: str, run_root: st
     run(q)
     dropped = dropped_by_watermark(q)
     log.info("window pairs: %d rows dropped as late", dropped)
-    spark.createDataFrame([(dropped,)], "dropped_late bigint").write.mode("overwrite") \
-        .json(f"{root}/metrics")
+    write_once(spark.createDataFrame([(dropped,)], "dropped_late bigint"), f"{root}/metrics")
     return read_batches(spark, f"{root}/out", WINDOW_SCHEMA)
 
 

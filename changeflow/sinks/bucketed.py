@@ -12,12 +12,13 @@ replayed micro-batch) produces the same folders and the same manifest.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.sinks.versioned import VERSION_WIDTH, _fs
+from changeflow.sinks.versioned import VERSION_WIDTH, _fs, write_once
 
 DEFAULT_BUCKETS = 64
 
@@ -57,16 +58,20 @@ class BucketedTable:
     def _write_manifest(self, version: int, manifest: dict[int, str]) -> None:
         final = self._manifest_path(version)
         fs, p, jvm = _fs(self.spark, final)
-        tmp = jvm.org.apache.hadoop.fs.Path(final + ".tmp")
-        out = fs.create(tmp, True)
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{final}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}),
                                 "utf-8"))
         finally:
             out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        fs.rename(tmp, p)
+        if not fs.rename(tmp, p):
+            # Already published by an earlier run of the same batch: identical content.
+            fs.delete(tmp, False)
+
+    def committed(self, version: int) -> bool:
+        fs, p, _ = _fs(self.spark, self._manifest_path(version))
+        return fs.exists(p)
 
     def read(self, version: int, buckets: list[int] | None = None) -> DataFrame | None:
         """The rows of ``version`` (optionally only some buckets), or None if empty."""
@@ -86,7 +91,13 @@ class BucketedTable:
 
     def merge(self, version: int, updates: DataFrame,
               combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Write ``version + 1``: ``combine(old rows, updates)`` for the touched buckets only."""
+        """Write ``version + 1``: ``combine(old rows, updates)`` for the touched buckets only.
+
+        If ``version + 1`` was already published (a replayed batch), nothing is
+        written. An unpublished earlier attempt is left unused.
+        """
+        if self.committed(version + 1):
+            return
         b = bucket_of(self.keys, self.buckets)
         updates = updates.withColumn("_bucket", b)
         # The touched bucket numbers are at most ``buckets`` small integers.
@@ -96,9 +107,8 @@ class BucketedTable:
         if touched:
             old = self.read(version, touched)
             merged = combine(old, updates.drop("_bucket"))
-            out_dir = self._version_dir(version + 1)
-            (merged.withColumn("_bucket", b).repartition("_bucket")
-             .write.mode("overwrite").partitionBy("_bucket").parquet(out_dir))
+            out_dir = write_once(merged.withColumn("_bucket", b).repartition("_bucket"),
+                                 self._version_dir(version + 1), partition_by=("_bucket",))
             fs, _, jvm = _fs(self.spark, out_dir)
             for t in touched:
                 folder = f"{out_dir}/_bucket={t}"

@@ -100,8 +100,8 @@ def bulk_requests(docs: DataFrame, send: Callable[[bytes], None] | None = None,
 
 
 def write_bulk_files(docs: DataFrame, path: str) -> None:
-    """Write documents as newline-delimited bulk bodies (one folder of text files)."""
+    """Write documents as newline-delimited bulk bodies to a new folder of text files."""
     head = F.to_json(F.struct(F.struct(F.col("index").alias("_index"),
                                        F.col("doc_id").alias("_id")).alias("index")))
     docs.select(F.concat_ws("\n", head, F.col("document")).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)

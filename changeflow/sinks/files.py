@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, names: list[str] | None = None) -> None:
-    """Replace ``path`` with headerless CSV; NULL is an empty field; columns bind by position."""
+    """Write headerless CSV to a new ``path``; NULL is an empty field; columns bind by position.
+
+    The path must not exist yet: earlier results are never removed here, so
+    each run writes to its own folder.
+    """
     if names:
         df = df.toDF(*names)
-    df.write.mode("overwrite").option("header", "false").option("nullValue", "") \
+    df.write.mode("errorifexists").option("header", "false").option("nullValue", "") \
         .option("emptyValue", "").csv(path)
 
 

@@ -22,6 +22,7 @@ from changeflow.operators.index import (
 )
 from changeflow.sinks.bulk import bulk_requests
 from changeflow.sinks.bucketed import BucketedTable
+from changeflow.sinks.versioned import write_once
 
 IMAGE_COLUMNS = ["side", "ts_ms", "partition", "offset", "id", "product_id", "order_status",
                  "order_id", "shipping_address"]
@@ -84,7 +85,7 @@ def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] |
             return
         changed = current.join(updates.select("order_id"), "order_id", "left_semi")
         requests = bulk_requests(documents(changed), send=send)
-        requests.write.mode("overwrite").parquet(f"{root}/bulk/batch={n}")
+        write_once(requests, f"{root}/bulk/batch={n}")
     return write
 
 

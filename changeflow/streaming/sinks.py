@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.sinks.versioned import VERSION_WIDTH, _fs, committed_attempt, write_once
+
 
 def start(df: DataFrame, checkpoint: str, writer_fn=None, fmt: str | None = None,
           path: str | None = None, partition_by=(), available_now: bool = True,
@@ -30,16 +32,19 @@ def batch_folder_writer(out_dir: str, print_rows: bool = False, rows_to_print: i
                         print_column: str | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
-    The folder is named by the batch id and overwritten on replay, so a batch
-    re-run after a failure replaces its own output instead of adding to it.
+    The folder is named by the batch id. A replayed batch whose folder holds a
+    completed attempt is skipped; a failed attempt is left unused. Either way
+    each batch's rows are visible once.
     With ``print_rows``, the first rows written (or just ``print_column``) are
     printed, read back from the files rather than recomputed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out_dir}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        folder = f"{out_dir}/batch={batch_id:0{VERSION_WIDTH}d}"
+        if committed_attempt(batch.sparkSession, folder):
+            return
+        path = write_once(batch, folder)
         if print_rows:
-            written = batch.sparkSession.read.parquet(folder)
+            written = batch.sparkSession.read.parquet(path)
             if print_column:
                 for row in written.select(print_column).limit(rows_to_print).collect():
                     print(row[0])
@@ -50,12 +55,17 @@ def batch_folder_writer(out_dir: str, print_rows: bool = False, rows_to_print: i
 
 def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """Everything written by :func:`batch_folder_writer` (empty if nothing was written)."""
-    from changeflow.sinks.versioned import _fs
     fs, p, _ = _fs(spark, out_dir)
     names = [f.name for f in schema.fields]
-    if not fs.exists(p):
+    paths = []
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            done = committed_attempt(spark, st.getPath().toString())
+            if st.isDirectory() and st.getPath().getName().startswith("batch=") and done:
+                paths.append(done)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_dir).select(*names)
+    return spark.read.schema(schema).parquet(*paths).select(*names)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
