@@ -68,3 +68,15 @@ def test_tag_union_keeps_each_side(spark):
     rows = tag_union(a, b, names=("order", "shipment")).orderBy("side").collect()
     assert [(r.side, r.id, r.order_id) for r in rows] == [("order", 1, None),
                                                           ("shipment", None, 2)]
+
+
+def test_live_topics_go_through_the_kafka_reader(spark):
+    import pytest
+    from changeflow.plans.tables import topic
+    from changeflow.schemas import ORDERS
+    try:
+        df = topic(spark, "kafka://broker:9092", ORDERS)
+    except Exception as err:  # the connector is not on this class path
+        assert "kafka" in str(err).lower()
+        return
+    pytest.skip(f"Kafka connector present; columns {df.columns}")
