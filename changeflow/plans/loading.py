@@ -100,10 +100,10 @@ def product_catalog_load(spark: SparkSession, base_dir: str, seed: int = DEFAULT
     The size is the number of distinct product ids in the products topic.
     Rows are appended in files of at most ``batch_rows`` rows.
     """
-    p = parsed(spark, base_dir, PRODUCTS)
-    image = F.coalesce(F.col("payload")["after"], F.col("payload")["before"])
-    n = (p.where(F.col("payload").isNotNull() & image["id"].isNotNull())
-         .select(image["id"].alias("id")).distinct().count())
+    p = parsed(spark, base_dir, PRODUCTS).where(F.col("payload").isNotNull())
+    ids = F.array(F.col("payload")["after"]["id"], F.col("payload")["before"]["id"])
+    n = (p.select(F.explode(ids).alias("id")).where(F.col("id").isNotNull())
+         .distinct().count())
     rows = product_catalog(spark, n, seed)
     root = run_dir(spark, "product_catalog_load")
     rows.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(root)

@@ -84,8 +84,19 @@ def test_generated_pairs_are_unique_in_domain_and_repeatable(spark):
 
 
 def test_product_catalog_matches_the_captured_size(spark):
+    from tests.conftest import duck_for
     rows = loading.product_catalog_load(spark, SMALL, seed=1).collect()
     assert sorted(r.id for r in rows) == list(range(len(rows)))
+    n = duck_for(SMALL).execute("""
+        SELECT count(DISTINCT id) FROM (
+          SELECT CASE WHEN json_type(v, '$.payload.after.id') IN ('UBIGINT', 'BIGINT')
+                      THEN CAST(v ->> '$.payload.after.id' AS BIGINT) END AS id
+          FROM (SELECT TRY_CAST(value AS JSON) AS v FROM product_topic)
+          UNION ALL
+          SELECT CASE WHEN json_type(v, '$.payload.before.id') IN ('UBIGINT', 'BIGINT')
+                      THEN CAST(v ->> '$.payload.before.id' AS BIGINT) END
+          FROM (SELECT TRY_CAST(value AS JSON) AS v FROM product_topic))""").fetchone()[0]
+    assert len(rows) == n
     for r in rows:
         assert r.name and 0 <= r.price <= 999 and r.price == int(r.price)
         assert len(r.description) <= 255 and 0 <= r.quantity <= 99
