@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,14 @@ class BucketedTable:
         if self.committed(version + 1):
             return
         b = bucket_of(self.keys, self.buckets)
-        updates = updates.withColumn("_bucket", b)
+        # The updates are used twice (bucket list, then merge): keep them, not recompute.
+        updates = updates.withColumn("_bucket", b).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(version, updates, combine, b)
+        finally:
+            updates.unpersist()
+
+    def _merge(self, version: int, updates: DataFrame, combine, b: Column) -> None:
         # The touched bucket numbers are at most ``buckets`` small integers.
         touched = sorted(r[0] for r in updates.select("_bucket").distinct().collect())
         prev = self.manifest(version)

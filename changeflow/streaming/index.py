@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,14 @@ def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] |
         return lambda old, new: merge_state(old, new, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Several writes read the micro-batch: parse it once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
         n = batch_id
         side = F.col("side")
         o_new = order_versions(batch.where(side == "o"))
