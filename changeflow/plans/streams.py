@@ -1,9 +1,11 @@
-"""Continuous jobs, run here to completion over the topics (``availableNow``).
-
-Each function starts its streaming query with a fresh checkpoint and output
-folder under the shared work folder, waits for it to catch up with the
-topics, and returns what it wrote. Called with the same ``run_root`` again
-after new topic files arrive, a job resumes from its checkpoint.
+"""Continuous jobs: each function is the one entry point that starts the whole job.
+
+Each function starts its streaming query with a checkpoint and output folder
+under ``run_root`` (by default a fresh folder in the shared work folder). By
+default it catches up with the topics (``availableNow``) and returns what it
+wrote; with ``processing_time`` (e.g. ``"1 second"``) it keeps running on that
+trigger until the query is stopped. Called with the same ``run_root`` again,
+a job resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -53,7 +55,8 @@ def enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_enrichment_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                            print_rows: bool = True) -> DataFrame:
+                            print_rows: bool = True,
+                            processing_time: str | None = None) -> DataFrame:
     """Continuously join every order version with its product and shipment versions.
 
     Reads the three topics from their earliest message; each micro-batch's
@@ -62,7 +65,8 @@ def order_enrichment_stream(spark: SparkSession, base_dir: str, run_root: str |
     """
     root = _root(spark, "order_enrichment_stream", run_root)
     q = start(enrichment_stream(spark, base_dir), f"{root}/checkpoint",
-              writer_fn=batch_folder_writer(f"{root}/out", print_rows))
+              writer_fn=batch_folder_writer(f"{root}/out", print_rows),
+              processing_time=processing_time)
     run(q)
     return read_batches(spark, f"{root}/out", ENRICHED_SCHEMA)
 
@@ -77,8 +81,8 @@ def enriched_messages(joined: DataFrame, topic_name: str = OUTPUT_TOPIC) -> Data
     return joined.select(F.lit(topic_name).alias("topic"), key.alias("key"), value.alias("value"))
 
 
-def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | None = None
-                          ) -> DataFrame:
+def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                          processing_time: str | None = None) -> DataFrame:
     """Publish the flagship's joined rows to the output topic, exactly once across restarts.
 
     The topic is a file topic written by the streaming file sink, whose commit
@@ -87,7 +91,8 @@ def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | No
     root = _root(spark, "enriched_orders_topic", run_root)
     out = f"{root}/topic"
     q = start(enriched_messages(enrichment_stream(spark, base_dir)), f"{root}/checkpoint",
-              fmt="parquet", path=out)
+              fmt="parquet", path=out,
+              processing_time=processing_time)
     run(q)
     return spark.read.parquet(out).select("topic", "key", "value")
 
@@ -115,7 +120,8 @@ PAIR_SCHEMA = T.StructType([
 
 
 def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                                print_rows: bool = True) -> DataFrame:
+                                print_rows: bool = True,
+                                processing_time: str | None = None) -> DataFrame:
     """Per order key, pair each arriving order or shipment with the other side's latest image.
 
     Two state slots per key live in the streaming state store and survive
@@ -123,7 +129,8 @@ def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: st
     """
     root = _root(spark, "order_shipment_latest_pairs", run_root)
     q = start(latest_pairs_stream(_arrivals(spark, base_dir)), f"{root}/checkpoint",
-              writer_fn=batch_folder_writer(f"{root}/out", print_rows, print_column="line"))
+              writer_fn=batch_folder_writer(f"{root}/out", print_rows, print_column="line"),
+              processing_time=processing_time)
     run(q)
     return read_batches(spark, f"{root}/out", PAIR_SCHEMA)
 
@@ -159,11 +166,13 @@ def window_pairs_stream(spark: SparkSession, base_dir: str, lateness: str = DEFA
 
 def order_shipment_window_pairs(spark: SparkSession, base_dir: str, run_root: str | None = None,
                                 lateness: str = DEFAULT_LATENESS,
-                                print_rows: bool = True) -> DataFrame:
+                                print_rows: bool = True,
+                                processing_time: str | None = None) -> DataFrame:
     """Continuously pair orders and shipments with the same key in the same window."""
     root = _root(spark, "order_shipment_window_pairs", run_root)
     q = start(window_pairs_stream(spark, base_dir, lateness), f"{root}/checkpoint",
-              writer_fn=batch_folder_writer(f"{root}/out", print_rows))
+              writer_fn=batch_folder_writer(f"{root}/out", print_rows),
+              processing_time=processing_time)
     run(q)
     dropped = dropped_by_watermark(q)
     log.info("window pairs: %d rows dropped as late", dropped)
@@ -174,8 +183,8 @@ def order_shipment_window_pairs(spark: SparkSession, base_dir: str, run_root: st
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value", "event_date"]
 
 
-def topic_landing_archive(spark: SparkSession, base_dir: str, run_root: str | None = None
-                          ) -> DataFrame:
+def topic_landing_archive(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                          processing_time: str | None = None) -> DataFrame:
     """Land every distinct raw message, unchanged, partitioned by topic and UTC day.
 
     Tombstones and malformed values are kept. The file sink's commit log and
@@ -189,7 +198,8 @@ def topic_landing_archive(spark: SparkSession, base_dir: str, run_root: str | No
                 .dropDuplicates(["topic", "partition", "offset"])
                 .withColumn("event_date", epoch_day("timestamp")))
     q = start(messages, f"{root}/checkpoint", fmt="parquet", path=out,
-              partition_by=("topic", "event_date"))
+              partition_by=("topic", "event_date"),
+              processing_time=processing_time)
     run(q)
     return spark.read.parquet(out).select(*ARCHIVE_COLUMNS)
 
@@ -227,8 +237,8 @@ def merge_changes_writer(table: BucketedTable):
     return write
 
 
-def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | None = None
-                          ) -> DataFrame:
+def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                          processing_time: str | None = None) -> DataFrame:
     """Keep the current orders table up to date from the orders topic, batch by batch.
 
     Readers see only complete versions; the live table is the latest version
@@ -238,7 +248,8 @@ def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | No
     keyed = BucketedTable(spark, f"{root}/table", ["id"])
     ch = changes(parsed(spark, base_dir, ORDERS, streaming=True)).select(
         "id", "op", "src_ms", "ts_ms", "partition", "offset", "after")
-    q = start(ch, f"{root}/checkpoint", writer_fn=merge_changes_writer(keyed))
+    q = start(ch, f"{root}/checkpoint", writer_fn=merge_changes_writer(keyed),
+              processing_time=processing_time)
     run(q)
     table = keyed.read(keyed.latest_version())
     if table is None:
@@ -273,7 +284,8 @@ INDEX_SCHEMA = T.StructType([
 
 
 def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                                  send=None) -> DataFrame:
+                                  send=None,
+                                  processing_time: str | None = None) -> DataFrame:
     """Maintain the keyed orders_shipments index from the three topics as a stream.
 
     Per micro-batch: fold new after images into per-key states, recompute the
@@ -284,7 +296,8 @@ def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root:
     root = _root(spark, "orders_shipments_index_stream", run_root)
     o, p, s = index_images(spark, base_dir, streaming=True)
     q = start(tagged_images(o, p, s), f"{root}/checkpoint",
-              writer_fn=index_writer(spark, f"{root}/state", send))
+              writer_fn=index_writer(spark, f"{root}/state", send),
+              processing_time=processing_time)
     run(q)
     index = latest_index(spark, f"{root}/state")
     if index is None:

@@ -107,3 +107,28 @@ def test_index_stream_resumes_and_sends_each_changed_document(spark):
         assert len(lines) <= 64
         ids |= {json.loads(a)["index"]["_id"] for a in lines[0::2]}
     assert ids == {str(r.order_id) for r in got.collect()}
+
+
+def test_a_continuous_run_keeps_going_until_stopped(spark):
+    import threading
+    import time
+    result = {}
+    root = tempfile.mkdtemp()
+
+    def job():
+        result["df"] = streams.topic_landing_archive(spark, SMALL, run_root=root,
+                                                     processing_time="1 second")
+    t = threading.Thread(target=job)
+    t.start()
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        active = spark.streams.active
+        if active and active[0].lastProgress and active[0].lastProgress["numInputRows"] == 0:
+            break
+        time.sleep(0.5)
+    assert t.is_alive()
+    for q in spark.streams.active:
+        q.stop()
+    t.join(60)
+    raw = spark.read.parquet(*[table_path(SMALL, n) for n in TOPICS])
+    assert result["df"].count() == raw.select("topic", "partition", "offset").distinct().count()
