@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import text_key
 from changeflow.operators.sequence import running_last
+from changeflow.session import materialize
 
 # The flagship query: every order version with every version of its product and
 # of its shipments (bag semantics: versions and copies multiply, deletes retract
@@ -93,7 +94,7 @@ def latest_value_pairs(orders: DataFrame, shipments: DataFrame, bucket_ms: int)
     s = shipments.select("topic", "partition", "offset", "key", "ts_ms", F.lit(1).alias("side"),
                          F.lit(None).cast(orders.schema["image"].dataType).alias("o_img"),
                          F.col("image").alias("s_img"))
-    arrivals = o.unionByName(s)
+    arrivals = materialize(o.unionByName(s))
     scanned = running_last(arrivals, ["key"], F.floor(F.col("ts_ms") / bucket_ms),
                            F.struct("ts_ms", "side", "partition", "offset"),
                            ["o_img", "s_img"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import epoch_day, epoch_hour
 from changeflow.operators.sequence import running_max_before
+from changeflow.session import materialize
 
 # Offsets per bucket when a topic partition is scanned in offset order.
 OFFSET_BUCKET = 1 << 16
@@ -80,7 +81,8 @@ def late_messages(messages: DataFrame, delay_ms: int, bucket: int = OFFSET_BUCKE
     (see :mod:`changeflow.operators.sequence`), so one partition's history is
     spread over many tasks.
     """
-    m = messages.select("topic", "partition", "offset", F.unix_millis("timestamp").alias("ms"))
+    m = materialize(messages.select("topic", "partition", "offset",
+                                    F.unix_millis("timestamp").alias("ms")))
     with_max = running_max_before(m, ["topic", "partition"], F.floor(F.col("offset") / bucket),
                                   F.col("offset"), "ms", "prev_max")
     behind = F.col("prev_max") - F.col("ms")

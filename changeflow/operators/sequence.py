@@ -7,6 +7,9 @@ single key holds a large share of the rows. These helpers split each key into
 buckets of its ordering (a time or offset range): the window runs within
 ``(key, bucket)``, and a small per-bucket summary, one row per key and bucket,
 carries counts and values across bucket boundaries.
+
+Each helper reads its input twice (rows and summary); callers whose input is
+expensive to compute materialize it first (``changeflow.session.materialize``).
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from changeflow.operators.capture import (
 )
 from changeflow.plans.tables import table
 from changeflow.schemas import ORDERS, SHIPMENTS, TableSpec
-from changeflow.session import run_dir
+from changeflow.session import materialize, run_dir
 from changeflow.sources.extracts import extract_at, read_key_ranges
 
 EXTRACTS = {"orders": "order_extract", "shipments": "shipment_extract"}
@@ -53,7 +53,7 @@ def change_capture_publish(spark: SparkSession, base_dir: str) -> DataFrame:
             image_json(wire_image(F.col("after"), fields)).alias("after_json"))
         out.append(with_tombstones(events).select(
             "topic", "key_id", "is_tombstone", "op", "before_json", "after_json"))
-    events = reduce(DataFrame.unionByName, out)
+    events = materialize(reduce(DataFrame.unionByName, out))
     root = run_dir(spark, "change_capture_publish")
     # One file topic per table, keyed messages with tombstones, written in one job.
     (encode_messages(events, F.unix_millis(F.current_timestamp()))

@@ -16,7 +16,7 @@ from changeflow.operators.state import last_changes
 from changeflow.plans import duck
 from changeflow.plans.tables import parsed
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
-from changeflow.session import run_dir
+from changeflow.session import materialize, run_dir
 from changeflow.sinks.bulk import bulk_requests
 from changeflow.sinks.versioned import read_latest, write_version
 
@@ -93,11 +93,14 @@ HISTORY_BUCKET_MS = 3_600_000
 
 def _intervals(ch: DataFrame, fields: list[str]) -> DataFrame:
     """Distinct changes of each id with the commit time of the next change (or NULL)."""
-    distinct = (ch.groupBy("id", "src_ms", "ts_ms")
+    narrow = F.struct(*[F.col("after")[f].alias(f) for f in fields]).alias("after")
+    distinct = (ch.select("id", "src_ms", "ts_ms", "partition", "offset", "op", narrow)
+                .groupBy("id", "src_ms", "ts_ms")
                 .agg(F.min_by(F.struct("op", "after", "partition", "offset"),
                               F.struct("partition", "offset")).alias("c"))
                 .select("id", "src_ms", "ts_ms", "c.*"))
-    n = number_and_next(distinct, ["id"], F.floor(F.col("src_ms") / HISTORY_BUCKET_MS),
+    n = number_and_next(materialize(distinct), ["id"],
+                        F.floor(F.col("src_ms") / HISTORY_BUCKET_MS),
                         change_order(), carry=["src_ms"], next_name="nxt")
     return n.select("id", "op", "src_ms", F.col("nxt.src_ms").alias("until_ms"),
                     *[F.col("after")[f].alias(f) for f in fields])

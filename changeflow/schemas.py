@@ -27,7 +27,7 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Status and carrier domains of the order database.
+# Value domains of the source tables: order and shipment statuses, carriers, product warranties.
 STATUSES = ("PENDING", "SHIPPED", "DELIVERED", "RETURNED")
 CARRIERS = ("UPS", "FedEx", "DHL", "USPS", "Amazon")
 WARRANTIES = ("FULL", "HALF", "3 MONTHS", "6 MONTHS", "1 YEAR", "2 YEARS", "3 YEARS",

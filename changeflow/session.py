@@ -81,3 +81,14 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="changeflow")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For inputs that a plan reads twice (a per-key scan and its per-bucket
+    summary): the expensive part upstream (scanning and parsing messages)
+    then runs once, and the lineage is cut at a copy every executor can read.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
