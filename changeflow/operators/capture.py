@@ -15,23 +15,51 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import ntz_to_micros
 
 
+def _classify(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    op = (F.when(F.col("before").isNull(), F.lit("c"))
+          .when(F.col("after").isNull(), F.lit("d"))
+          .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
+    return (pairs.select(*keys, op.alias("op"), "before", "after")
+            .where(F.col("op").isNotNull()))
+
+
 def capture_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Inserted, updated and deleted rows between two snapshots.
 
     Columns: the key columns, op ('c', 'u', 'd'), before and after (structs
     of every column, NULL where the row is absent). Identical rows give nothing.
+    Both snapshots go through one grouping by key (a single shuffle).
     """
-    cols = old.columns
-    o = old.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*cols).alias("before"))
-    n = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*cols).alias("after"))
-    on = [o[f"_k_{k}"] == n[f"_k_{k}"] for k in keys]
-    joined = o.join(n, on, "full_outer")
-    op = (F.when(F.col("before").isNull(), F.lit("c"))
-          .when(F.col("after").isNull(), F.lit("d"))
-          .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
-    key_cols = [F.coalesce(o[f"_k_{k}"], n[f"_k_{k}"]).alias(k) for k in keys]
-    return (joined.select(*key_cols, op.alias("op"), "before", "after")
-            .where(F.col("op").isNotNull()))
+    row = F.struct(*old.columns)
+    tagged = (old.select(*keys, row.alias("before"), F.lit(None).cast(row_type(old)).alias("after"))
+              .unionByName(new.select(*keys, F.lit(None).cast(row_type(new)).alias("before"),
+                                      F.struct(*new.columns).alias("after"))))
+    pairs = tagged.groupBy(*keys).agg(F.first("before", ignorenulls=True).alias("before"),
+                                      F.first("after", ignorenulls=True).alias("after"))
+    return _classify(pairs, keys)
+
+
+def row_type(df: DataFrame) -> str:
+    return df.select(F.struct(*df.columns).alias("r")).schema["r"].dataType.simpleString()
+
+
+def capture_between(snapshots: DataFrame, keys: list[str], time_col: str = "extracted_at"
+                    ) -> DataFrame:
+    """Changes between the earliest and the latest snapshot in one table of snapshots.
+
+    ``snapshots`` holds one row per (``time_col``, key). The table is scanned
+    once; the two times come from scalar subqueries over ``time_col`` alone.
+    """
+    cols = [c for c in snapshots.columns if c != time_col]
+    first = snapshots.agg(F.min(time_col)).scalar()
+    last = snapshots.agg(F.max(time_col)).scalar()
+    at = F.col(time_col)
+    row = F.struct(*cols)
+    rows = snapshots.where((at == first) | (at == last))
+    pairs = rows.groupBy(*keys).agg(
+        F.first(F.when(at == first, row), ignorenulls=True).alias("before"),
+        F.first(F.when(at == last, row), ignorenulls=True).alias("after"))
+    return _classify(pairs, keys)
 
 
 def wire_image(image: Column, fields: list[tuple[str, str]]) -> Column:

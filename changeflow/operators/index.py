@@ -72,15 +72,13 @@ def winners(o_state: DataFrame, p_state: DataFrame, s_state: DataFrame,
     Columns: order_id, product_id (text), order_status, shipping_address and the
     winner's ordering structs o_seq, s_seq, p_seq.
     """
-    cand = o_state.join(p_state.select("p_key"), F.col("product_id") == F.col("p_key"),
-                        "left_semi")
-    if touched is not None:
-        cand = cand.join(touched, "id", "left_semi")
-    o_win = keep_latest(cand, ["id"], ["product_id", "order_status"])
-    s = s_state.select("s_key", "shipping_address", F.col("seq").alias("s_seq"))
+    o = o_state if touched is None else o_state.join(touched, "id", "left_semi")
     p = p_state.select("p_key", F.col("id").alias("p_id"), F.col("seq").alias("p_seq"))
-    j = (o_win.join(s, text_key("id") == F.col("s_key"))
-         .join(p, F.col("product_id") == F.col("p_key")))
+    # Only order versions whose product exists compete; the product rides along.
+    cand = o.join(p, F.col("product_id") == F.col("p_key"))
+    o_win = keep_latest(cand, ["id"], ["product_id", "order_status", "p_id", "p_seq"])
+    s = s_state.select("s_key", "shipping_address", F.col("seq").alias("s_seq"))
+    j = o_win.join(s, text_key("id") == F.col("s_key"))
     return j.select(F.col("id").alias("order_id"), text_key("p_id").alias("product_id"),
                     "order_status", "shipping_address", F.col("seq").alias("o_seq"), "s_seq",
                     "p_seq")

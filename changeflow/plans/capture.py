@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.capture import (
-    capture_changes, encode_messages, image_json, topic_name, wire_image, with_tombstones,
+    capture_between, encode_messages, image_json, topic_name, wire_image, with_tombstones,
 )
 from changeflow.plans.tables import table
 from changeflow.schemas import ORDERS, SHIPMENTS, TableSpec
@@ -18,15 +18,9 @@ from changeflow.sources.extracts import extract_at, read_key_ranges
 EXTRACTS = {"orders": "order_extract", "shipments": "shipment_extract"}
 
 
-def _snapshots(spark, base_dir, name):
-    extract = table(spark, base_dir, EXTRACTS[name])
-    return extract_at(extract, "earliest"), extract_at(extract, "latest")
-
-
 def capture_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserted, updated and deleted orders between the earliest and latest extract."""
-    old, new = _snapshots(spark, base_dir, "orders")
-    return capture_changes(old, new, ["id"])
+    return capture_between(table(spark, base_dir, EXTRACTS["orders"]), ["id"])
 
 
 def _topic(spec: TableSpec) -> str:
@@ -45,9 +39,9 @@ def change_capture_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = []
     for spec in (ORDERS, SHIPMENTS):
-        old, new = _snapshots(spark, base_dir, spec.name)
-        fields = _fields(old)
-        events = capture_changes(old, new, ["id"]).select(
+        extract = table(spark, base_dir, EXTRACTS[spec.name])
+        fields = _fields(extract.drop("extracted_at"))
+        events = capture_between(extract, ["id"]).select(
             F.lit(_topic(spec)).alias("topic"), F.col("id").alias("key_id"), "op",
             image_json(wire_image(F.col("before"), fields)).alias("before_json"),
             image_json(wire_image(F.col("after"), fields)).alias("after_json"))

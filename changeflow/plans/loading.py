@@ -11,7 +11,7 @@ from changeflow.operators.loading import (
 )
 from changeflow.plans.tables import parsed, table
 from changeflow.schemas import PRODUCTS
-from changeflow.session import run_dir
+from changeflow.session import materialize, run_dir
 from changeflow.sinks.versioned import read_latest, write_version
 from changeflow.sources.extracts import extract_at
 
@@ -28,7 +28,8 @@ def _attempts(spark: SparkSession, base_dir: str) -> DataFrame:
 def _screened(spark: SparkSession, base_dir: str) -> DataFrame:
     stored_o = extract_at(table(spark, base_dir, "order_extract")).select("id")
     stored_s = extract_at(table(spark, base_dir, "shipment_extract")).select("id")
-    return screen(_attempts(spark, base_dir), stored_o, stored_s)
+    # Screened attempts feed several groupings and joins: compute them once.
+    return materialize(screen(_attempts(spark, base_dir), stored_o, stored_s))
 
 
 def _decisions(spark: SparkSession, base_dir: str) -> DataFrame:
