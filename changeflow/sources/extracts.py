@@ -1,8 +1,8 @@
 """Table extracts: full reads of a source table taken at known times.
 
 An extract table has one row per (``extracted_at``, key). The helpers pick
-one extraction by time; the time itself is found with an aggregate, so the
-extract rows are filtered on the executors and never collected.
+one extraction by time; the time itself is a scalar subquery, so the extract
+rows are filtered on the executors and never collected.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 
 def extract_at(extract: DataFrame, which: str = "latest") -> DataFrame:
-    """The rows of the earliest or latest extraction, without ``extracted_at``."""
+    """The rows of the earliest or latest extraction, without ``extracted_at``.
+
+    The extraction time is a scalar subquery over the ``extracted_at`` column.
+    """
     agg = F.max if which == "latest" else F.min
-    when = extract.agg(agg("extracted_at").alias("_at"))
-    return (extract.join(F.broadcast(when), extract["extracted_at"] == F.col("_at"))
-            .drop("_at", "extracted_at"))
+    when = extract.agg(agg("extracted_at")).scalar()
+    return extract.where(F.col("extracted_at") == when).drop("extracted_at")
 
 
 def extraction_times(extract: DataFrame) -> DataFrame:
