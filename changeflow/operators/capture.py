@@ -1,8 +1,8 @@
 """Change capture from table snapshots, and change-event encoding.
 
 Instead of reading a database log, changes are derived by comparing two
-keyed snapshots of a table with a full outer join on the key: rows only in
-the new snapshot are inserts, rows only in the old one deletes, rows whose
+keyed snapshots of a table, grouped together by key (one shuffle): rows only
+in the new snapshot are inserts, rows only in the old one deletes, rows whose
 columns differ (NULL-safe, text exact) updates. The events are then encoded
 as the capture connector's JSON envelopes, with a tombstone after each delete.
 """
