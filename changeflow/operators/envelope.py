@@ -123,11 +123,17 @@ def after_json(value: Column) -> Column:
 
 
 def quarantine_reason(parsed: DataFrame) -> Column:
-    """Why a non-tombstone message is not a valid change event, or NULL if it is."""
+    """Why a non-tombstone message is not a valid change event, or NULL if it is.
+
+    A parsed payload implies a JSON object value, so the value is checked
+    again (not JSON at all, or an object without a payload) only for the few
+    messages whose payload did not parse.
+    """
     p = F.col("payload")
     image = change_image()
-    return (F.when(F.json_object_keys("value").isNull(), F.lit("not_json"))
-            .when(p.isNull(), F.lit("no_payload"))
+    no_payload = (F.when(F.json_object_keys("value").isNull(), F.lit("not_json"))
+                  .otherwise(F.lit("no_payload")))
+    return (F.when(p.isNull(), no_payload)
             .when(~F.coalesce(p["op"].isin(*CHANGE_OPS), F.lit(False)), F.lit("bad_op"))
             .when(image.isNull() | image["id"].isNull(), F.lit("no_key")))
 
