@@ -132,3 +132,14 @@ def test_a_continuous_run_keeps_going_until_stopped(spark):
     t.join(60)
     raw = spark.read.parquet(*[table_path(SMALL, n) for n in TOPICS])
     assert result["df"].count() == raw.select("topic", "partition", "offset").distinct().count()
+
+
+def test_window_stream_over_two_batches_equals_backfill(spark):
+    base, add_rest = _split_topics(spark, _cut(spark))
+    root = tempfile.mkdtemp()
+    streams.order_shipment_window_pairs(spark, base, run_root=root, lateness="7 days",
+                                        print_rows=False)
+    add_rest()
+    got = streams.order_shipment_window_pairs(spark, base, run_root=root, lateness="7 days",
+                                              print_rows=False)
+    assert_same_rows(got.collect(), enrichment.window_pairs_backfill(spark, SMALL).collect())
