@@ -20,6 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB of
+# topics): many initial shuffle partitions that adaptive execution coalesces
+# to about 256 MB each, scan splits of the same size, skewed shuffle
+# partitions split above 1 GB, and RocksDB for stream state too large for the
+# executors' heaps (set before a stream's first run; it is kept in its checkpoint).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "changeflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings and no web UI."""
