@@ -80,3 +80,28 @@ def test_live_topics_go_through_the_kafka_reader(spark):
         assert "kafka" in str(err).lower()
         return
     pytest.skip(f"Kafka connector present; columns {df.columns}")
+
+
+def test_text_number_coercion_matches_a_plain_rule(spark):
+    import decimal
+    import re
+    # odd made-up texts: blanks, signs, separators, words, overflow
+    texts = ["250", " 250 ", "250.4", "250.40", "250.405", "-3", "+7", "250,00", "2 50", "",
+             " ", "many", "1e3", ".5", "5.", "99999999.99", "100000000", "007", None]
+
+    def rule_dec(t):
+        if t is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t.strip(" ")):
+            return None
+        v = decimal.Decimal(t.strip(" ")).quantize(decimal.Decimal("0.01"),
+                                                    rounding=decimal.ROUND_HALF_UP)
+        return v if abs(v) < decimal.Decimal("100000000") else None
+
+    def rule_int(t):
+        if t is None or not re.fullmatch(r"[+-]?[0-9]+", t.strip(" ")):
+            return None
+        v = int(t.strip(" "))
+        return v if -2**31 <= v < 2**31 else None
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(coerce_decimal("t").alias("d"), coerce_int("t").alias("i")).collect()
+    assert [r.d for r in got] == [rule_dec(t) for t in texts]
+    assert [r.i for r in got] == [rule_int(t) for t in texts]
