@@ -33,12 +33,13 @@ def after_images(parsed: DataFrame, fields: list[str], distinct: bool = True,
     """The after image of every message that has one, with ``fields`` flattened.
 
     With ``distinct``, a message delivered twice (same partition and offset)
-    counts once; only the narrow projection is shuffled for that.
+    counts once; only the narrow projection is shuffled for that. On a stream
+    the de-duplication state is keyed by the message position alone.
     """
     after = F.col("payload")["after"]
     images = parsed.where(after.isNotNull()).select(*carry, *[after[f].alias(f) for f in fields])
     if distinct:
-        images = images.distinct()
+        images = images.dropDuplicates(list(carry)) if images.isStreaming else images.distinct()
     return images
 
 
