@@ -95,10 +95,22 @@ def admit_sequential(spark: SparkSession, remaining: DataFrame, max_rounds: int
     return out
 
 
-def with_default_times(df: DataFrame, columns: list[str], now: Column | None = None) -> DataFrame:
-    """Give timestamp columns that the input omits the load time; explicit NULLs stay NULL."""
+def with_default_times(df: DataFrame, columns: list[str], now: Column | None = None,
+                       struct_col: str | None = None) -> DataFrame:
+    """Give timestamp columns that the input omits the load time; explicit NULLs stay NULL.
+
+    With ``struct_col``, the columns are fields of that struct column (a row
+    image); otherwise top-level columns. ``now`` defaults to the load time.
+    """
     now = now if now is not None else F.current_timestamp().cast("timestamp_ntz")
+    if struct_col is None:
+        for c in columns:
+            if c not in df.columns:
+                df = df.withColumn(c, now)
+        return df
+    present = set(df.schema[struct_col].dataType.fieldNames())
+    row = F.col(struct_col)
     for c in columns:
-        if c not in df.columns:
-            df = df.withColumn(c, now)
-    return df
+        if c not in present:
+            row = row.withField(c, now)
+    return df.withColumn(struct_col, row)

@@ -16,6 +16,9 @@ from changeflow.sinks.versioned import read_latest, write_version
 from changeflow.sources.extracts import extract_at
 
 DEFAULT_SEED = 42
+# Timestamp columns of the source tables that the database fills when omitted.
+ORDER_TIMES = ["order_date", "created_at", "updated_at"]
+SHIPMENT_TIMES = ["shipment_date", "delivery_date", "created_at", "updated_at"]
 SUBMITTED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -69,7 +72,8 @@ def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
         _parse_time(F.col("order.order_date")).alias("order_date"),
         F.col("shipment.shipping_address").alias("shipping_address"),
         F.struct("order.*").alias("order_row"), F.struct("shipment.*").alias("shipment_row"))
-    pairs = with_default_times(pairs, ["loaded_at"])
+    pairs = with_default_times(pairs, ORDER_TIMES, struct_col="order_row")
+    pairs = with_default_times(pairs, SHIPMENT_TIMES, struct_col="shipment_row")
     root = run_dir(spark, "order_pair_load")
     write_version(pairs, f"{root}/accepted", 1, keys=["order_id"])
     rejected = decisions.where(F.col("reason").isNotNull()).select(

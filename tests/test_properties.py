@@ -89,3 +89,14 @@ def test_sequential_admission_frees_keys_of_rejected_pairs(spark):
                                      "shipment_id long")
     got = sorted(r.attempt_id for r in admit_sequential(spark, df).collect())
     assert got == [1, 3]
+
+
+def test_omitted_times_take_the_load_time_and_nulls_stay(spark):
+    from changeflow.operators.loading import with_default_times
+    now = F.lit(dt.datetime(2026, 6, 15, 1, 0)).cast("timestamp_ntz")
+    df = spark.createDataFrame([(1, (7, None))], "id long, row struct<id:long, created_at:string>")
+    out = with_default_times(df, ["created_at", "updated_at"], now, struct_col="row").first()
+    assert out.row.created_at is None
+    assert out.row.updated_at == dt.datetime(2026, 6, 15, 1, 0)
+    top = with_default_times(df.select("id"), ["loaded_at"], now).first()
+    assert top.loaded_at == dt.datetime(2026, 6, 15, 1, 0)
