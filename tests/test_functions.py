@@ -105,3 +105,12 @@ def test_text_number_coercion_matches_a_plain_rule(spark):
     got = df.select(coerce_decimal("t").alias("d"), coerce_int("t").alias("i")).collect()
     assert [r.d for r in got] == [rule_dec(t) for t in texts]
     assert [r.i for r in got] == [rule_int(t) for t in texts]
+
+
+def test_command_line_finds_jobs():
+    import pytest
+    from changeflow.__main__ import find_job
+    from changeflow.plans import state
+    assert find_job("current_orders") is state.current_orders
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
