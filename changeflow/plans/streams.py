@@ -97,11 +97,12 @@ def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | No
     return spark.read.parquet(out).select("topic", "key", "value")
 
 
-def _arrivals(spark, base_dir):
+def _arrivals(spark, base_dir, max_files_per_trigger=None):
     after = F.col("payload")["after"]
 
     def side(spec, key, n):
-        p = parsed(spark, base_dir, spec, streaming=True)
+        p = parsed(spark, base_dir, spec, streaming=True,
+                   max_files_per_trigger=max_files_per_trigger)
         return (p.where(after.isNotNull() & key.isNotNull())
                 .select("topic", "partition", "offset", key.alias("key"),
                         F.col("payload")["ts_ms"].alias("ts_ms"), F.lit(n).alias("side"),
@@ -121,14 +122,18 @@ PAIR_SCHEMA = T.StructType([
 
 def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: str | None = None,
                                 print_rows: bool = True,
-                                processing_time: str | None = None) -> DataFrame:
+                                processing_time: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Per order key, pair each arriving order or shipment with the other side's latest image.
 
     Two state slots per key live in the streaming state store and survive
     restarts; each pair is also rendered as a ``Joined: ... with ...`` line.
+    A key's arrivals within one micro-batch are replayed together, so
+    ``max_files_per_trigger`` also bounds how much of a hot key one call sees.
     """
     root = _root(spark, "order_shipment_latest_pairs", run_root)
-    q = start(latest_pairs_stream(_arrivals(spark, base_dir)), f"{root}/checkpoint",
+    q = start(latest_pairs_stream(_arrivals(spark, base_dir, max_files_per_trigger)),
+              f"{root}/checkpoint",
               writer_fn=batch_folder_writer(f"{root}/out", print_rows, print_column="line"),
               processing_time=processing_time)
     run(q)

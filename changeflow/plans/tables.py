@@ -18,7 +18,8 @@ SPEC_BY_TOPIC_TABLE = {"order_topic": ORDERS, "shipment_topic": SHIPMENTS,
 KAFKA_SCHEME = "kafka://"
 
 
-def topic(spark: SparkSession, base_dir: str, spec: TableSpec, streaming: bool = False) -> DataFrame:
+def topic(spark: SparkSession, base_dir: str, spec: TableSpec, streaming: bool = False,
+          max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw messages of ``spec``'s topic.
 
     ``base_dir`` is a folder of topic dumps, or ``kafka://host:port[,host:port]``
@@ -27,12 +28,17 @@ def topic(spark: SparkSession, base_dir: str, spec: TableSpec, streaming: bool =
     if base_dir.startswith(KAFKA_SCHEME):
         return read_kafka_topic(spark, base_dir[len(KAFKA_SCHEME):], spec.topic,
                                 streaming=streaming)
-    return read_topic(spark, table_path(base_dir, TOPIC_TABLES[spec.name]), streaming=streaming)
+    return read_topic(spark, table_path(base_dir, TOPIC_TABLES[spec.name]), streaming=streaming,
+                      max_files_per_trigger=max_files_per_trigger)
 
 
-def parsed(spark: SparkSession, base_dir: str, spec: TableSpec, streaming: bool = False) -> DataFrame:
-    """The messages of ``spec``'s topic with their parsed payload."""
-    return parse_envelopes(topic(spark, base_dir, spec, streaming), spec)
+def parsed(spark: SparkSession, base_dir: str, spec: TableSpec, streaming: bool = False,
+           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The messages of ``spec``'s topic with their parsed payload.
+
+    ``max_files_per_trigger`` bounds a stream's micro-batches (file topics).
+    """
+    return parse_envelopes(topic(spark, base_dir, spec, streaming, max_files_per_trigger), spec)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
