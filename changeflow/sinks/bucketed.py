@@ -82,6 +82,11 @@ class BucketedTable:
             return None
         return self.spark.read.parquet(*paths)
 
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The bucket numbers holding the given keys (a frame with the key columns)."""
+        b = bucket_of(self.keys, self.buckets)
+        return sorted(r[0] for r in keys.select(b.alias("b")).distinct().collect())
+
     def latest_version(self) -> int:
         fs, p, _ = _fs(self.spark, f"{self.root}/_manifests")
         if not fs.exists(p):

@@ -46,10 +46,13 @@ def tagged_images(orders: DataFrame, products: DataFrame, shipments: DataFrame)
 def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] | None = None):
     """A ``foreachBatch`` function maintaining the states, the index and the bulk output.
 
-    All four tables are bucketed by key, and a batch rewrites only the buckets
-    its updates touch.
+    All four tables are bucketed by key: a batch rewrites only the buckets its
+    updates touch and reads only the order, shipment and index buckets of the
+    orders it affects.
     """
-    orders = BucketedTable(spark, f"{root}/orders", ["id", "product_id"])
+    # Order versions are bucketed by order id alone, so one order's versions
+    # share a bucket and an order's state can be read without a full scan.
+    orders = BucketedTable(spark, f"{root}/orders", ["id"])
     products = BucketedTable(spark, f"{root}/products", ["p_key"])
     shipments = BucketedTable(spark, f"{root}/shipments", ["s_key"])
     index = BucketedTable(spark, f"{root}/index", ["order_id"])
@@ -74,27 +77,41 @@ def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] |
         orders.merge(n, o_new, combine(["id", "product_id"]))
         products.merge(n, p_new, combine(["p_key"]))
         shipments.merge(n, s_new, combine(["s_key"]))
-        o_state = orders.read(n + 1) or o_new.limit(0)
         p_state = products.read(n + 1) or p_new.limit(0)
-        s_state = shipments.read(n + 1) or s_new.limit(0)
-        # Orders whose winner can change: new order messages, or a new product or
-        # shipment message for their keys.
-        touched = (o_new.select("id")
-                   .unionByName(o_state.join(p_new.select("p_key"),
-                                             F.col("product_id") == F.col("p_key"), "left_semi")
-                                .select("id"))
-                   .unionByName(o_state.join(s_new.select("s_key"),
-                                             text_key("id") == F.col("s_key"), "left_semi")
-                                .select("id"))
-                   .distinct())
-        updates = winners(o_state, p_state, s_state, touched)
-        index.merge(n, updates, merge_index)
-        current = index.read(n + 1)
-        if current is None:
-            return
-        changed = current.join(updates.select("order_id"), "order_id", "left_semi")
-        requests = bulk_requests(documents(changed), send=send)
-        write_once(requests, f"{root}/bulk/batch={n}")
+        # Orders whose winner can change: new order messages, or a new shipment
+        # message for their key (found from the key text), or a new product
+        # message for their product (this one needs the whole order state, but
+        # products change rarely).
+        ids = [o_new.select("id"),
+               s_new.select(F.col("s_key").try_cast("bigint").alias("id"))
+               .where(text_key("id") == F.col("s_key"))]
+        if not p_new.isEmpty():
+            all_orders = orders.read(n + 1)
+            if all_orders is not None:
+                ids.append(all_orders.join(p_new.select("p_key"),
+                                           F.col("product_id") == F.col("p_key"), "left_semi")
+                           .select("id"))
+        touched = ids[0]
+        for more in ids[1:]:
+            touched = touched.unionByName(more)
+        touched = touched.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        o_state = orders.read(n + 1, orders.buckets_of(touched)) or o_new.limit(0)
+        s_keys = touched.select(text_key("id").alias("s_key"))
+        s_state = shipments.read(n + 1, shipments.buckets_of(s_keys)) or s_new.limit(0)
+        updates = winners(o_state, p_state, s_state, touched).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            index.merge(n, updates, merge_index)
+            changed_keys = updates.select("order_id")
+            current = index.read(n + 1, index.buckets_of(changed_keys))
+            if current is None:
+                return
+            changed = current.join(changed_keys, "order_id", "left_semi")
+            requests = bulk_requests(documents(changed), send=send)
+            write_once(requests, f"{root}/bulk/batch={n}")
+        finally:
+            updates.unpersist()
+            touched.unpersist()
     return write
 
 
