@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from changeflow.llm.common import text_slices
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WORDS_KEPT = 1_000_000
 LONG_TEXT = 4_000_000
+MARKS = ".,;:!?"  # often the only difference between two words
 
 
 def tokenizer_spec(path: str | None = None) -> str:
@@ -44,6 +46,8 @@ class Encoder:
         vocab = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocab.values()) + 1, bool)
         self.opens_word[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
+        ends = zip(MARKS, self._whole(list(MARKS)))
+        self.marks = {m: int(ids[0]) for m, ids in ends if len(ids) == 1}
         self._forget()
 
     def _forget(self) -> None:
@@ -56,28 +60,45 @@ class Encoder:
         return [np.array(e.ids, np.uint32)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        for w in words:
-            if not w or w[0].isspace():
-                self.number[w] = -1
-        words = [w for w in words if w and not w[0].isspace()]
-        for k in range(0, len(words), 2000):
-            some = words[k:k + 2000]
+    def _add(self, words: list[str], ids: np.ndarray, first: np.ndarray) -> None:
+        """Remembers ``words``, whose ids begin at the places ``first`` of ``ids``."""
+        at, n = self.begin[self.words], self.words + len(words)
+        while at + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while n + 1 > len(self.begin):
+            self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
+        self.ids[at:at + len(ids)] = ids
+        self.begin[self.words:n] = first + at
+        self.begin[n] = at + len(ids)
+        self.number.update(zip(words, range(self.words, n)))
+        self.words = n
+
+    def _ids_of(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words in a row, and where each word's ids end."""
+        length = np.where(word < 0, 0, self.begin[word + 1] - self.begin[word])
+        end = np.cumsum(length)
+        at = np.arange(length.sum()) + np.repeat(self.begin[word] - end + length, length)
+        return self.ids[at], end
+
+    def _learn(self, words: set[str]) -> None:
+        unsafe = [w for w in words if not w or w[0].isspace()]
+        self.number.update(dict.fromkeys(unsafe, -1))
+        ended = [w for w in words if w[-1:] in self.marks and w[:-1].isalpha()]
+        plain = words.difference(unsafe, ended)
+        plain = list(plain.union({w[:-1] for w in ended}.difference(self.number)))
+        for k in range(0, len(plain), 2000):
+            some = plain[k:k + 2000]
             ids, = self._whole([" " + " ".join(some)])
             first = np.flatnonzero(self.opens_word[ids])
             if len(first) != len(some):
                 each = self._whole([" " + w for w in some])
                 ids, first = np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
-            at, n = self.begin[self.words], self.words + len(some)
-            while at + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while n + 1 > len(self.begin):
-                self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
-            self.ids[at:at + len(ids)] = ids
-            self.begin[self.words:n] = first + at
-            self.begin[n] = at + len(ids)
-            self.number.update(zip(some, range(self.words, n)))
-            self.words = n
+            self._add(some, ids, first)
+        if ended:  # letters and the mark after them are encoded apart
+            stems, end = self._ids_of(np.array([self.number[w[:-1]] for w in ended]))
+            marks = np.array([self.marks[w[-1]] for w in ended], np.uint32)
+            self._add(ended, np.insert(stems, end, marks),
+                      np.append(0, end[:-1]) + np.arange(len(ended)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids for each text."""
@@ -95,13 +116,12 @@ class Encoder:
         if len(self.number) + len(new) > WORDS_KEPT:
             self._forget()
             new = set().union(*split)
-        self._learn(list(new))
+        self._learn(new)
         sizes = np.array([len(p) for p in split])
-        word = np.fromiter((self.number[w] for p in split for w in p), np.int64, sizes.sum())
+        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64,
+                           sizes.sum())
         odd = set(np.repeat(np.arange(len(texts)), sizes)[word < 0].tolist())
-        length = np.where(word < 0, 0, self.begin[word + 1] - self.begin[word])
-        end = np.cumsum(length)
-        ids = self.ids[np.arange(length.sum()) + np.repeat(self.begin[word] - end + length, length)]
+        ids, end = self._ids_of(word)
         cuts = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(sizes)])]
         return [self._whole([t])[0] if i in odd else np.concatenate([heads[i], ids[cuts[i]:cuts[i + 1]]])
                 for i, t in enumerate(texts)]
