@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# The first and last epoch milliseconds of the years 1 to 9999.
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+
 # A plain signed decimal number: digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A plain signed whole number.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _c(col) -> Column:
@@ -41,16 +44,22 @@ def coerce_int(col) -> Column:
 
 
 def micros_to_ntz(col, to_millis: bool = False) -> Column:
-    """Epoch microseconds to a zone-less UTC timestamp, optionally cut to milliseconds."""
+    """Epoch microseconds to a zone-less UTC timestamp, optionally cut to milliseconds.
+
+    Times outside the years 1 to 9999 give NULL.
+    """
     c = _c(col)
+    c = F.when(c.between(FIRST_MILLI * 1000, LAST_MILLI * 1000 + 999), c)
     if to_millis:
-        return F.timestamp_add("MILLISECOND", F.floor(c / 1000), F.expr(_EPOCH_NTZ))
+        c = c - F.pmod(c, F.lit(1000))
     return F.timestamp_add("MICROSECOND", c, F.expr(_EPOCH_NTZ))
 
 
 def millis_to_ntz(col) -> Column:
-    """Epoch milliseconds to a zone-less UTC timestamp."""
-    return F.timestamp_add("MILLISECOND", _c(col), F.expr(_EPOCH_NTZ))
+    """Epoch milliseconds to a zone-less UTC timestamp; NULL outside the years 1 to 9999."""
+    c = _c(col)
+    return F.timestamp_add("MILLISECOND", F.when(c.between(FIRST_MILLI, LAST_MILLI), c),
+                           F.expr(_EPOCH_NTZ))
 
 
 def ntz_to_micros(col) -> Column:

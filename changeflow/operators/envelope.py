@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions.columns import (
     coerce_decimal, coerce_int, micros_to_ntz, millis_to_ntz,
@@ -20,6 +21,32 @@ TOPIC_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 CHANGE_OPS = ("r", "c", "u", "d")
 
 
+# A closed object and bracket that may end the list around a value before its text ends.
+_EARLY_END = r"\}\s*\]\s*([^\s,\]}]|,\s*[^\s\"]|[\]}\s]*\z)"
+
+
+def _json_items(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """``text`` as the only item of a JSON list; text after an object breaks the list or adds items.
+
+    Text that closes the list itself is caught as an object's field, which it cannot close too.
+    """
+    as_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    text = F.when(~(text.rlike(_EARLY_END) & as_field.isNull()), text)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+
+
+def _only(items: Column) -> Column:
+    return F.when(F.size(items) == 1, items[0])
+
+
+def json_object(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """``text`` parsed as exactly one JSON object with ``schema``, else NULL.
+
+    The plain parser would ignore whatever follows the first object.
+    """
+    return F.transform(F.array(_json_items(text, schema)), _only)[0]  # parses once
+
+
 def parse_envelopes(messages: DataFrame, spec: TableSpec, keep=TOPIC_COLUMNS) -> DataFrame:
     """Add ``payload``: the envelope's payload parsed with ``spec``'s wire schema.
 
@@ -27,10 +54,10 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec, keep=TOPIC_COLUMNS) ->
     not an object all get a NULL payload; a field of the wrong wire type becomes
     NULL while its siblings survive.
     """
-    parsed = F.from_json(F.col("value"), envelope_schema(spec.wire))
+    items = _json_items(F.col("value"), envelope_schema(spec.wire))
     return (messages
-            .select(*keep, F.explode(F.array(parsed)).alias("_envelope"))
-            .select(*keep, F.col("_envelope.payload").alias("payload")))
+            .select(*keep, F.explode(F.array(items)).alias("_items"))
+            .select(*keep, _only(F.col("_items"))["payload"].alias("payload")))
 
 
 def change_image() -> Column:
@@ -118,8 +145,10 @@ def decode_changes(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def after_json(value: Column) -> Column:
     """``payload.after`` of a message as JSON text; NULL unless a non-empty object."""
-    raw = F.get_json_object(value, "$.payload.after")
-    return F.when(raw.startswith("{") & (raw != F.lit("{}")), raw)
+    texts = T.MapType(T.StringType(), T.StringType())
+    after = T.StructType([T.StructField("after", texts)])
+    parsed = json_object(value, T.StructType([T.StructField("payload", after)]))
+    return F.when(F.size(parsed["payload"]["after"]) > 0, F.get_json_object(value, "$.payload.after"))
 
 
 def quarantine_reason(parsed: DataFrame) -> Column:
@@ -131,7 +160,8 @@ def quarantine_reason(parsed: DataFrame) -> Column:
     """
     p = F.col("payload")
     image = change_image()
-    no_payload = (F.when(F.json_object_keys("value").isNull(), F.lit("not_json"))
+    no_payload = (F.when(json_object(F.col("value"), T.MapType(T.StringType(), T.StringType()))
+                         .isNull(), F.lit("not_json"))
                   .otherwise(F.lit("no_payload")))
     return (F.when(p.isNull(), no_payload)
             .when(~F.coalesce(p["op"].isin(*CHANGE_OPS), F.lit(False)), F.lit("bad_op"))

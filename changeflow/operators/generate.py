@@ -39,12 +39,14 @@ def word(seed: int, name: str, syllables: int, *salt) -> Column:
 
 
 def capitalized(c: Column) -> Column:
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1_000))
+    return F.concat(F.upper(F.substring(c, 1, 1)), c.substr(F.lit(2), F.char_length(c)))
 
 
 def unique_key(seed: int) -> Column:
-    """Distinct positive keys for distinct row numbers below 2**31."""
-    return F.pmod(F.col("id") * KEY_MULTIPLIER + F.lit(seed), F.lit(KEY_SPACE)) + 1
+    """Distinct positive keys for distinct row numbers, shuffled within each 2**31 rows."""
+    place = F.pmod(F.col("id"), F.lit(KEY_SPACE))
+    return (F.col("id") - place
+            + F.pmod(place * KEY_MULTIPLIER + F.lit(seed), F.lit(KEY_SPACE)) + 1)
 
 
 def time_in_year(seed: int, name: str) -> Column:

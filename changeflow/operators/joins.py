@@ -109,7 +109,8 @@ def window_pairs(orders: DataFrame, shipments: DataFrame, size: str = "10 minute
     """Orders and shipments with the same key whose timestamps share a tumbling window.
 
     Windows are epoch-aligned and half-open. Both sides have key, timestamp,
-    id, partition, offset. An equi-join on (key, window start).
+    id, partition, offset. An equi-join on (key, window); the whole window column carries the
+    watermark, by which a stream frees the rows of closed windows.
     """
     o = orders.select(F.col("key").alias("_ok"), F.window("timestamp", size).alias("w"),
                       F.col("id").alias("order_id"), F.col("partition").alias("order_partition"),
@@ -118,7 +119,7 @@ def window_pairs(orders: DataFrame, shipments: DataFrame, size: str = "10 minute
                          F.col("id").alias("shipment_id"),
                          F.col("partition").alias("shipment_partition"),
                          F.col("offset").alias("shipment_offset"))
-    j = o.join(s, (F.col("_ok") == F.col("_sk")) & (F.col("w.start") == F.col("sw.start")))
+    j = o.join(s, (F.col("_ok") == F.col("_sk")) & (F.col("w") == F.col("sw")))
     return j.select("order_id", "shipment_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "order_partition", "order_offset",
                     "shipment_partition", "shipment_offset")

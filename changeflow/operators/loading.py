@@ -59,8 +59,7 @@ def admit_first_come(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).unionByName(decided)
 
 
-def admit_sequential(spark: SparkSession, remaining: DataFrame, max_rounds: int | None = None
-                     ) -> DataFrame:
+def admit_sequential(spark: SparkSession, remaining: DataFrame) -> DataFrame:
     """Accepted attempts of a one-at-a-time loader with rollback.
 
     ``remaining`` holds attempts with free, non-NULL keys. Each round accepts
@@ -72,7 +71,6 @@ def admit_sequential(spark: SparkSession, remaining: DataFrame, max_rounds: int
     """
     work_dir(spark)
     accepted = []
-    rounds = 0
     current = remaining.checkpoint()
     while not current.isEmpty():
         decided = first_come(current).checkpoint()
@@ -84,9 +82,6 @@ def admit_sequential(spark: SparkSession, remaining: DataFrame, max_rounds: int
         rest = (rest.join(claimed_o, rest["order_id"] == claimed_o["_co"], "left_anti")
                 .join(claimed_s, F.col("shipment_id") == claimed_s["_cs"], "left_anti"))
         current = rest.checkpoint()
-        rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
-            break
     if not accepted:
         return remaining.limit(0)
     out = accepted[0]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Text forms a well-formed value takes: a whole number without leading zeros,
 # and such a number with one or two decimals.
-WHOLE_NUMBER = r"^(0|[1-9][0-9]*)$"
-AMOUNT = r"^(0|[1-9][0-9]*)(\.[0-9]{1,2})?$"
+WHOLE_NUMBER = r"^(0|[1-9][0-9]*)\z"
+AMOUNT = r"^(0|[1-9][0-9]*)(\.[0-9]{1,2})?\z"
 
 
 def matches(pattern: str):

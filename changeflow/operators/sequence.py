@@ -17,6 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The bucket of rows without an order value, which sort first.
+NO_BUCKET = -2 ** 62
+
+
+def _bucketed(df: DataFrame, bucket: Column, order: Column) -> DataFrame:
+    return (df.withColumn("_bucket", F.coalesce(bucket, F.lit(NO_BUCKET)))
+            .withColumn("_order", order))
+
 
 def _before(keys, bucket):
     return (Window.partitionBy(*keys).orderBy(bucket)
@@ -32,7 +40,7 @@ def number_and_next(df: DataFrame, keys: list[str], bucket: Column, order: Colum
     along it. ``next_name`` is a struct of the ``carry`` columns, NULL for the
     last row of a key.
     """
-    df = df.withColumn("_bucket", bucket).withColumn("_order", order)
+    df = _bucketed(df, bucket, order)
     w_in = Window.partitionBy(*keys, "_bucket").orderBy("_order")
     rows = (df.withColumn("_rn", F.row_number().over(w_in))
               .withColumn("_next_in", F.lead(F.struct(*carry)).over(w_in)))
@@ -54,7 +62,7 @@ def number_and_next(df: DataFrame, keys: list[str], bucket: Column, order: Colum
 def running_last(df: DataFrame, keys: list[str], bucket: Column, order: Column,
                  cols: list[str], suffix: str = "_latest") -> DataFrame:
     """Add, per column, its last non-NULL value over the rows up to and including each row."""
-    df = df.withColumn("_bucket", bucket).withColumn("_order", order)
+    df = _bucketed(df, bucket, order)
     w_in = (Window.partitionBy(*keys, "_bucket").orderBy("_order")
             .rowsBetween(Window.unboundedPreceding, 0))
     rows = df.select("*", *[F.last(c, ignorenulls=True).over(w_in).alias(f"_in_{c}")
@@ -76,7 +84,7 @@ def running_last(df: DataFrame, keys: list[str], bucket: Column, order: Column,
 def running_max_before(df: DataFrame, keys: list[str], bucket: Column, order: Column,
                        col: str, name: str) -> DataFrame:
     """Add the maximum of ``col`` over the rows strictly before each row within ``keys``."""
-    df = df.withColumn("_bucket", bucket).withColumn("_order", order)
+    df = _bucketed(df, bucket, order)
     w_in = (Window.partitionBy(*keys, "_bucket").orderBy("_order")
             .rowsBetween(Window.unboundedPreceding, -1))
     rows = df.withColumn("_in", F.max(col).over(w_in))

@@ -19,7 +19,7 @@ DEFAULT_SEED = 42
 # Timestamp columns of the source tables that the database fills when omitted.
 ORDER_TIMES = ["order_date", "created_at", "updated_at"]
 SHIPMENT_TIMES = ["shipment_date", "delivery_date", "created_at", "updated_at"]
-SUBMITTED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+SUBMITTED_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _attempts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def rejected_order_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parse_time(c):
-    return F.try_to_timestamp(c, F.lit(SUBMITTED_TIME_FORMAT)).cast("timestamp_ntz")
+    """Wall-clock text to a zone-less timestamp, whatever the session's time zone; NULL if malformed."""
+    return F.when(c.rlike(SUBMITTED_TIME), c.try_cast("timestamp_ntz"))
 
 
 def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,12 +99,11 @@ def generate_order_pairs(spark: SparkSession, base_dir: str, seed: int = DEFAULT
     return order_pairs(spark, n, seed)
 
 
-def product_catalog_load(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
-                         batch_rows: int = 1000) -> DataFrame:
+def product_catalog_load(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
+                         ) -> DataFrame:
     """A stand-in catalog as large as the captured one, appended to the products table.
 
     The size is the number of distinct product ids in the products topic.
-    Rows are appended in files of at most ``batch_rows`` rows.
     """
     p = parsed(spark, base_dir, PRODUCTS).where(F.col("payload").isNotNull())
     ids = F.array(F.col("payload")["after"]["id"], F.col("payload")["before"]["id"])
@@ -111,7 +111,7 @@ def product_catalog_load(spark: SparkSession, base_dir: str, seed: int = DEFAULT
          .distinct().count())
     rows = product_catalog(spark, n, seed)
     root = run_dir(spark, "product_catalog_load")
-    rows.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(root)
+    rows.write.mode("append").parquet(root)
     return spark.read.parquet(root)
 
 

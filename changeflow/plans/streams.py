@@ -26,11 +26,10 @@ from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
 from changeflow.sinks.bucketed import BucketedTable
-from changeflow.sinks.versioned import write_once
 from changeflow.streaming.index import index_writer, latest_index, tagged_images
 from changeflow.streaming.latest_pairs import latest_pairs_stream
 from changeflow.streaming.sinks import (
-    batch_folder_writer, dropped_by_watermark, read_batches, run, start,
+    batch_folder_writer, read_batches, run, run_counting_late, start,
 )
 
 log = logging.getLogger(__name__)
@@ -178,10 +177,11 @@ def order_shipment_window_pairs(spark: SparkSession, base_dir: str, run_root: st
     q = start(window_pairs_stream(spark, base_dir, lateness), f"{root}/checkpoint",
               writer_fn=batch_folder_writer(f"{root}/out", print_rows),
               processing_time=processing_time)
-    run(q)
-    dropped = dropped_by_watermark(q)
-    log.info("window pairs: %d rows dropped as late", dropped)
-    write_once(spark.createDataFrame([(dropped,)], "dropped_late bigint"), f"{root}/metrics")
+    dropped = run_counting_late(q)
+    # One row per run; their sum counts the late rows across restarts.
+    (spark.createDataFrame([(dropped,)], "dropped_late bigint")
+     .write.mode("append").parquet(f"{root}/metrics"))
+    log.info("window pairs: %d rows dropped as late in this run", dropped)
     return read_batches(spark, f"{root}/out", WINDOW_SCHEMA)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,16 +52,24 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (a folder every executor can
-    reach). Only when the session has none, as in local runs, a fresh local
-    folder is made and registered as the checkpoint folder.
+    reach). When the session has none, a new folder on Hadoop's default file
+    system is used and registered as the checkpoint folder. That may be this
+    machine's disk only if Spark runs in one process.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = path.get() if path.isDefined() else None
     if not path:
-        path = tempfile.mkdtemp(prefix="changeflow-")
-        spark.sparkContext.setCheckpointDir(path)
+        sc = spark.sparkContext
+        store = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if store.getUri().getScheme() != "file":
+            path = f"{store.getHomeDirectory()}/changeflow-{uuid.uuid4().hex}"
+        elif re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+            path = tempfile.mkdtemp(prefix="changeflow-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.functions.columns import row_json
 from changeflow.sinks.versioned import VERSION_WIDTH, _fs, committed_attempt, write_once
 
 
@@ -28,15 +30,15 @@ def start(df: DataFrame, checkpoint: str, writer_fn=None, fmt: str | None = None
     return w.format(fmt or "parquet").start(path)
 
 
-def batch_folder_writer(out_dir: str, print_rows: bool = False, rows_to_print: int = 20,
+def batch_folder_writer(out_dir: str, print_rows: bool = False,
                         print_column: str | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
     The folder is named by the batch id. A replayed batch whose folder holds a
     completed attempt is skipped; a failed attempt is left unused. Either way
     each batch's rows are visible once.
-    With ``print_rows``, the first rows written (or just ``print_column``) are
-    printed, read back from the files rather than recomputed.
+    With ``print_rows``, every row written (or just its ``print_column``) is
+    printed by the task that reads it back from the files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out_dir}/batch={batch_id:0{VERSION_WIDTH}d}"
@@ -45,11 +47,8 @@ def batch_folder_writer(out_dir: str, print_rows: bool = False, rows_to_print: i
         path = write_once(batch, folder)
         if print_rows:
             written = batch.sparkSession.read.parquet(path)
-            if print_column:
-                for row in written.select(print_column).limit(rows_to_print).collect():
-                    print(row[0])
-            else:
-                written.show(rows_to_print, truncate=False)
+            line = F.col(print_column) if print_column else row_json(F.struct("*"))
+            written.select(line).foreach(lambda row: print(row[0]))
     return write
 
 
@@ -74,12 +73,20 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for prog in query.recentProgress:
-        for op in prog.get("stateOperators", []) if isinstance(prog, dict) else prog.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) \
-                else op.numRowsDroppedByWatermark
-            total += n or 0
-    return total
+def run_counting_late(query: StreamingQuery, every_seconds: int = 10) -> int:
+    """Wait for a run to finish; the rows its stateful operators dropped as late.
+
+    Spark keeps the progress of the last hundred micro-batches only, so it is
+    read while the query runs.
+    """
+    late: dict[int, int] = {}
+
+    def read() -> None:
+        for progress in query.recentProgress:
+            late[progress["batchId"]] = sum(
+                op.get("numRowsDroppedByWatermark", 0) for op in progress["stateOperators"])
+
+    while not query.awaitTermination(every_seconds):
+        read()
+    read()
+    return sum(late.values())
