@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changeflow.session import run_dir
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

@@ -40,6 +40,7 @@ BUCKETS = 1 << 18          # of hashed character trigrams
 TRAINING_DOCS = 20_000     # labelled documents to learn from, about
 SWITCH_PENALTY = 8.0       # log-odds that a change of language must win
 WORDS_AT_ONCE = 200_000
+BYTES_AT_ONCE = 1_000_000  # of text; its arrays take some sixty times that
 MIN_SCRIPT_SHARE = 0.001   # of a language's words, to count the script as one of its own
 
 
@@ -92,7 +93,7 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, ...]:
 def _learn_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by language of each trigram bucket, and of each script as -1, -2, ..."""
     counts: dict[str, np.ndarray] = {}
-    for part, texts in text_slices(batches):
+    for part, texts in text_slices(batches, most=BYTES_AT_ONCE):
         langs = part.column("lang").to_pylist()
         for lang in set(langs):
             _, bucket, _, script, _, _ = word_features(
@@ -180,7 +181,7 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, penalty: float = SWITCH_PEN
 def _label(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], object)
     n_lang = len(model.languages)
-    for part, texts in text_slices(batches, most=1_000_000):
+    for part, texts in text_slices(batches, most=BYTES_AT_ONCE):
         owner, bucket, first, script, begin, end = word_features(texts)
         sizes = np.bincount(owner, minlength=len(texts))
         letters = np.zeros((len(texts), n_lang + 1))

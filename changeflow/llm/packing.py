@@ -18,7 +18,7 @@ from changeflow.session import ship_package
 
 WINDOW = 2048
 END_ID = 1
-BLOCK_TOKENS = 1 << 24   # documents are packed together up to this many tokens
+BLOCK_TOKENS = 1 << 23   # documents are packed together up to this many tokens
 TRIPLES_PER_LENGTH = 4
 SWEEPS = 30
 
