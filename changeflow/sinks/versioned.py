@@ -40,7 +40,8 @@ def committed_attempt(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{sorted(done)[0]}" if done else None
 
 
-def write_once(df: DataFrame, base: str, partition_by: tuple = ()) -> str:
+def write_once(df: DataFrame, base: str, partition_by: tuple = (), fmt: str = "parquet",
+               options: dict | None = None) -> str:
     """Write ``df`` under ``base`` unless a completed attempt exists; returns the attempt path.
 
     Each attempt gets its own folder, so a failed attempt is simply ignored
@@ -50,10 +51,10 @@ def write_once(df: DataFrame, base: str, partition_by: tuple = ()) -> str:
     if done:
         return done
     path = f"{base.rstrip('/')}/attempt={uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 
