@@ -18,7 +18,7 @@ from changeflow.session import ship_package
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-_ONE_PER_SEGMENT = 0x1111111111111111
+_ONE_PER_SEGMENT = 0x5555555555555555
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -57,31 +57,35 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, text_hash bigint, print bigint")
 
 
+def _bit(place: int) -> Column:
+    return F.expr(f"shiftleft(1L, {place})")
+
+
 def segment_counts(bits: Column) -> Column:
-    """The number of ones in each four-bit segment, in the place of that segment."""
-    one = F.lit(_ONE_PER_SEGMENT)
-    total = bits.bitwiseAND(one)
-    for k in (1, 2, 3):
-        total = total + F.shiftrightunsigned(bits, k).bitwiseAND(one)
-    return total
+    """The number of ones in each two-bit segment, in that segment's place as 00, 01 or 11."""
+    low = F.lit(_ONE_PER_SEGMENT)
+    other = F.shiftrightunsigned(bits, 1)
+    return (F.shiftleft(bits.bitwiseAND(other).bitwiseAND(low), 1)
+            .bitwiseOR(bits.bitwiseOR(other).bitwiseAND(low)))
 
 
 def _cells(counts: Column) -> Column:
     """The grid cells within Manhattan distance 1 of a vector of segment counts."""
     cells = [counts]
-    for i in range(0, 64, 4):
-        here = F.shiftrightunsigned(counts, i).bitwiseAND(F.lit(15))
-        cells += [F.when(here < 4, counts + F.lit(1 << i)), F.when(here > 0, counts - F.lit(1 << i))]
+    for i in range(0, 64, 2):
+        here = F.shiftrightunsigned(counts, i).bitwiseAND(F.lit(3))
+        cells += [F.when(here != 3, counts.bitwiseXOR(_bit(i))),
+                  F.when(here != 0, counts.bitwiseXOR(_bit(i + 1)))]
     return F.array(*cells)
 
 
 def close_prints(prints: DataFrame) -> DataFrame:
     """Edges (u, v) that connect the distinct values of ``print`` within MAX_BITS of each other.
 
-    A fingerprint is mapped to its 16 segments' bit counts. One differing bit moves one count
+    A fingerprint is mapped to its 32 segments' bit counts, so that few others share its cells by chance. One differing bit moves one count
     by one, so the Manhattan distance of the counts never exceeds the number of differing bits,
     and vectors within distance 2 share a grid cell at distance 1 or less from both. Each
-    fingerprint enters its at most 33 cells; only those that meet another one go on. These are
+    fingerprint enters its at most 65 cells; only those that meet another one go on. These are
     verified exactly: two values differ in at most two bits if and only if they share a value
     that differs from each in at most one. At most 65 distinct values can meet there, so no
     group grows with the data and no pairs are written out.
@@ -91,8 +95,7 @@ def close_prints(prints: DataFrame) -> DataFrame:
     shared = (cells.groupBy("cell").agg(F.min("print").alias("a"), F.max("print").alias("b"))
               .where("a < b").select("cell"))
     near = cells.join(shared, "cell", "left_semi").select("print").distinct()
-    flips = [F.col("print")] + [F.col("print").bitwiseXOR(F.expr(f"shiftleft(1L, {i})"))
-                                for i in range(64)]
+    flips = [F.col("print")] + [F.col("print").bitwiseXOR(_bit(i)) for i in range(64)]
     met = (near.select("print", F.explode(F.array(*flips)).alias("between"))
            .groupBy("between").agg(F.sort_array(F.collect_set("print")).alias("g"))
            .where("size(g) > 1"))
