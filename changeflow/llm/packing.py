@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.common import text_hash
-from changeflow.llm.tokens import encoded, tokenizer_spec
+from changeflow.llm.tokens import WORDS_KEPT, encoded, tokenizer_spec
 from changeflow.plans.tables import table
 from changeflow.session import ship_package
 
@@ -141,11 +141,12 @@ def _emit(ids: list[np.ndarray], doc_ids: list, hashes: list, window: int, first
 
 
 def packed_sequences(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID,
-                     tokenizer: str | None = None) -> DataFrame:
+                     tokenizer: str | None = None, words_kept: int = WORDS_KEPT) -> DataFrame:
     """All tokens of ``docs``, each document closed by ``end_id``, in sequences of ``window``.
 
     Every task packs its own documents, in blocks that bound its memory, so nothing is
-    shuffled; as a block's last tokens need no padding either, small blocks waste nothing.
+    shuffled; as a block's last tokens need no padding either, small blocks waste nothing. A worker remembers the ids
+    of up to ``words_kept`` words: fewer take less memory and more time, with equal results.
 
     One row per piece: doc_id, text_hash, start (in the document), length, doc_tokens,
     sequence_id, offset (in the sequence) and ids (unsigned 32-bit little-endian). NULL text
@@ -158,7 +159,7 @@ def packed_sequences(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
         ids, doc_ids, hashes, total, kind = [], [], [], 0, pa.int64()
-        for part, some in encoded(batches, spec):
+        for part, some in encoded(batches, spec, words_kept):
             kind = part.column("doc_id").type
             ids += [np.append(x, np.uint32(end_id)) for x in some]
             doc_ids += part.column("doc_id").to_pylist()

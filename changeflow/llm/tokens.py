@@ -36,7 +36,8 @@ class Encoder:
     kinds of tokenizer, are encoded whole.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, words_kept: int = WORDS_KEPT):
+        self.words_kept = words_kept
         config = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
@@ -113,7 +114,7 @@ class Encoder:
         split = [t.split(" ") for t in texts]
         heads = self._whole([p.pop(0) for p in split])
         new = set().union(*split).difference(self.number)
-        if len(self.number) + len(new) > WORDS_KEPT:
+        if len(self.number) + len(new) > self.words_kept:
             self._forget()
             new = set().union(*split)
         self._learn(new)
@@ -142,13 +143,13 @@ def _parts(text: str) -> Iterator[str]:
 
 
 @lru_cache(maxsize=2)
-def encoder(spec: str) -> Encoder:
+def encoder(spec: str, words_kept: int) -> Encoder:
     """One encoder for each Python worker, with the words of its earlier tasks."""
-    return Encoder(spec)
+    return Encoder(spec, words_kept)
 
 
-def encoded(batches: Iterator[pa.RecordBatch],
-            spec: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def encoded(batches: Iterator[pa.RecordBatch], spec: str,
+            words_kept: int = WORDS_KEPT) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of the batches with the ids of each row's whole text."""
     for part, texts in text_slices(batches):
-        yield part, encoder(spec).encode(texts)
+        yield part, encoder(spec, words_kept).encode(texts)

@@ -16,6 +16,9 @@ from changeflow.llm.packing import packed_sequences
 from changeflow.llm.simhash import drop_near_duplicates
 from changeflow.plans.tables import table
 
+# The packing workers also hold what the earlier stages loaded, so they remember fewer words.
+WORDS_KEPT = 250_000
+
 
 def language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with words in some language."""
@@ -39,7 +42,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents' tokens in sequences of equal length."""
-    return packed_sequences(docs)
+    return packed_sequences(docs, words_kept=WORDS_KEPT)
 
 
 STAGES = [("language", language), ("exact_duplicates", exact_duplicates),
