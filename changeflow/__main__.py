@@ -9,10 +9,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from changeflow.plans import audit, capture, decoding, enrichment, loading, monitoring, state, streams
+from changeflow.plans import (
+    audit, capture, decoding, enrichment, fulfilment, loading, monitoring, state, streams,
+)
 from changeflow.session import build_session
 
-MODULES = (decoding, state, enrichment, streams, capture, loading, audit, monitoring)
+MODULES = (decoding, state, enrichment, streams, capture, loading, audit, monitoring,
+           fulfilment)
 
 
 def find_job(name: str):
