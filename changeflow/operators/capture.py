@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import ntz_to_micros
+from changeflow.schemas import TableSpec
+
+
+def change_op() -> Column:
+    """The operation that turns ``before`` into ``after``; NULL if they are equal."""
+    return (F.when(F.col("before").isNull(), F.lit("c"))
+            .when(F.col("after").isNull(), F.lit("d"))
+            .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
 
 
 def _classify(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    op = (F.when(F.col("before").isNull(), F.lit("c"))
-          .when(F.col("after").isNull(), F.lit("d"))
-          .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
-    return (pairs.select(*keys, op.alias("op"), "before", "after")
+    return (pairs.select(*keys, change_op().alias("op"), "before", "after")
             .where(F.col("op").isNotNull()))
 
 
@@ -45,7 +50,13 @@ def row_type(df: DataFrame) -> str:
 
 def capture_between(snapshots: DataFrame, keys: list[str], time_col: str = "extracted_at"
                     ) -> DataFrame:
-    """Changes between the earliest and the latest snapshot in one table of snapshots.
+    """Changes between the earliest and the latest snapshot in one table of snapshots."""
+    return _classify(first_and_last(snapshots, keys, time_col), keys)
+
+
+def first_and_last(snapshots: DataFrame, keys: list[str], time_col: str = "extracted_at"
+                   ) -> DataFrame:
+    """Per key, its row in the earliest (``before``) and in the latest snapshot (``after``).
 
     ``snapshots`` holds one row per (``time_col``, key). The table is scanned
     once; the two times come from scalar subqueries over ``time_col`` alone.
@@ -56,10 +67,28 @@ def capture_between(snapshots: DataFrame, keys: list[str], time_col: str = "extr
     at = F.col(time_col)
     row = F.struct(*cols)
     rows = snapshots.where((at == first) | (at == last))
-    pairs = rows.groupBy(*keys).agg(
+    return rows.groupBy(*keys).agg(
         F.first(F.when(at == first, row), ignorenulls=True).alias("before"),
         F.first(F.when(at == last, row), ignorenulls=True).alias("after"))
-    return _classify(pairs, keys)
+
+
+def with_snapshot_reads(changes: DataFrame) -> DataFrame:
+    """Put an initial read ('r') of every row that existed before its change, if any.
+
+    ``changes`` has one row per key with op (NULL if nothing changed), before_json and
+    after_json. Adds ``snapshot``, true for the reads.
+    """
+    none = F.lit(None).cast("string")
+
+    def event(snapshot, op, before, after):
+        return F.struct(F.lit(snapshot).alias("snapshot"), op.alias("op"),
+                        before.alias("before_json"), after.alias("after_json"))
+    before, after = F.col("before_json"), F.col("after_json")
+    read = F.when(before.isNotNull(), event(True, F.lit("r"), none, before))
+    change = F.when(F.col("op").isNotNull(), event(False, F.col("op"), before, after))
+    return (changes.withColumn("_e", F.explode(F.array_compact(F.array(read, change))))
+            .select(*[c for c in changes.columns if c not in ("op", "before_json", "after_json")],
+                    "_e.*"))
 
 
 def wire_image(image: Column, fields: list[tuple[str, str]]) -> Column:
@@ -97,18 +126,55 @@ def topic_name(prefix: str, schema: str, table: str, database: str | None = None
     return ".".join(p for p in (prefix, database, schema, table) if p)
 
 
-def encode_messages(events: DataFrame, ts_ms: Column) -> DataFrame:
-    """Events (topic, key_id, is_tombstone, op, before_json, after_json) as topic messages.
+def encode_messages(events: DataFrame, spec: TableSpec) -> DataFrame:
+    """Adds topic, key and value: the events as the connector's messages on ``spec``'s topic.
 
-    Key: ``{"payload":{"id":N}}``; value: the change envelope, or NULL for a tombstone.
+    Events have key_id, is_tombstone, op, before_json, after_json, snapshot, src_ms (commit
+    time) and ts_ms (capture time). Key: ``{"payload":{"id":N}}``; value: the change
+    envelope, or NULL for a tombstone.
     """
     key = F.concat(F.lit('{"payload":{"id":'), F.col("key_id").cast("string"), F.lit("}}"))
+    source = F.to_json(F.struct(
+        F.lit(spec.database).cast("string").alias("db"), F.lit(spec.schema).alias("schema"),
+        F.lit(spec.name).alias("table"), F.col("src_ms").alias("ts_ms"),
+        F.col("snapshot").cast("string").alias("snapshot")))
     env = F.concat(F.lit('{"payload":{"before":'), F.coalesce("before_json", F.lit("null")),
                    F.lit(',"after":'), F.coalesce("after_json", F.lit("null")),
-                   F.lit(',"op":"'), F.col("op"), F.lit('","ts_ms":'), ts_ms.cast("string"),
-                   F.lit("}}"))
-    value = F.when(~F.col("is_tombstone"), env)
-    return events.select("topic", key.alias("key"), value.alias("value"))
+                   F.lit(',"source":'), source,
+                   F.lit(',"op":"'), F.col("op"), F.lit('","ts_ms":'),
+                   F.col("ts_ms").cast("string"), F.lit("}}"))
+    topic = topic_name(spec.prefix, spec.schema, spec.name, spec.database)
+    return events.withColumns({"topic": F.lit(topic), "key": key,
+                               "value": F.when(~F.col("is_tombstone"), env)})
+
+
+def with_positions(messages: DataFrame, order: list[str], key: str | None = None) -> DataFrame:
+    """Add ``partition`` and ``offset`` (gapless from 0 in each partition, rising with ``order``).
+
+    With ``key``, all messages of a key share a partition. Without, the partitions follow
+    ``order`` too, so that (partition, offset) sorts all messages by it.
+    """
+    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = messages.repartition(n, key) if key else messages.repartitionByRange(n, *order)
+    row_number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return spread.sortWithinPartitions(*order).withColumns(
+        {"partition": F.spark_partition_id(), "offset": row_number})
+
+
+def published_changes(messages: DataFrame) -> DataFrame:
+    """Messages written by :func:`encode_messages`, read back: one row per message.
+
+    Columns: topic, partition, offset, key_id, is_tombstone, op, before_json, after_json,
+    source_table.
+    """
+    def field(path):
+        return F.get_json_object("value", f"$.payload.{path}")
+    return messages.select(
+        "topic", "partition", "offset",
+        F.get_json_object("key", "$.payload.id").cast("long").alias("key_id"),
+        F.col("value").isNull().alias("is_tombstone"), field("op").alias("op"),
+        field("before").alias("before_json"), field("after").alias("after_json"),
+        field("source.table").alias("source_table"))
 
 
 def route_changes(events: DataFrame, include: list[str], table_col: str = "table") -> DataFrame:
