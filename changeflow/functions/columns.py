@@ -37,6 +37,13 @@ def coerce_decimal(col, precision: int = 10, scale: int = 2) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
 
 
+def exact_decimal(col, precision: int = 10, scale: int = 2) -> Column:
+    """As :func:`coerce_decimal`, but NULL where the value would have to be rounded."""
+    t = F.trim(_c(col))
+    exact = t.rlike(rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}}0*)?\z")
+    return F.when(exact, t.try_cast(f"decimal({precision},{scale})"))
+
+
 def coerce_int(col) -> Column:
     """Text to INT: blanks around it ignored; NULL unless a plain whole number that fits."""
     t = F.trim(_c(col))

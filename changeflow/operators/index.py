@@ -18,10 +18,10 @@ The same states are kept by the continuous job, merged batch by batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import row_json, text_key
+from changeflow.functions.columns import epoch_day, row_json, text_key
 
 INDEX_NAME = "orders_shipments"
 KEY_DELIMITER = "$"
@@ -108,11 +108,43 @@ def merge_index(current: DataFrame | None, updates: DataFrame) -> DataFrame:
             .select("order_id", "r.*"))
 
 
-def documents(index: DataFrame, keys=("order_id",), index_name: str = INDEX_NAME) -> DataFrame:
+def documents(index: DataFrame, keys=("order_id",), index_name: str = INDEX_NAME,
+              carry=()) -> DataFrame:
     """Search documents: index name, id from the key columns joined by '$', JSON body."""
     doc = F.struct(F.col("order_id"), F.col("product_id"), F.col("order_status"),
                    F.col("shipping_address"))
     return index.select(F.lit(index_name).alias("index"),
                         F.concat_ws(KEY_DELIMITER, *[F.col(k).cast("string") for k in keys])
                         .alias("doc_id"),
-                        row_json(doc).alias("document"))
+                        row_json(doc).alias("document"), *carry)
+
+
+def daily_index_changes(orders: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Index rows that are new or changed at the end of each day of messages.
+
+    Inputs as for :func:`index_rows`, with the messages' ``timestamp``. Adds ``batch_date``.
+    An order message competes from the day on which its product is known. Messages are reduced
+    to one row per order and day before the running maximum, so an order with many messages
+    costs as many rows as it has days.
+    """
+    day = epoch_day("timestamp").alias("day")
+    known = (products.where(F.col("id").isNotNull())
+             .groupBy(text_key("id").alias("product_id")).agg(F.min(day).alias("known")))
+    order = F.struct(_seq(), "product_id", "order_status")
+    o = (orders.groupBy("id", "product_id", day).agg(F.max(order).alias("o"))
+         .join(known, "product_id")
+         .select(text_key("id").alias("key"), F.greatest("day", "known").alias("day"), "o"))
+    s = (shipments.groupBy(F.col("order_id").alias("key"), day)
+         .agg(F.max(F.struct(_seq(), "shipping_address")).alias("s")))
+    days = (o.unionByName(s, allowMissingColumns=True).where(F.col("key").isNotNull())
+            .groupBy("key", "day").agg(F.max("o").alias("o"), F.max("s").alias("s")))
+    by_day = Window.partitionBy("key").orderBy("day")
+    now = days.select("key", "day", F.max("o").over(by_day).alias("o"),
+                      F.max("s").over(by_day).alias("s"))
+    row = F.when(F.col("o").isNotNull() & F.col("s").isNotNull(), F.struct(
+        F.col("key").cast("bigint").alias("order_id"), "o.product_id", "o.order_status",
+        "s.shipping_address"))
+    rows = now.select("key", "day", row.alias("row"))
+    changed = rows.withColumn("last", F.lag("row").over(by_day)).where(
+        F.col("row").isNotNull() & ~F.col("row").eqNullSafe(F.col("last")))
+    return changed.select(F.col("day").alias("batch_date"), "row.*")

@@ -43,6 +43,11 @@ def millis(expr: str, path: str) -> str:
     return f"make_timestamp({num(expr, path)} * 1000)"
 
 
+def day() -> str:
+    """The UTC date of a message."""
+    return "CAST(timezone('UTC', \"timestamp\") AS DATE)"
+
+
 def messages(table: str) -> str:
     """Distinct messages of a topic table with the value parsed as ``j``."""
     return (f'SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", '

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import text_key
 from changeflow.operators.envelope import change_order, changes
-from changeflow.operators.index import documents, index_rows
+from changeflow.operators.index import daily_index_changes, documents, index_rows
 from changeflow.operators.joins import (
     after_images, enrich_orders, enrich_orders_sql, latest_value_pairs, window_pairs,
 )
@@ -17,8 +17,8 @@ from changeflow.plans import duck
 from changeflow.plans.tables import parsed
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import materialize, run_dir
-from changeflow.sinks.bulk import bulk_requests
-from changeflow.sinks.versioned import read_latest, write_version
+from changeflow.sinks.bulk import REQUEST_SCHEMA, bulk_requests, sent_documents
+from changeflow.sinks.versioned import read_latest, write_once, write_version
 
 
 def image_views(spark: SparkSession, base_dir: str, streaming: bool = False):
@@ -52,17 +52,17 @@ ORDER_IMAGES_SQL = _images_sql("order_topic", {
     "product_id": duck.txt("j", "$.payload.after.product_id"),
     "order_status": duck.txt("j", "$.payload.after.order_status"),
     "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"',
-    "topic": "topic"})
+    "topic": "topic", "day": duck.day()})
 PRODUCT_IMAGES_SQL = _images_sql("product_topic", {
     "id": duck.num("j", "$.payload.after.id"),
     "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"',
-    "topic": "topic"})
+    "topic": "topic", "day": duck.day()})
 SHIPMENT_IMAGES_SQL = _images_sql("shipment_topic", {
     "id": duck.num("j", "$.payload.after.id"),
     "order_id": duck.txt("j", "$.payload.after.order_id"),
     "shipping_address": duck.txt("j", "$.payload.after.shipping_address"),
     "ts_ms": duck.num("j", "$.payload.ts_ms"), "p": '"partition"', "o": '"offset"',
-    "topic": "topic"})
+    "topic": "topic", "day": duck.day()})
 
 ORDER_ENRICHMENT_SQL = f"""
 SELECT o.id AS order_id, pr.id AS product_id, o.order_status, s.shipping_address
@@ -189,16 +189,21 @@ def window_pairs_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_pairs(o, s)
 
 
-def index_images(spark: SparkSession, base_dir: str, streaming: bool = False):
-    """After images of the three topics with their message order (ts_ms, partition, offset)."""
-    def images(spec, fields):
-        p = parsed(spark, base_dir, spec, streaming)
+def images_to_index(orders: DataFrame, products: DataFrame, shipments: DataFrame):
+    """After images of three parsed topics with their message order (ts_ms, partition, offset)."""
+    def images(p, fields):
         after = F.col("payload")["after"]
         return p.where(after.isNotNull()).select(
-            F.col("payload")["ts_ms"].alias("ts_ms"), "partition", "offset",
+            F.col("payload")["ts_ms"].alias("ts_ms"), "partition", "offset", "timestamp",
             *[after[f].alias(f) for f in fields])
-    return (images(ORDERS, ["id", "product_id", "order_status"]), images(PRODUCTS, ["id"]),
-            images(SHIPMENTS, ["order_id", "shipping_address"]))
+    return (images(orders, ["id", "product_id", "order_status"]), images(products, ["id"]),
+            images(shipments, ["order_id", "shipping_address"]))
+
+
+def index_images(spark: SparkSession, base_dir: str, streaming: bool = False):
+    """:func:`images_to_index` of the three topics in a folder."""
+    return images_to_index(*[parsed(spark, base_dir, spec, streaming)
+                             for spec in (ORDERS, PRODUCTS, SHIPMENTS)])
 
 
 def orders_shipments_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,6 +229,23 @@ def bulk_flush_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return bulk_requests(documents(index_rows(*index_images(spark, base_dir))))
 
 
+def index_documents_by_day(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                           send=None) -> DataFrame:
+    """The index documents that a daily run sends: those new or changed since the day before.
+
+    The bulk requests are written with their bodies (and sent with ``send``, a function taking
+    one body); the result is read from these bodies. A second run with the same ``run_root``
+    sends nothing again.
+    """
+    root = run_root or run_dir(spark, "index_documents_by_day")
+    rows = daily_index_changes(*index_images(spark, base_dir))
+    requests = bulk_requests(documents(rows, carry=["batch_date"]), send=send,
+                             batch=F.col("batch_date"))
+    path = write_once(requests, f"{root}/requests")
+    return sent_documents(spark.read.schema(REQUEST_SCHEMA).parquet(path)).select(
+        F.col("batch").cast("date").alias("batch_date"), "doc_id", "document", "request")
+
+
 def _live_images_sql(table_name: str, cols: dict[str, str]) -> str:
     sel = ", ".join(f"{e} AS {n}" for n, e in cols.items())
     return f"SELECT id, {sel} FROM ({duck.last_per_id(table_name)}) l WHERE op <> 'd'"
@@ -323,3 +345,28 @@ SELECT 'orders_shipments' AS "index", CAST(order_id AS VARCHAR) AS doc_id,
                       order_status := order_status, shipping_address := shipping_address))
     AS document
 FROM ({ORDERS_SHIPMENTS_INDEX_SQL}) i"""
+
+# Without the number of the request that carries each document.
+INDEX_DOCUMENTS_BY_DAY_SQL = f"""
+WITH j AS (
+  SELECT o.id, greatest(o.day, pr.day, s.day) AS day, CAST(pr.id AS VARCHAR) AS product_id,
+    o.order_status, s.shipping_address, o.ts_ms AS ot, o.p AS op, o.o AS oo,
+    s.ts_ms AS st, s.p AS sp, s.o AS so, pr.ts_ms AS pt, pr.p AS pp, pr.o AS po
+  FROM ({ORDER_IMAGES_SQL}) o
+  JOIN ({PRODUCT_IMAGES_SQL}) pr ON CAST(pr.id AS VARCHAR) = o.product_id
+  JOIN ({SHIPMENT_IMAGES_SQL}) s ON CAST(o.id AS VARCHAR) = s.order_id),
+best AS (
+  SELECT * FROM j QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY
+    ot DESC NULLS LAST, op DESC, oo DESC, st DESC NULLS LAST, sp DESC, so DESC,
+    pt DESC NULLS LAST, pp DESC, po DESC) = 1),
+days AS (
+  SELECT d.day AS batch_date, b.* FROM (SELECT DISTINCT id, day FROM j) d
+  JOIN best b ON b.id = d.id AND b.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.id, d.day ORDER BY
+    ot DESC NULLS LAST, op DESC, oo DESC, st DESC NULLS LAST, sp DESC, so DESC,
+    pt DESC NULLS LAST, pp DESC, po DESC) = 1),
+docs AS (
+  SELECT batch_date, id, to_json(struct_pack(order_id := id, product_id := product_id,
+    order_status := order_status, shipping_address := shipping_address)) AS document FROM days)
+SELECT batch_date, CAST(id AS VARCHAR) AS doc_id, document FROM docs
+QUALIFY document IS DISTINCT FROM lag(document) OVER (PARTITION BY id ORDER BY batch_date)"""

@@ -28,7 +28,8 @@ def _attempts(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("shipment.id").alias("shipment_id"), "order", "shipment")
 
 
-def _screened(spark: SparkSession, base_dir: str) -> DataFrame:
+def screened(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All submitted pairs, with a reason where a key is NULL or already stored."""
     stored_o = extract_at(table(spark, base_dir, "order_extract")).select("id")
     stored_s = extract_at(table(spark, base_dir, "shipment_extract")).select("id")
     # Screened attempts feed several groupings and joins: compute them once.
@@ -36,7 +37,7 @@ def _screened(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return admit_first_come(_screened(spark, base_dir))
+    return admit_first_come(screened(spark, base_dir))
 
 
 def rejected_order_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def rejected_order_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("attempt_id", "order_id", "shipment_id", "reason"))
 
 
-def _parse_time(c):
+def parse_time(c):
     """Wall-clock text to a zone-less timestamp, whatever the session's time zone; NULL if malformed."""
     return F.when(c.rlike(SUBMITTED_TIME), c.try_cast("timestamp_ntz"))
 
@@ -70,7 +71,7 @@ def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("order.order_status").alias("order_status"),
         F.col("order.order_total").cast("string").alias("order_total"),
         F.col("order.order_quantity").cast("string").alias("order_quantity"),
-        _parse_time(F.col("order.order_date")).alias("order_date"),
+        parse_time(F.col("order.order_date")).alias("order_date"),
         F.col("shipment.shipping_address").alias("shipping_address"),
         F.struct("order.*").alias("order_row"), F.struct("shipment.*").alias("shipment_row"))
     pairs = with_default_times(pairs, ORDER_TIMES, struct_col="order_row")
@@ -87,7 +88,7 @@ def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def admit_pairs_sequential(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs a one-at-a-time loader with rollback would accept (a rejected pair claims no key)."""
-    remaining = (_screened(spark, base_dir).where(F.col("reason").isNull())
+    remaining = (screened(spark, base_dir).where(F.col("reason").isNull())
                  .select("attempt_id", "submitted_at", "order_id", "shipment_id"))
     return admit_sequential(spark, remaining).select("attempt_id", "order_id", "shipment_id")
 

@@ -296,11 +296,18 @@ def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root:
     Per micro-batch: fold new after images into per-key states, recompute the
     affected orders' documents, upsert them by order_id into the versioned
     index table, and send them as bulk requests (with ``send``, a function
-    taking one request body). Replays and restarts leave the index unchanged.
+    taking one request body). The bodies are also written below the run's folder.
+    Replays and restarts leave the index unchanged.
     """
     root = _root(spark, "orders_shipments_index_stream", run_root)
-    o, p, s = index_images(spark, base_dir, streaming=True)
-    q = start(tagged_images(o, p, s), f"{root}/checkpoint",
+    return maintain_index(spark, index_images(spark, base_dir, streaming=True), root, send,
+                          processing_time)
+
+
+def maintain_index(spark: SparkSession, images, root: str, send=None,
+                   processing_time: str | None = None) -> DataFrame:
+    """Keep the index below ``root`` up to date from order, product and shipment image streams."""
+    q = start(tagged_images(*images), f"{root}/checkpoint",
               writer_fn=index_writer(spark, f"{root}/state", send),
               processing_time=processing_time)
     run(q)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.columns import row_json
-from changeflow.sinks.versioned import VERSION_WIDTH, _fs, committed_attempt, write_once
+from changeflow.sinks.versioned import (
+    VERSION_WIDTH, _fs, committed_attempt, write_once, write_version,
+)
 
 
 def start(df: DataFrame, checkpoint: str, writer_fn=None, fmt: str | None = None,
@@ -52,6 +55,21 @@ def batch_folder_writer(out_dir: str, print_rows: bool = False,
     return write
 
 
+def result_writer(out_dir: str, result):
+    """A ``foreachBatch`` function that replaces a published result after each micro-batch.
+
+    For streaming aggregates in ``complete`` mode: ``result`` derives the new result from all
+    groups so far. Each batch writes its own version, so a replayed one changes nothing.
+    """
+    def write(groups: DataFrame, batch_id: int) -> None:
+        groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_version(result(groups), out_dir, batch_id + 1)
+        finally:
+            groups.unpersist()
+    return write
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """Everything written by :func:`batch_folder_writer` (empty if nothing was written)."""
     fs, p, _ = _fs(spark, out_dir)

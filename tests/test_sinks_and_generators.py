@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import collections
 import glob
-import json
 import os
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from changeflow.plans import loading, monitoring
 from changeflow.plans.tables import parsed
 from changeflow.schemas import CARRIERS, SHIPMENTS, STATUSES, WARRANTIES
-from changeflow.sinks.bulk import action_lines, plan_requests
+from changeflow.sinks.bulk import plan_requests
 from changeflow.sinks.files import write_csv
 from changeflow.sinks.versioned import committed_versions, read_latest, write_version
 from changeflow.sources.inline import from_rows
@@ -38,14 +36,11 @@ def test_inner_join_to_csv_golden_case(spark):
 
 
 def test_bulk_requests_respect_action_and_size_limits():
-    docs = pd.DataFrame({"index": "orders_shipments", "doc_id": [str(i) for i in range(200)],
-                         "document": [json.dumps({"order_id": i, "x": "y" * (i % 50)})
-                                      for i in range(200)]})
-    sizes = [len(action_lines(*r)) for r in docs.itertuples(index=False)]
+    sizes = [80 + i % 50 for i in range(200)]
     for max_actions, max_bytes in ((32, 42 * 1024 * 1024), (32, 500), (5, 10_000)):
-        reqs = plan_requests(docs, max_actions, max_bytes)
-        assert reqs[0][0] == 0 and reqs[-1][1] == len(docs)
-        for (s, e, b), nxt in zip(reqs, reqs[1:] + [(len(docs), None, None)]):
+        reqs = plan_requests(sizes, max_actions, max_bytes)
+        assert reqs[0][0] == 0 and reqs[-1][1] == len(sizes)
+        for (s, e, b), nxt in zip(reqs, reqs[1:] + [(len(sizes), None, None)]):
             assert e == nxt[0] and 0 < e - s <= max_actions
             assert b == sum(sizes[s:e]) and (b <= max_bytes or e - s == 1)
 
