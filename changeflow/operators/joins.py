@@ -58,6 +58,37 @@ def enrich_orders_sql(spark: SparkSession, orders: DataFrame, products: DataFram
     return spark.sql(ENRICHMENT_SQL)
 
 
+# The same join with every key divided into shares, so that one key's rows meet in many tasks.
+SPREAD_ENRICHMENT_SQL = """
+SELECT o.id AS order_id, p.id AS product_id, o.order_status, s.shipping_address
+FROM order_images o
+JOIN product_images p ON CAST(p.id AS STRING) = o.product_id AND p.share = o.product_share
+JOIN shipment_images s ON CAST(o.id AS STRING) = s.order_id AND s.share = o.order_share
+"""
+
+
+def enrich_orders_spread(spark: SparkSession, orders: DataFrame, products: DataFrame,
+                         shipments: DataFrame, shares: int, hot_orders=()) -> DataFrame:
+    """The flagship join for streams, whose hot keys adaptive execution cannot split.
+
+    A product's orders are dealt over ``shares`` tasks by message position, and each of them gets
+    a copy of the product's images (the catalog is small). The shipments of the order keys in
+    ``hot_orders`` are dealt in the same way, with a copy of these orders' images in each share.
+    """
+    dealt = F.pmod(F.xxhash64("partition", "offset"), F.lit(shares)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(shares - 1))
+
+    def hot(key):
+        return key.isin(*hot_orders) if hot_orders else F.lit(False)
+    order_shares = F.when(hot(text_key("id")), every).otherwise(F.array(F.lit(0)))
+    register_images(
+        spark,
+        orders.withColumn("product_share", dealt).withColumn("order_share", F.explode(order_shares)),
+        products.withColumn("share", F.explode(every)),
+        shipments.withColumn("share", F.when(hot(F.col("order_id")), dealt).otherwise(F.lit(0))))
+    return spark.sql(SPREAD_ENRICHMENT_SQL)
+
+
 def enrich_orders(orders: DataFrame, products: DataFrame, shipments: DataFrame,
                   order_cols=("order_status",), shipment_cols=("shipping_address",),
                   product_cols=()) -> DataFrame:

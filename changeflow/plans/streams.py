@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions.columns import epoch_day, row_json, text_key
 from changeflow.operators.envelope import changes, image_columns
-from changeflow.operators.joins import enrich_orders_sql, window_pairs
+from changeflow.operators.joins import enrich_orders_spread, window_pairs
 from changeflow.plans import duck
 from changeflow.plans.enrichment import ORDER_ENRICHMENT_SQL, image_views, index_images
 from changeflow.plans.tables import parsed, topic
@@ -44,26 +44,34 @@ def _root(spark, job, run_root):
     return run_root or run_dir(spark, job)
 
 
-def enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+PRODUCT_SHARES = 8
+
+
+def enrichment_stream(spark: SparkSession, base_dir: str, shares: int = PRODUCT_SHARES,
+                      hot_orders=()) -> DataFrame:
     """The flagship join as a stream: decoded topics registered as views, joined in SQL.
 
-    No watermark: like the source job, every version is kept and a match is
-    emitted however late its partner arrives.
+    No watermark: every version is kept and a match is emitted however late its partner
+    arrives. Popular products are dealt over ``shares`` tasks, and so are the order keys in
+    ``hot_orders`` (``hot_join_keys_approx`` finds them). The stored state depends on both: keep
+    them for the life of a checkpoint.
     """
-    return enrich_orders_sql(spark, *image_views(spark, base_dir, streaming=True))
+    return enrich_orders_spread(spark, *image_views(spark, base_dir, streaming=True), shares,
+                                hot_orders)
 
 
 def order_enrichment_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                            print_rows: bool = True,
-                            processing_time: str | None = None) -> DataFrame:
+                            print_rows: bool = True, processing_time: str | None = None,
+                            shares: int = PRODUCT_SHARES, hot_orders=()) -> DataFrame:
     """Continuously join every order version with its product and shipment versions.
 
     Reads the three topics from their earliest message; each micro-batch's
     joined rows are written once to a folder named by the batch id (a replay
     finds it complete), optionally printed, and returned together at the end.
+    ``shares`` and ``hot_orders`` are those of :func:`enrichment_stream`.
     """
     root = _root(spark, "order_enrichment_stream", run_root)
-    q = start(enrichment_stream(spark, base_dir), f"{root}/checkpoint",
+    q = start(enrichment_stream(spark, base_dir, shares, hot_orders), f"{root}/checkpoint",
               writer_fn=batch_folder_writer(f"{root}/out", print_rows),
               processing_time=processing_time)
     run(q)
@@ -81,7 +89,8 @@ def enriched_messages(joined: DataFrame, topic_name: str = OUTPUT_TOPIC) -> Data
 
 
 def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                          processing_time: str | None = None) -> DataFrame:
+                          processing_time: str | None = None, shares: int = PRODUCT_SHARES,
+                          hot_orders=()) -> DataFrame:
     """Publish the flagship's joined rows to the output topic, exactly once across restarts.
 
     The topic is a file topic written by the streaming file sink, whose commit
@@ -89,8 +98,8 @@ def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | No
     """
     root = _root(spark, "enriched_orders_topic", run_root)
     out = f"{root}/topic"
-    q = start(enriched_messages(enrichment_stream(spark, base_dir)), f"{root}/checkpoint",
-              fmt="parquet", path=out,
+    messages = enriched_messages(enrichment_stream(spark, base_dir, shares, hot_orders))
+    q = start(messages, f"{root}/checkpoint", fmt="parquet", path=out,
               processing_time=processing_time)
     run(q)
     return spark.read.parquet(out).select("topic", "key", "value")

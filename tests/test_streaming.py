@@ -53,6 +53,27 @@ def test_enrichment_stream_resumes_without_loss_or_repeats(spark):
     assert_same_rows(full, enrichment.order_enrichment_backfill(spark, SMALL).collect())
 
 
+def test_dealing_hot_keys_over_tasks_changes_no_row(spark):
+    """One made-up order of one product has half of all rows; the second half comes after a restart."""
+    from tests.builders import envelope, order, shipment, topic_rows
+    base, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(first):
+        rows = {
+            "order": [envelope("u", order(i % 2 * i, status=f"v{i}")) for i in range(first, first + 20)],
+            "product": [envelope("u", {"id": i % 3, "name": "x"}) for i in range(first, first + 6)],
+            "shipment": [envelope("c", shipment(i, str(i % 2 * i))) for i in range(first, first + 20)]}
+        for name, values in rows.items():
+            topic_rows(spark, name, values, start_offset=first).coalesce(1).write.mode(
+                "append").parquet(f"{base}/{name}_topic.parquet")
+        return streams.order_enrichment_stream(spark, base, run_root=root, print_rows=False,
+                                               shares=3, hot_orders=["0"]).collect()
+    run(0)
+    got = run(20)
+    assert len(got) > 1000
+    assert_same_rows(got, enrichment.order_enrichment_backfill(spark, base).collect())
+
+
 def test_archive_and_current_table_resume(spark):
     base, add_rest = _split_topics(spark, _cut(spark))
     r1, r2 = tempfile.mkdtemp(), tempfile.mkdtemp()
