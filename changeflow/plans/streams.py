@@ -27,7 +27,7 @@ from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
 from changeflow.sinks.bucketed import BucketedTable
 from changeflow.streaming.index import index_writer, latest_index, tagged_images
-from changeflow.streaming.latest_pairs import latest_pairs_stream
+from changeflow.streaming.latest_pairs import latest_pairs_writer
 from changeflow.streaming.sinks import (
     batch_folder_writer, read_batches, run, run_counting_late, start,
 )
@@ -134,15 +134,14 @@ def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: st
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per order key, pair each arriving order or shipment with the other side's latest image.
 
-    Two state slots per key live in the streaming state store and survive
-    restarts; each pair is also rendered as a ``Joined: ... with ...`` line.
-    A key's arrivals within one micro-batch are replayed together, so
-    ``max_files_per_trigger`` also bounds how much of a hot key one call sees.
+    The latest images per key are kept below the run's folder and survive restarts; each
+    pair is also rendered as a ``Joined: ... with ...`` line. ``max_files_per_trigger``
+    bounds a micro-batch.
     """
     root = _root(spark, "order_shipment_latest_pairs", run_root)
-    q = start(latest_pairs_stream(_arrivals(spark, base_dir, max_files_per_trigger)),
-              f"{root}/checkpoint",
-              writer_fn=batch_folder_writer(f"{root}/out", print_rows, print_column="line"),
+    write_pairs = batch_folder_writer(f"{root}/out", print_rows, print_column="line")
+    q = start(_arrivals(spark, base_dir, max_files_per_trigger), f"{root}/checkpoint",
+              writer_fn=latest_pairs_writer(spark, f"{root}/slots", write_pairs),
               processing_time=processing_time)
     run(q)
     return read_batches(spark, f"{root}/out", PAIR_SCHEMA)

@@ -1,56 +1,66 @@
-"""Per-key latest-value pairing as a stateful stream.
+"""Latest-value pairing of orders and shipments, continued from batch to batch.
 
-Each order key holds two slots: the latest order image and the latest
-shipment image. An arrival overwrites its own slot and, if the other slot is
-filled, emits one pair. Slots never expire and deletes do not clear them.
-Within a micro-batch a key's arrivals are replayed in arrival order
-(capture time, orders before shipments, partition, offset).
+Each order key has two slots: the latest order image and the latest shipment image. An arrival
+overwrites its own slot and, if the other slot is filled, gives one pair. Slots never expire and
+deletes do not clear them. Within a micro-batch arrivals are replayed in arrival order (capture
+time, orders before shipments, partition, offset).
+
+The slots are a keyed table. A micro-batch reads those of its keys as the oldest arrivals, and
+the running latest values are found in time buckets, so a hot key is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changeflow.functions.columns import describe_pair
-from changeflow.session import ship_package
-
-OUTPUT_SCHEMA = ("arrival_topic string, arrival_partition int, arrival_offset long, "
-                 "order_key string, order_json string, shipment_json string")
-STATE_SCHEMA = "order_json string, shipment_json string"
-ORDER_SIDE, SHIPMENT_SIDE = 0, 1
-
-
-def pair_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                  ) -> Iterator[pd.DataFrame]:
-    """Replay one key's arrivals against its two slots; emit a pair per matched arrival."""
-    order_json, shipment_json = state.get if state.exists else (None, None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["ts_ms", "side", "partition", "offset"], kind="stable")
-    out = []
-    for topic, part, off, side, image in zip(pdf["topic"], pdf["partition"], pdf["offset"],
-                                             pdf["side"], pdf["image"]):
-        if side == ORDER_SIDE:
-            order_json = image
-        else:
-            shipment_json = image
-        if order_json is not None and shipment_json is not None:
-            out.append((topic, int(part), int(off), key[0], order_json, shipment_json))
-    state.update((order_json, shipment_json))
-    yield pd.DataFrame(out, columns=["arrival_topic", "arrival_partition", "arrival_offset",
-                                     "order_key", "order_json", "shipment_json"])
-
-
-def latest_pairs_stream(arrivals: DataFrame) -> DataFrame:
-    """Stateful pairing over a stream of arrivals (topic, partition, offset, key, ts_ms, side, image).
-
-    Adds ``line``: ``Joined: <order> with <shipment>``.
+from changeflow.operators.sequence import running_last
+from changeflow.session import materialize
+from changeflow.sinks.bucketed import BucketedTable
+
+SLOT_SIDE, ORDER_SIDE, SHIPMENT_SIDE = -1, 0, 1
+BUCKET_MS = 3_600_000
+
+
+def _replaced(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    return new if old is None else old.join(new.select("key"), "key", "left_anti").unionByName(new)
+
+
+def latest_pairs_writer(spark: SparkSession, root: str,
+                        write_pairs: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function that pairs arrivals and keeps the slots below ``root``.
+
+    Arrivals have topic, partition, offset, key, ts_ms, side and image. ``write_pairs`` takes
+    the pairs and the batch id; ``line`` renders a pair as ``Joined: <order> with <shipment>``.
+    A replayed batch reads the same slots again and gives the same pairs.
     """
-    ship_package(arrivals.sparkSession)
-    paired = arrivals.groupBy("key").applyInPandasWithState(
-        pair_arrivals, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return paired.withColumn("line", describe_pair(F.col("order_json"), F.col("shipment_json")))
+    slots = BucketedTable(spark, root, ["key"])
+    order = F.struct("ts_ms", "side", "partition", "offset")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        side = F.col("side")
+        arrivals = materialize(batch.select(
+            "topic", "partition", "offset", "key", "ts_ms", "side",
+            F.when(side == ORDER_SIDE, F.col("image")).alias("order_json"),
+            F.when(side == SHIPMENT_SIDE, F.col("image")).alias("shipment_json")))
+        keys = arrivals.select("key").distinct()
+        known = slots.read(batch_id, slots.buckets_of(keys))
+        if known is not None:
+            known = known.join(keys, "key", "left_semi").withColumn("side", F.lit(SLOT_SIDE))
+            arrivals = arrivals.unionByName(known, allowMissingColumns=True)
+        images = ["order_json", "shipment_json"]
+        scanned = running_last(arrivals, ["key"], F.floor(F.col("ts_ms") / BUCKET_MS), order, images)
+        both = F.col("order_json_latest").isNotNull() & F.col("shipment_json_latest").isNotNull()
+        pairs = scanned.where((side != SLOT_SIDE) & both).select(
+            F.col("topic").alias("arrival_topic"), F.col("partition").alias("arrival_partition"),
+            F.col("offset").alias("arrival_offset"), F.col("key").alias("order_key"),
+            F.col("order_json_latest").alias("order_json"),
+            F.col("shipment_json_latest").alias("shipment_json"))
+        write_pairs(pairs.withColumn("line", describe_pair("order_json", "shipment_json")), batch_id)
+        latest = arrivals.groupBy("key").agg(
+            *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in images])
+        slots.merge(batch_id, latest, _replaced)
+    return write
