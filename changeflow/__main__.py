@@ -10,12 +10,13 @@ import argparse
 import inspect
 
 from changeflow.plans import (
-    audit, capture, decoding, enrichment, fulfilment, loading, monitoring, state, streams,
+    audit, capture, decoding, enrichment, fulfilment, loading, monitoring, order_monitor, state,
+    streams, submissions,
 )
 from changeflow.session import build_session
 
 MODULES = (decoding, state, enrichment, streams, capture, loading, audit, monitoring,
-           fulfilment)
+           fulfilment, order_monitor, submissions)
 
 
 def find_job(name: str):

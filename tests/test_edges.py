@@ -57,7 +57,7 @@ def test_submitted_times_ignore_the_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     try:
         df = spark.createDataFrame([("2026-03-29 02:30:00",), ("2026-3-29",), ("no",)], "t string")
-        got = [r[0] for r in df.select(loading._parse_time(F.col("t"))).collect()]
+        got = [r[0] for r in df.select(loading.parse_time(F.col("t"))).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.datetime(2026, 3, 29, 2, 30), None, None]
