@@ -6,7 +6,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +22,21 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
                     r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ARMOUR = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*KEY-----")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+# Line breaks may be escaped, as in JSON. Header lines name the cipher of an encrypted key.
+ARMOUR = re.compile(r"-----BEGIN [A-Z ]*KEY-----((?:(?:\s|\\+[nr])*[A-Za-z-]+:[^\n\\]*)*)"
+                    r"([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*KEY-----")
+ESCAPES = re.compile(r"\\+[nrt]?")
+LINE = re.compile(r"(?!(?<=\\)[nr])[A-Za-z0-9+/_-]+")
+WRAPPED = re.compile(r"(?!(?<=\\)[nr])[A-Za-z0-9+/_-]{16,}"
+                     r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+MIN_ENCODED = 40  # base64 characters of a key
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
-INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
+INTEGER, BIT_STRING, OCTET_STRING, NULL, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x05, 0x06, 0x30
 _SSH_MAGIC = b"openssh-key-v1\0"
+_SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
+_ENCODED_BEGIN = "LS0tLS1CRUdJTi"  # -----BEGIN in base64
 
 
 def _decoded(text: str) -> bytes:
@@ -61,8 +71,10 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 def is_der_key(data: bytes) -> bool:
     """Whether ``data`` is one DER sequence laid out as a private or public key.
 
-    These are: version and at least eight numbers (RSA), version, algorithm and wrapped key,
-    version and elliptic-curve secret, and algorithm and bit string (public).
+    These are: version and at least eight numbers (RSA), version and five numbers (DSA), version,
+    algorithm and wrapped key, version and elliptic-curve secret, algorithm and encrypted key, and
+    algorithm and bit string (public). A digest is laid out like an encrypted key, but its
+    algorithm has NULL for parameters.
     """
     outer = der_items(data) if data[:1] == b"\x30" else None
     inner = der_items(outer[0][1]) if outer and len(outer) == 1 else None
@@ -73,9 +85,14 @@ def is_der_key(data: bytes) -> bool:
     def algorithm(k: int) -> bool:
         return (der_items(inner[k][1]) or [(0, b"")])[0][0] == OBJECT_ID
 
+    def digest() -> bool:
+        return [t for t, _ in der_items(inner[0][1])[1:]] == [NULL]
+
     return (len(tags) >= 9 and set(tags[:9]) == {INTEGER}
+            or tags == [INTEGER] * 6 and inner[0][1] == b"\0"
             or tags[:3] == [INTEGER, SEQUENCE, OCTET_STRING] and algorithm(1)
             or tags[:2] == [INTEGER, OCTET_STRING] and inner[0][1] == b"\x01"
+            or tags == [SEQUENCE, OCTET_STRING] and algorithm(0) and not digest()
             or tags == [SEQUENCE, BIT_STRING] and algorithm(0))
 
 
@@ -89,7 +106,87 @@ def is_ssh_key(data: bytes) -> bool:
             return False
         fields.append(data[at + 4:at + 4 + size])
         at += 4 + size
-    return len(fields) >= 2 and (private or fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-")))
+    return len(fields) >= 2 and (private or fields[0].startswith(_SSH_TYPES))
+
+
+def _ssh_ends(data: bytes) -> Iterator[int]:
+    """Where the OpenSSH key that ``data`` begins with may end: after a field, the key complete."""
+    private = data.startswith(_SSH_MAGIC)
+    at, fields = len(_SSH_MAGIC) if private else 0, 0
+    while at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        fields += 1
+        if at > len(data):
+            return
+        if private and fields == 3:
+            at += 4  # the number of keys
+        if fields >= (5 if private else 2):
+            yield at
+
+
+def _armoured_kind(m: re.Match) -> str | None:
+    """The kind of the key between BEGIN and END, or None if there is none.
+
+    A key encrypted as a whole has no structure left; its headers and whole cipher blocks count.
+    """
+    data = _decoded(ESCAPES.sub("", m[2]))
+    if "ENCRYPTED" in m[1] and "DEK-Info:" in m[1]:
+        return "der_key" if data and len(data) % 8 == 0 else None
+    return "ssh_key" if is_ssh_key(data) else "der_key" if is_der_key(data) else None
+
+
+def _key_from(run: str, at: int, ends: list[int]) -> tuple[int, str] | None:
+    """Where the key ends whose base64 begins at ``at``, and its kind; None if there is none.
+
+    A key ends where its own lengths say, which must be the end of a line. A file in base64 that
+    holds a key between BEGIN and END counts up to the line in which that key ends.
+    """
+    def characters(size: int) -> int:
+        return at + -(-4 * size // 3)
+
+    def rest() -> bytes:
+        return _decoded(run[at:len(run) - ((len(run) - at) % 4 == 1)])
+
+    def ends_line(end: int) -> bool:
+        return end - at >= MIN_ENCODED and ends[bisect_left(ends, end, hi=len(ends) - 1)] == end
+
+    if len(run) - at < MIN_ENCODED:
+        return None
+    head = _decoded(run[at:at + 20])
+    if head[:1] == b"\x30":
+        n = max(0, head[1] - 0x80)
+        end = characters(2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1]))
+        if n <= 4 and ends_line(end) and is_der_key(_decoded(run[at:end])):
+            return end, "der_key"
+    elif head.startswith(_SSH_MAGIC) or head[4:].startswith(_SSH_TYPES):
+        for end in map(characters, _ssh_ends(rest())):
+            if ends_line(end):
+                return end, "ssh_key"
+        end = ends[bisect_left(ends, at + 1)]
+        if end - at >= MIN_ENCODED and is_ssh_key(_decoded(run[at:end])):
+            return end, "ssh_key"
+    if at == 0 or run.startswith(_ENCODED_BEGIN, at):
+        data = rest()
+        if b"-----BEGIN " in data:
+            keys = [(m.end(), kind) for m in ARMOUR.finditer(data.decode("latin-1"))
+                    if (kind := _armoured_kind(m))]
+            if keys:
+                return ends[bisect_left(ends, characters(keys[-1][0]))], keys[0][1]
+    return None
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of the keys in base64, on one line or wrapped over several."""
+    for m in WRAPPED.finditer(text):
+        lines = [x.span() for x in LINE.finditer(text, *m.span())]
+        ends = list(accumulate(b - a for a, b in lines))
+        run, done = "".join(text[a:b] for a, b in lines), 0
+        for (a, b), end_of_line in zip(lines, ends):
+            at = end_of_line - (b - a)
+            key = _key_from(run, at, ends) if at >= done else None
+            if key:
+                done, kind = key
+                yield a, m.end() if done == ends[-1] else lines[bisect_left(ends, done)][1], kind
 
 
 def is_signed_token(text: str) -> bool:
@@ -107,18 +204,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found |= {(*m.span(), "access") for m in ACCESS.finditer(text)}
     found |= {(*m.span(), "hex") for m in HEX.finditer(text)}
     found |= {(*m.span(), "signed_token") for m in SIGNED.finditer(text) if is_signed_token(m[0])}
-    for m in ARMOUR.finditer(text):
-        data = _decoded(m[1])
-        if is_ssh_key(data):
-            found.add((*m.span(), "ssh_key"))
-        elif is_der_key(data):
-            found.add((*m.span(), "der_key"))
-    armoured = [(a, b) for a, b, kind in found if kind in ("der_key", "ssh_key")]
-    for m in BASE64.finditer(text):
-        data = _decoded(m[0])
-        kind = "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
-        if kind and not any(a <= m.start() < b for a, b in armoured):
-            found.add((*m.span(), kind))
+    armoured = [(*m.span(), kind) for m in ARMOUR.finditer(text) if (kind := _armoured_kind(m))]
+    found |= {*armoured, *(key for key in encoded_keys(text)
+                           if not any(a <= key[0] < b for a, b, _ in armoured))}
     for m in LONG_HEX.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.add((*m.span(), "der_key"))
@@ -131,7 +219,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     Assignments, access keys and long hexadecimal runs count by their form alone. Base64 and
     hexadecimal candidates are decoded and count only if they parse as a key, its nested lengths
-    included, or as a signed token. Returns doc_id, text_hash and secrets, an array of start,
+    included, or as a signed token. Base64 may be wrapped over lines, with real or escaped line
+    breaks, and may hold a whole file with a key between BEGIN and END. Returns doc_id, text_hash and secrets, an array of start,
     end (code points, end exclusive), kind and the secret's text. NULL and empty texts have an
     empty array; repeated rows get equal results; an empty table gives an empty result.
     """

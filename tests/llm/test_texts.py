@@ -109,6 +109,40 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert secrets.secret_spans(documents(spark, [])).count() == 0
 
 
+def test_keys_are_found_in_every_wrapping():
+    # All keys here are made up for the test.
+    rng = random.Random(11)
+    number = der(2, b"\x01" + rng.randbytes(60))
+    algorithm = der(0x30, der(6, b"\x2a\x03"), der(0x30, der(4, b"salt")))
+    ssh = b"openssh-key-v1\0" + b"".join(
+        len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + b"\0\0\0\1" + b"".join(
+        len(x).to_bytes(4, "big") + x for x in (rng.randbytes(51), rng.randbytes(136)))
+    keys = {"rsa": der(0x30, der(2, b"\0"), *[number] * 8), "dsa": der(0x30, der(2, b"\0"), *[number] * 5),
+            "encrypted": der(0x30, algorithm, der(4, rng.randbytes(120))), "ssh": ssh}
+    for name, key in keys.items():
+        kind = "ssh_key" if name == "ssh" else "der_key"
+        lines = base64.encodebytes(key).decode().strip()
+        pem = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----"
+        escaped = json.dumps(pem)[1:-1]
+        whole = base64.b64encode(f"{pem}\n".encode()).decode()
+        account = base64.b64encode(json.dumps({"type": "none", "key": pem}).encode()).decode()
+        wrapped = base64.encodebytes(pem.encode()).decode().strip()
+        for secret in (pem, escaped, json.dumps(escaped)[1:-1], whole, account, wrapped, lines,
+                       lines.replace("\n", "\n    "), json.dumps(lines)[1:-1], lines.replace("\n", "")):
+            text = f'é {{"k": "{secret}"\nwords\nafter'
+            assert secrets.find_secrets(text) == [(9, 9 + len(secret), kind)], (name, secret)
+            text = f"{'Z' * 64}\n{secret}\n\nwords"
+            found = [(b, k) for _, b, k in secrets.find_secrets(text)]
+            assert found == [(65 + len(secret), kind)], (name, secret)
+    legacy = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+              + base64.encodebytes(rng.randbytes(160)).decode() + "-----END RSA PRIVATE KEY-----")
+    for secret in (legacy, json.dumps(legacy)[1:-1]):
+        assert secrets.find_secrets(f"a {secret} b") == [(2, 2 + len(secret), "der_key")]
+    digest = der(0x30, der(0x30, der(6, b"\x2a\x03"), der(5)), der(4, rng.randbytes(32)))
+    for data in (digest, keys["rsa"][:-1], rng.randbytes(300), b"0" * 300):
+        assert secrets.find_secrets(base64.encodebytes(data).decode()) == []
+
+
 def test_severity_orders_texts(spark):
     rng = random.Random(9)
     # Made-up words stand for insults.
