@@ -32,18 +32,22 @@ class Encoder:
 
     A byte-level tokenizer never joins a word with the space after it, so a text
     is the sequence of its space-separated words, and a word's ids do not depend
-    on its neighbours. Texts with a space beside other white space, and other
-    kinds of tokenizer, are encoded whole.
+    on its neighbours. Texts with a space beside other white space or with an
+    added token such as ``<|endoftext|>``, and other kinds of tokenizer, are
+    encoded whole.
     """
 
     def __init__(self, spec: str, words_kept: int = WORDS_KEPT):
         self.words_kept = words_kept
         config = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        added = config.get("added_tokens") or []
+        self.added = [t["content"] for t in added]
+        joins_words = any(t["rstrip"] or len(t["content"].split()) > 1 for t in added)
         split = config.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not config.get("normalizer"))
+                        and not split.get("add_prefix_space") and not config.get("normalizer")
+                        and not joins_words)
         vocab = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocab.values()) + 1, bool)
         self.opens_word[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
@@ -111,7 +115,8 @@ class Encoder:
         return self._encode(texts)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") for t in texts]
+        odd = {i for i, t in enumerate(texts) if any(a in t for a in self.added)}
+        split = [[""] if i in odd else t.split(" ") for i, t in enumerate(texts)]
         heads = self._whole([p.pop(0) for p in split])
         new = set().union(*split).difference(self.number)
         if len(self.number) + len(new) > self.words_kept:
@@ -121,7 +126,7 @@ class Encoder:
         sizes = np.array([len(p) for p in split])
         word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64,
                            sizes.sum())
-        odd = set(np.repeat(np.arange(len(texts)), sizes)[word < 0].tolist())
+        odd.update(np.repeat(np.arange(len(texts)), sizes)[word < 0].tolist())
         ids, end = self._ids_of(word)
         cuts = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(sizes)])]
         return [self._whole([t])[0] if i in odd else np.concatenate([heads[i], ids[cuts[i]:cuts[i + 1]]])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 
@@ -14,13 +15,13 @@ from tests.llm.rows import documents
 
 TEXTS = ["", " ", "one", "one two, three.", " lead", "trail ", "a  b", "a   b  \n c", "x\n y", "x \ny",
          "tab\t z", "¿Qué ñandú?  ", "it's we'll 's", "日本語 テキスト", "a  b  c", "\n\n \n",
-         "<|endoftext|> plain", "word " * 50, "12 345 6,7", "a\x1c b"]
+         "<|endoftext|> plain", "a b<|endoftext|> c", "a  <|endoftext|>  c <|endoftext|>", "<|endoftext|>",
+         "word " * 50, "12 345 6,7", "a\x1c b"]
 
 
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_str(tokens.tokenizer_spec())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -34,6 +35,21 @@ def test_remembered_words_give_the_tokenizers_ids(plain, monkeypatch):
     assert encoder.encode([long, ""])[0].tolist() == plain(long)
 
 
+def test_added_tokens_have_their_own_id(plain):
+    spec = json.loads(tokens.tokenizer_spec())
+    end, = spec["added_tokens"]
+    text = f"a b{end['content']} c"
+    ids, = tokens.Encoder(json.dumps(spec)).encode([text])
+    assert ids.tolist() == plain("a b") + [end["id"]] + plain(" c")
+    for change in ({"rstrip": True}, {"lstrip": True}, {"content": "b c"}, {"content": " b"}):
+        spec["added_tokens"] = [end | change]
+        spec["model"]["vocab"] = {k: v for k, v in spec["model"]["vocab"].items() if v != end["id"]}
+        own = Tokenizer.from_str(json.dumps(spec))
+        texts = [text, "a b c", "b c", f"a {end['content']} c", "a b", "c d"]
+        assert [x.tolist() for x in tokens.Encoder(json.dumps(spec)).encode(texts)] == [
+            own.encode(t, add_special_tokens=False).ids for t in texts], change
+
+
 def test_checksum_of_the_standard_example():
     crc = 0xE3069283  # CRC-32C of these nine digits
     mask = (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
