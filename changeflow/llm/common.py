@@ -38,6 +38,19 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
                      & (text_hash(docs) == dropped["text_hash"]), "left_anti")
 
 
+def class_sample(rows: DataFrame, label: str, most_docs: int) -> tuple[DataFrame, dict]:
+    """About ``most_docs`` rows of each class of ``label``, chosen by hash, and all classes' sizes.
+
+    Rarer classes are taken whole, however large the table is.
+    """
+    sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    shares = [F.lit(x) for k, n in sizes.items() if n > most_docs for x in (k, most_docs / n)]
+    if not shares:
+        return rows, sizes
+    share = F.coalesce(F.create_map(*shares)[F.col(label)], F.lit(1.0))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40)), sizes
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Arrow batches cut so that the texts of each slice hold about ``most`` bytes, NULL as ''."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import stored, text_hash, text_slices, without
+from changeflow.llm.common import class_sample, stored, text_hash, text_slices, without
 from changeflow.plans.tables import table
 from changeflow.session import ship_package
 
@@ -37,7 +37,7 @@ OTHER_SCRIPT = len(SCRIPTS) + 1
 UNKNOWN = "und"
 
 BUCKETS = 1 << 18          # of hashed character trigrams
-TRAINING_DOCS = 20_000     # labelled documents to learn from, about
+TRAINING_DOCS = 5_000      # labelled documents of each language to learn from, about
 SWITCH_PENALTY = 8.0       # log-odds that a change of language must win
 WORDS_AT_ONCE = 200_000
 BYTES_AT_ONCE = 1_000_000  # of text; its arrays take some sixty times that
@@ -109,15 +109,15 @@ def _learn_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def train(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> Model:
-    """Learns from rows with text and lang; about ``most_docs`` of them, chosen by hash.
+    """Learns from rows with text and lang; about ``most_docs`` of each language, chosen by hash.
 
+    Rarer languages are learned from all their rows. No language is favoured for being frequent.
     Tasks count, the driver gets one number per language and bucket. Rows without text or
     language teach nothing; without any rows the model knows no language.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    share = min(1.0, most_docs / max(1, rows.select("doc_id").count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen, _ = class_sample(rows, "lang", most_docs)
     counts = (chosen.select("text", "lang").mapInArrow(_learn_counts, "lang string, slot long, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())

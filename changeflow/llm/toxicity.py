@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import stored, text_hash, text_slices
+from changeflow.llm.common import class_sample, stored, text_hash, text_slices
 from changeflow.plans.tables import table
 from changeflow.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
-TRAINING_DOCS = 8_000     # labelled documents to learn from, about
+TRAINING_DOCS = 4_000     # labelled documents of each class to learn from, about
 FEATURES = 4_096          # words with a weight
 MIN_DOCS = 3              # of a word, to count as a feature
 GRADES = 4                # 0: harmless, then three grades of toxic documents
@@ -26,10 +26,15 @@ DECAY = 1e-4
 
 @dataclass(frozen=True)
 class Severity:
-    """One weight per word, shared by all thresholds, which are in ascending order."""
+    """One weight per word, shared by all thresholds, which are in ascending order.
+
+    ``rarity`` is how many times rarer toxic documents are, against harmless ones, among all
+    labelled documents than among those learned from.
+    """
 
     weights: dict[str, float]
     thresholds: np.ndarray
+    rarity: float = 1.0
 
 
 def words(text: str) -> set[str]:
@@ -87,20 +92,20 @@ def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grade: np.ndarray,
 
 
 def train(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> Severity:
-    """Learns from rows with text and ``toxic`` (0 or 1); about ``most_docs``, chosen by hash.
+    """Learns from rows with text and ``toxic`` (0 or 1); about ``most_docs`` of each class.
 
+    They are chosen by hash; a rarer class is taken whole.
     The labels say only whether a document is toxic, so toxic ones are graded first, from 1 to
     3, by how many different words they hold that are typical of toxic documents: thirds of
     the toxic sample. The features are the words that tell the classes apart best. If a class
     is missing, nothing can be learned and every document is harmless.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic", "text")
-    share = min(1.0, most_docs / max(1, rows.select("doc_id").count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sets = stored(chosen.selectExpr("doc_id", "CAST(toxic AS INT) AS toxic", "text")
-                  .mapInArrow(_word_sets, f"doc_id {dict(rows.dtypes)['doc_id']}, toxic int, "
-                              "words array<string>"), "toxicity_sample")
+    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
+            .selectExpr("doc_id", "CAST(toxic AS INT) AS toxic", "text"))
+    chosen, labels = class_sample(rows, "toxic", most_docs)
+    sets = stored(chosen.mapInArrow(_word_sets, f"doc_id {dict(rows.dtypes)['doc_id']}, toxic int, "
+                                    "words array<string>"), "toxicity_sample")
     sizes = {r["toxic"]: r["count"] for r in sets.groupBy("toxic").count().collect()}
     if set(sizes) != {0, 1}:
         return Severity({}, np.array([30.0, 31.0, 32.0]))
@@ -123,7 +128,8 @@ def train(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> Severity:
     grade = np.where(toxic == 1, 1 + (marks[:, None] > thirds).sum(axis=1), 0)
     weights, cuts = fit_ordinal(np.repeat(np.arange(len(held)), [len(h) for h in held]),
                                 np.concatenate(held), grade, len(number))
-    return Severity(dict(zip(number, weights.tolist())), cuts)
+    return Severity(dict(zip(number, weights.tolist())), cuts,
+                    labels[0] / sizes[0] / (labels[1] / sizes[1]))
 
 
 def severities(docs: DataFrame, model: Severity) -> DataFrame:
@@ -143,6 +149,7 @@ def severities(docs: DataFrame, model: Severity) -> DataFrame:
         for part, texts in text_slices(batches):
             score = np.array([sum(weights[w] for w in sorted(known & words(t))) for t in texts])
             above = _sigmoid(score[:, None] - cuts)
+            above /= above[:, :1] + (1 - above[:, :1]) * shared.value.rarity
             each = -np.diff(np.hstack([np.ones((len(texts), 1)), above, np.zeros((len(texts), 1))]))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash"), pa.array(above.sum(axis=1)),

@@ -167,6 +167,26 @@ def test_severity_orders_texts(spark):
     assert toxicity.severities(documents(spark, []), model).count() == 0
 
 
+def test_rare_classes_are_learned_from_a_bounded_sample(spark):
+    rng = random.Random(12)
+    # Made-up words stand for insults.
+    bad = [f"grr{c}" for c in "abcdefgh"]
+    rows = [(i, prose("aa", 20, rng) + (" " + " ".join(rng.sample(bad, 5)) if i % 250 == 7 else ""),
+             int(i % 250 == 7)) for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    model = toxicity.train(docs, most_docs=200)
+    assert 15 < model.rarity < 40
+    got = {r["doc_id"]: r["toxic"] for r in toxicity.severities(docs, model).collect()}
+    assert np.mean([got[i] for i, _, toxic in rows if toxic]) > 0.9
+    assert np.mean([got[i] for i, _, toxic in rows if not toxic]) < 0.001
+    mixed = [(i, prose("bb" if i % 1000 == 7 else "aa", 20, rng), "bb" if i % 1000 == 7 else "aa")
+             for i in range(5000)]
+    model = language.train(documents(spark, mixed), most_docs=50)
+    assert model.languages == ["aa", "bb"]
+    got = {r["doc_id"]: r["lang_pred"] for r in language.languages(documents(spark, mixed), model).collect()}
+    assert all(got[i] == "bb" for i, _, lang in mixed if lang == "bb")
+
+
 def pages(spark, rows):
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     return df.selectExpr("*", "'x' AS sha", "'x' AS refers_to", "'x' AS response", "1 AS copies")
