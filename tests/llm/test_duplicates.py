@@ -136,3 +136,14 @@ def test_contained_items_match_brute_force(spark):
     assert {r["doc_id"] for r in left.collect()} == {d for d, _ in texts} - {d for d, *_ in expected}
     assert decontamination.contained_items(docs, benchmark.where("false")).count() == 0
     assert decontamination.contained_items(documents(spark, []), benchmark).count() == 0
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    han, thai = "床前明月光疑是地上霜举头望明月低头思故乡", "สวัสดีชาวโลกทุกคนวันนี้อากาศดี"
+    items = spark.createDataFrame([(1, "To be, or"), (2, han), (3, thai), (4, "word"), (5, "..."), (6, "春眠不"),
+                                   (7, "one two three four five")], "item_id long, text string")
+    docs = [(1, "whether to be or not"), (2, f"诗云{han}。完"), (3, f"ก {thai}"), (4, "to be nor"), (5, "a Word"),
+            (6, han[::-1]), (7, "words"), (8, "春眠不觉晓"), (9, "zero one two three four five"), (10, None)]
+    found = decontamination.contained_items(documents(spark, docs), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 2), (3, 3), (5, 4), (8, 6), (9, 7)]
+    assert all(r["containment"] == 1 for r in found)
