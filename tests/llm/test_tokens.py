@@ -154,6 +154,21 @@ def test_packed_sequences_hold_the_texts(spark, plain):
     assert packing.packed_sequences(documents(spark, [])).count() == 0
 
 
+def test_many_small_partitions_leave_few_short_sequences(spark):
+    rows = [(i, "some words " * (20 + 7 * i % 90)) for i in range(400)]
+    docs = documents(spark, rows).repartition(40)
+    pieces = packing.packed_sequences(docs).collect()
+    sizes = defaultdict(int)
+    for p in pieces:
+        sizes[p["sequence_id"]] += p["length"]
+    assert sum(n < packing.WINDOW for n in sizes.values()) <= 11
+    assert max(sizes.values()) == packing.WINDOW
+    held = defaultdict(int)
+    for p in pieces:
+        held[p["doc_id"], p["doc_tokens"]] += p["length"]
+    assert len(held) == 400 and all(n == total for (_, total), n in held.items())
+
+
 def test_length_table_answers_every_limit(spark):
     lengths = np.random.default_rng(5).integers(0, 9000, 400).tolist() + [7, 7, 30_000]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)] + [(-1, None)],
