@@ -41,6 +41,7 @@ TRAINING_DOCS = 5_000      # labelled documents of each language to learn from,
 SWITCH_PENALTY = 8.0       # log-odds that a change of language must win
 WORDS_AT_ONCE = 200_000
 BYTES_AT_ONCE = 1_000_000  # of text; its arrays take some sixty times that
+MIN_LETTERS = 0.01         # of a text's characters but blanks, to be in a language at all
 MIN_SCRIPT_SHARE = 0.001   # of a language's words, to count the script as one of its own
 
 
@@ -198,6 +199,10 @@ def _label(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
             spans[o].append({"start": int(begin[a] - begin_of_text[o]),
                              "end": int(end[b] - begin_of_text[o]), "lang": names[path[a]]})
         main = np.where(sizes > 0, letters.argmax(axis=1), n_lang)
+        n_letters = letters.sum(axis=1)
+        for o in np.flatnonzero(n_letters < MIN_LETTERS * np.array([len(t) for t in texts])).tolist():
+            if n_letters[o] < MIN_LETTERS * sum(map(len, texts[o].split())):
+                main[o], spans[o] = n_lang, []
         score = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1) * (main < n_lang)
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("text_hash"), pa.array(names[main], pa.string()),
@@ -216,8 +221,8 @@ def languages(docs: DataFrame, model: Model) -> DataFrame:
 
     Returns doc_id, text_hash, lang_pred (the language with most letters), score (its share of
     letters, 0 to 1), n_words and spans (start, end and lang in code points). A text that is
-    NULL or has no letters, and any text if the model knows no language, is ``und`` with score
-    0. Repeated rows get equal results; an empty table gives an empty result.
+    NULL or has no letters or hardly any among its symbols, and any text if the model knows no
+    language, is ``und`` with score 0. Repeated rows get equal results; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -231,12 +236,15 @@ def languages(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_without_language(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the texts that hold no words in any language.
+    """``docs``, all columns, without the texts whose language is ``und``.
 
-    Learns from the ``lang`` column of ``docs`` itself.
+    Learns from the ``lang`` column of ``docs`` itself. If that names no language, only texts
+    without words are dropped.
     """
-    found = languages(docs, train(docs))
-    return without(docs, stored(found.where("n_words = 0").select("doc_id", "text_hash").distinct(),
+    model = train(docs)
+    found = languages(docs, model)
+    none = F.col("lang_pred") == UNKNOWN if model.languages else F.col("n_words") == 0
+    return without(docs, stored(found.where(none).select("doc_id", "text_hash").distinct(),
                                 "no_language"))
 
 

@@ -66,6 +66,16 @@ def test_languages_of_whole_texts(spark):
     assert language.languages(documents(spark, []), model).count() == 0
 
 
+def test_symbols_with_hardly_a_letter_are_in_no_language(spark):
+    rng = random.Random(13)
+    rows = [(i, prose(lang, 40, rng), lang) for i, lang in enumerate(["aa", "bb"] * 10)]
+    rows += [(50, "#1 = " * 2500 + "x", "aa"), (51, "x" + " " * 5000, "aa"), (52, "1, 2: the 3", "bb")]
+    kept = language.drop_without_language(documents(spark, rows)).collect()
+    assert {r["doc_id"] for r in kept} == {r[0] for r in rows} - {50}
+    unlabelled = documents(spark, [(i, t, None) for i, t, _ in rows] + [(60, "123", None)])
+    assert language.drop_without_language(unlabelled).count() == len(rows)
+
+
 def der(tag, *parts):
     body = b"".join(parts)
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
