@@ -34,6 +34,7 @@ SCRIPTS = {
     "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x2FA1F)],
 }
 OTHER_SCRIPT = len(SCRIPTS) + 1
+CODE_POINTS = 0x32400      # the last letters end before this one
 UNKNOWN = "und"
 
 BUCKETS = 1 << 18          # of hashed character trigrams
@@ -41,7 +42,7 @@ TRAINING_DOCS = 5_000      # labelled documents of each language to learn from,
 SWITCH_PENALTY = 8.0       # log-odds that a change of language must win
 WORDS_AT_ONCE = 200_000
 BYTES_AT_ONCE = 1_000_000  # of text; its arrays take some sixty times that
-MIN_LETTERS = 0.01         # of a text's characters but blanks, to be in a language at all
+MIN_LETTERS = 0.01         # of a text's characters but blanks, to be kept for its language
 MIN_SCRIPT_SHARE = 0.001   # of a language's words, to count the script as one of its own
 
 
@@ -57,7 +58,7 @@ class Model:
 @lru_cache(maxsize=1)
 def _script_of() -> np.ndarray:
     """For each code point: 0 if it is in no word, else the number of its script."""
-    inside = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x30000)])
+    inside = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(CODE_POINTS)])
     number = np.full(len(inside), OTHER_SCRIPT, np.uint8)
     for k, ranges in enumerate(SCRIPTS.values(), 1):
         for a, b in ranges:
@@ -75,7 +76,7 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, ...]:
         joined = "".join("".join(c if len(c.lower()) > 1 else c.lower() for c in t) + "\n"
                          for t in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-    scripts = _script_of()[np.minimum(codes, 0x2FFFF)]
+    scripts = _script_of()[np.minimum(codes, CODE_POINTS - 1)]
     inside = scripts > 0
     edges = np.diff(inside.astype(np.int8), prepend=0)
     begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
@@ -200,16 +201,20 @@ def _label(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
                              "end": int(end[b] - begin_of_text[o]), "lang": names[path[a]]})
         main = np.where(sizes > 0, letters.argmax(axis=1), n_lang)
         n_letters = letters.sum(axis=1)
-        for o in np.flatnonzero(n_letters < MIN_LETTERS * np.array([len(t) for t in texts])).tolist():
-            if n_letters[o] < MIN_LETTERS * sum(map(len, texts[o].split())):
-                main[o], spans[o] = n_lang, []
+        few = n_letters < MIN_LETTERS * np.array([len(t) for t in texts])
+        for o in np.flatnonzero(few).tolist():
+            few[o] = n_letters[o] < MIN_LETTERS * sum(map(len, texts[o].split()))
+        for o, text in enumerate(texts):
+            if not any(map(str.isalpha, text)):  # marks alone, as in emoji, are no letters
+                main[o], sizes[o], spans[o] = n_lang, 0, []
         score = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1) * (main < n_lang)
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("text_hash"), pa.array(names[main], pa.string()),
-             pa.array(score), pa.array(sizes),
+             pa.array(score), pa.array(sizes), pa.array(few),
              pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()),
                                                  ("lang", pa.string())])))],
-            ["doc_id", "text_hash", "lang_pred", "score", "n_words", "spans"])
+            ["doc_id", "text_hash", "lang_pred", "score", "n_words", "few_letters",
+             "spans"])
 
 
 def languages(docs: DataFrame, model: Model) -> DataFrame:
@@ -220,9 +225,10 @@ def languages(docs: DataFrame, model: Model) -> DataFrame:
     switch costs a penalty, so that a single odd word does not break a span.
 
     Returns doc_id, text_hash, lang_pred (the language with most letters), score (its share of
-    letters, 0 to 1), n_words and spans (start, end and lang in code points). A text that is
-    NULL or has no letters or hardly any among its symbols, and any text if the model knows no
-    language, is ``und`` with score 0. Repeated rows get equal results; an empty table gives an empty result.
+    letters, 0 to 1), n_words, few_letters (whether it has hardly any among its symbols) and spans
+    (start, end and lang in code points). A text that is NULL or has no letters, and any text if
+    the model knows no language, is ``und`` with score 0. Repeated rows get equal results; an empty
+    table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -232,18 +238,19 @@ def languages(docs: DataFrame, model: Model) -> DataFrame:
     return rows.mapInArrow(
         lambda batches: _label(batches, shared.value),
         f"doc_id {kind}, text_hash bigint, lang_pred string, score double, n_words bigint, "
-        "spans array<struct<start: bigint, end: bigint, lang: string>>")
+        "few_letters boolean, spans array<struct<start: bigint, end: bigint, lang: string>>")
 
 
 def drop_without_language(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the texts whose language is ``und``.
+    """``docs``, all columns, without texts in no language or of symbols with hardly a letter.
 
     Learns from the ``lang`` column of ``docs`` itself. If that names no language, only texts
     without words are dropped.
     """
     model = train(docs)
     found = languages(docs, model)
-    none = F.col("lang_pred") == UNKNOWN if model.languages else F.col("n_words") == 0
+    none = (F.col("lang_pred") == UNKNOWN) | F.col("few_letters") if model.languages \
+        else F.col("n_words") == 0
     return without(docs, stored(found.where(none).select("doc_id", "text_hash").distinct(),
                                 "no_language"))
 

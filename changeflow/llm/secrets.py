@@ -6,7 +6,7 @@ import base64
 import binascii
 import json
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -22,14 +22,17 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
                     r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Line breaks may be escaped, as in JSON. Header lines name the cipher of an encrypted key.
-ARMOUR = re.compile(r"-----BEGIN [A-Z ]*KEY-----((?:(?:\s|\\+[nr])*[A-Za-z-]+:[^\n\\]*)*)"
+# Line breaks may be escaped, as in JSON. Header lines name the cipher of an encrypted key; each
+# is taken whole or not at all, so that a text can match in one way only.
+ARMOUR = re.compile(r"-----BEGIN [A-Z ]*KEY-----((?>(?:\s|\\+[nr])*+[A-Za-z-]{1,80}+:[^\n\\]{0,400}+)*+)"
                     r"([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*KEY-----")
 ESCAPES = re.compile(r"\\+[nrt]?")
 LINE = re.compile(r"(?!(?<=\\)[nr])[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(r"(?!(?<=\\)[nr])[A-Za-z0-9+/_-]{16,}"
                      r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 MIN_ENCODED = 40  # base64 characters of a key
+MAX_ENCODED = 1 << 17
+MAX_FIELDS = 20   # of an OpenSSH key or certificate
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -109,11 +112,11 @@ def is_ssh_key(data: bytes) -> bool:
     return len(fields) >= 2 and (private or fields[0].startswith(_SSH_TYPES))
 
 
-def _ssh_ends(data: bytes) -> Iterator[int]:
-    """Where the OpenSSH key that ``data`` begins with may end: after a field, the key complete."""
-    private = data.startswith(_SSH_MAGIC)
-    at, fields = len(_SSH_MAGIC) if private else 0, 0
-    while at + 4 <= len(data):
+def _ssh_ends(data: bytes, start: int) -> Iterator[int]:
+    """Where the OpenSSH key that begins at ``start`` may end: after a field, the key complete."""
+    private = data.startswith(_SSH_MAGIC, start)
+    at, fields = start + len(_SSH_MAGIC) * private, 0
+    while at + 4 <= len(data) and fields < MAX_FIELDS:
         at += 4 + int.from_bytes(data[at:at + 4], "big")
         fields += 1
         if at > len(data):
@@ -135,44 +138,71 @@ def _armoured_kind(m: re.Match) -> str | None:
     return "ssh_key" if is_ssh_key(data) else "der_key" if is_der_key(data) else None
 
 
-def _key_from(run: str, at: int, ends: list[int]) -> tuple[int, str] | None:
-    """Where the key ends whose base64 begins at ``at``, and its kind; None if there is none.
+class _Run:
+    """Consecutive lines of base64, in which a key may begin at any line.
 
-    A key ends where its own lengths say, which must be the end of a line. A file in base64 that
-    holds a key between BEGIN and END counts up to the line in which that key ends.
+    They are decoded once for each of the four ways to begin, not once for each line.
     """
-    def characters(size: int) -> int:
-        return at + -(-4 * size // 3)
-
-    def rest() -> bytes:
-        return _decoded(run[at:len(run) - ((len(run) - at) % 4 == 1)])
-
-    def ends_line(end: int) -> bool:
-        return end - at >= MIN_ENCODED and ends[bisect_left(ends, end, hi=len(ends) - 1)] == end
 
-    if len(run) - at < MIN_ENCODED:
-        return None
-    head = _decoded(run[at:at + 20])
-    if head[:1] == b"\x30":
-        n = max(0, head[1] - 0x80)
-        end = characters(2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1]))
-        if n <= 4 and ends_line(end) and is_der_key(_decoded(run[at:end])):
-            return end, "der_key"
-    elif head.startswith(_SSH_MAGIC) or head[4:].startswith(_SSH_TYPES):
-        for end in map(characters, _ssh_ends(rest())):
-            if ends_line(end):
+    def __init__(self, text: str, ends: list[int]):
+        self.text, self.ends = text, ends
+        self._data: dict[int, bytes] = {}
+        self._files: dict[int, list[tuple[int, int, str]]] = {}
+
+    def data(self, at: int) -> tuple[bytes, int]:
+        """The decoded lines and where in them the character ``at`` begins."""
+        first = at % 4
+        if first not in self._data:
+            rest = self.text[first:]
+            self._data[first] = _decoded(rest[:len(rest) - (len(rest) % 4 == 1)])
+        return self._data[first], (at - first) // 4 * 3
+
+    def _keys_after(self, at: int) -> list[tuple[int, int, str]]:
+        """Begin, end and kind of the keys between BEGIN and END in the decoded lines from ``at``."""
+        data, start = self.data(at)
+        if at % 4 not in self._files:
+            self._files[at % 4] = [
+                (*m.span(), kind) for m in ARMOUR.finditer(data.decode("latin-1"))
+                if (kind := _armoured_kind(m))] if b"-----BEGIN " in data else []
+        keys = self._files[at % 4]
+        return keys[bisect_left(keys, (start,)):][:1] + keys[-1:] if keys and keys[-1][0] >= start else []
+
+    def _ends_line(self, at: int, end: int) -> bool:
+        ends = self.ends
+        return (MIN_ENCODED <= end - at <= MAX_ENCODED
+                and ends[bisect_left(ends, end, hi=len(ends) - 1)] == end)
+
+    def key_from(self, at: int) -> tuple[int, str] | None:
+        """Where the key ends whose base64 begins at ``at``, and its kind; None if there is none.
+
+        A key ends where its own lengths say, which must be the end of a line. A file in base64
+        that holds a key between BEGIN and END counts up to the line in which that key ends.
+        """
+        def characters(size: int) -> int:
+            return at + -(-4 * size // 3)
+
+        if len(self.text) - at < MIN_ENCODED:
+            return None
+        head = _decoded(self.text[at:at + 20])
+        if head[:1] == b"\x30":
+            n = max(0, head[1] - 0x80)
+            end = characters(2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1]))
+            if n <= 4 and self._ends_line(at, end) and is_der_key(_decoded(self.text[at:end])):
+                return end, "der_key"
+        elif head.startswith(_SSH_MAGIC) or head[4:].startswith(_SSH_TYPES):
+            data, start = self.data(at)
+            for end in _ssh_ends(data, start):
+                if self._ends_line(at, characters(end - start)):
+                    return characters(end - start), "ssh_key"
+            end = self.ends[bisect_left(self.ends, at + 1)]
+            if end - at >= MIN_ENCODED and is_ssh_key(_decoded(self.text[at:end])):
                 return end, "ssh_key"
-        end = ends[bisect_left(ends, at + 1)]
-        if end - at >= MIN_ENCODED and is_ssh_key(_decoded(run[at:end])):
-            return end, "ssh_key"
-    if at == 0 or run.startswith(_ENCODED_BEGIN, at):
-        data = rest()
-        if b"-----BEGIN " in data:
-            keys = [(m.end(), kind) for m in ARMOUR.finditer(data.decode("latin-1"))
-                    if (kind := _armoured_kind(m))]
+        if at == 0 or self.text.startswith(_ENCODED_BEGIN, at):
+            keys = self._keys_after(at)
             if keys:
-                return ends[bisect_left(ends, characters(keys[-1][0]))], keys[0][1]
-    return None
+                end = characters(keys[-1][1] - self.data(at)[1])
+                return self.ends[bisect_left(self.ends, end)], keys[0][2]
+        return None
 
 
 def encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
@@ -180,10 +210,10 @@ def encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
     for m in WRAPPED.finditer(text):
         lines = [x.span() for x in LINE.finditer(text, *m.span())]
         ends = list(accumulate(b - a for a, b in lines))
-        run, done = "".join(text[a:b] for a, b in lines), 0
+        run, done = _Run("".join(text[a:b] for a, b in lines), ends), 0
         for (a, b), end_of_line in zip(lines, ends):
             at = end_of_line - (b - a)
-            key = _key_from(run, at, ends) if at >= done else None
+            key = run.key_from(at) if at >= done else None
             if key:
                 done, kind = key
                 yield a, m.end() if done == ends[-1] else lines[bisect_left(ends, done)][1], kind
@@ -205,24 +235,29 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found |= {(*m.span(), "hex") for m in HEX.finditer(text)}
     found |= {(*m.span(), "signed_token") for m in SIGNED.finditer(text) if is_signed_token(m[0])}
     armoured = [(*m.span(), kind) for m in ARMOUR.finditer(text) if (kind := _armoured_kind(m))]
-    found |= {*armoured, *(key for key in encoded_keys(text)
-                           if not any(a <= key[0] < b for a, b, _ in armoured))}
+    begins = [a for a, _, _ in armoured]
+
+    def inside(at: int) -> bool:
+        i = bisect_right(begins, at)
+        return i > 0 and at < armoured[i - 1][1]
+
+    found |= {*armoured, *(key for key in encoded_keys(text) if not inside(key[0]))}
     for m in LONG_HEX.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.add((*m.span(), "der_key"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-
 def secret_spans(docs: DataFrame) -> DataFrame:
     """The secrets in every row's whole text.
 
     Assignments, access keys and long hexadecimal runs count by their form alone. Base64 and
     hexadecimal candidates are decoded and count only if they parse as a key, its nested lengths
     included, or as a signed token. Base64 may be wrapped over lines, with real or escaped line
-    breaks, and may hold a whole file with a key between BEGIN and END. Returns doc_id, text_hash and secrets, an array of start,
-    end (code points, end exclusive), kind and the secret's text. NULL and empty texts have an
-    empty array; repeated rows get equal results; an empty table gives an empty result.
+    breaks, and may hold a whole file with a key between BEGIN and END. Returns doc_id, text_hash
+    and secrets, an array of start, end (code points, end exclusive), kind and the secret's text.
+    NULL and empty texts have an empty array; repeated rows get equal results; an empty table gives
+    an empty result.
     """
     ship_package(docs.sparkSession)
     item = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()),
