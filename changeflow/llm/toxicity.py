@@ -91,20 +91,22 @@ def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grade: np.ndarray,
     return params[:n_features], np.cumsum(np.append(raw[:1], np.exp(raw[1:])))
 
 
-def train(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> Severity:
-    """Learns from rows with text and ``toxic`` (0 or 1); about ``most_docs`` of each class.
+def train(docs: DataFrame, labels: DataFrame, most_docs: int = TRAINING_DOCS) -> Severity:
+    """Learns from about ``most_docs`` documents of each class of ``toxic`` (0 or 1) in ``labels``.
 
-    They are chosen by hash; a rarer class is taken whole.
+    They are chosen by the hash of their doc_id before any text is read; a rarer class is taken
+    whole. Only the chosen ids, whose number is thus bounded, are sent to the scan of the texts.
     The labels say only whether a document is toxic, so toxic ones are graded first, from 1 to
     3, by how many different words they hold that are typical of toxic documents: thirds of
     the toxic sample. The features are the words that tell the classes apart best. If a class
     is missing, nothing can be learned and every document is harmless.
     """
-    ship_package(labelled.sparkSession)
-    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
-            .selectExpr("doc_id", "CAST(toxic AS INT) AS toxic", "text"))
-    chosen, labels = class_sample(rows, "toxic", most_docs)
-    sets = stored(chosen.mapInArrow(_word_sets, f"doc_id {dict(rows.dtypes)['doc_id']}, toxic int, "
+    ship_package(docs.sparkSession)
+    known = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "CAST(toxic AS INT) AS toxic").distinct()
+    chosen, totals = class_sample(known, "toxic", most_docs)
+    rows = (docs.where("text IS NOT NULL").select("doc_id", "text")
+            .join(F.broadcast(stored(chosen, "training_ids")), "doc_id").select("doc_id", "toxic", "text"))
+    sets = stored(rows.mapInArrow(_word_sets, f"doc_id {dict(rows.dtypes)['doc_id']}, toxic int, "
                                     "words array<string>"), "toxicity_sample")
     sizes = {r["toxic"]: r["count"] for r in sets.groupBy("toxic").count().collect()}
     if set(sizes) != {0, 1}:
@@ -129,7 +131,7 @@ def train(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> Severity:
     weights, cuts = fit_ordinal(np.repeat(np.arange(len(held)), [len(h) for h in held]),
                                 np.concatenate(held), grade, len(number))
     return Severity(dict(zip(number, weights.tolist())), cuts,
-                    labels[0] / sizes[0] / (labels[1] / sizes[1]))
+                    totals[0] / sizes[0] / (totals[1] / sizes[1]))
 
 
 def severities(docs: DataFrame, model: Severity) -> DataFrame:
@@ -164,5 +166,4 @@ def severities(docs: DataFrame, model: Severity) -> DataFrame:
 def document_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expected toxicity grade of every document, learned from the labelled ones."""
     docs = table(spark, base_dir, "documents")
-    labels = table(spark, base_dir, "labels").select("doc_id", "toxic")
-    return severities(docs, train(docs.select("doc_id", "text").join(labels, "doc_id"))).drop("text_hash")
+    return severities(docs, train(docs, table(spark, base_dir, "labels"))).drop("text_hash")

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import json
 import random
+import time
 import zipfile
 
 import numpy as np
@@ -164,7 +165,7 @@ def test_severity_orders_texts(spark):
         rng.shuffle(w)
         rows.append((i, " ".join(w), int(k > 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
-    model = toxicity.train(docs.where("doc_id < 480"))
+    model = toxicity.train(docs, docs.where("doc_id < 480"))
     assert np.all(np.diff(model.thresholds) > 0)
     held_out = documents(spark, [r[:2] for r in rows[480:]] + [(900, None), (901, ""), (None, "grra grrb grrc")])
     got = {r["doc_id"]: r for r in toxicity.severities(held_out, model).collect()}
@@ -172,7 +173,7 @@ def test_severity_orders_texts(spark):
     means = [np.mean([got[i]["severity"] for i in range(480, 600) if i % 6 == k]) for k in (0, 3, 4, 5)]
     assert means == sorted(means) and means[0] < 0.3 and means[3] > 2.3
     assert not got[900]["toxic"] and not got[901]["toxic"] and got[None]["toxic"]
-    nothing = toxicity.train(docs.where("toxic = 0"))
+    nothing = toxicity.train(docs, docs.where("toxic = 0"))
     assert not any(r["toxic"] for r in toxicity.severities(held_out, nothing).collect())
     assert toxicity.severities(documents(spark, []), model).count() == 0
 
@@ -184,7 +185,7 @@ def test_rare_classes_are_learned_from_a_bounded_sample(spark):
     rows = [(i, prose("aa", 20, rng) + (" " + " ".join(rng.sample(bad, 5)) if i % 250 == 7 else ""),
              int(i % 250 == 7)) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
-    model = toxicity.train(docs, most_docs=200)
+    model = toxicity.train(docs, docs, most_docs=200)
     assert 15 < model.rarity < 40
     got = {r["doc_id"]: r["toxic"] for r in toxicity.severities(docs, model).collect()}
     assert np.mean([got[i] for i, _, toxic in rows if toxic]) > 0.9
@@ -271,3 +272,30 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     spark.read.parquet(str(tmp_path / "benchmark.parquet")).write.parquet(
         str(tmp_path / "none" / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_any_letter_gives_a_language_and_marks_alone_do_not(spark):
+    rng = random.Random(12)
+    model = language.train(documents(spark, [(i, prose("aa", 50, rng), "aa") for i in range(20)]))
+    texts = ["#1= " * 100 + "a", "❤️", "1️⃣ 2️⃣", "\U00031350", "?!", "❤️ a"]
+    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in
+           language.languages(documents(spark, list(enumerate(texts))), model).collect()}
+    assert [got[i][0] for i in range(6)] == ["aa", "und", "und", "aa", "und", "aa"]
+    assert got[1][1] == got[2][1] == 0
+
+
+def test_long_lists_of_keys_and_headers_take_seconds():
+    # All keys here are made up for the test.
+    rng = random.Random(13)
+
+    def field(x):
+        return len(x).to_bytes(4, "big") + x
+    public = [base64.b64encode(field(b"ssh-ed25519") + field(rng.randbytes(32))).decode() for _ in range(500)]
+    certificate = base64.b64encode(b"-----BEGIN CERTIFICATE-----\n" + b"A" * 80).decode().rstrip("=")
+    begin = time.monotonic()
+    found = secrets.find_secrets("\n".join(public * 200))
+    assert len(found) == 100_000 and {k for *_, k in found} == {"ssh_key"}
+    for text in ("-----BEGIN RSA KEY-----" + "a:" * 50_000, "-----BEGIN RSA KEY-----\n" + "a: b\n" * 20_000,
+                 "-----BEGIN RSA KEY-----a:" * 20_000, "\n".join([certificate] * 50_000)):
+        assert secrets.find_secrets(text) == []
+    assert time.monotonic() - begin < 60
