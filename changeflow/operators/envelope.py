@@ -21,30 +21,32 @@ TOPIC_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 CHANGE_OPS = ("r", "c", "u", "d")
 
 
-# A closed object and bracket that may end the list around a value before its text ends.
-_EARLY_END = r"\}\s*\]\s*([^\s,\]}]|,\s*[^\s\"]|[\]}\s]*\z)"
+# JSON as the standard has it: double quotes only, and no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "~end"
 
 
 def _json_items(text: Column, schema: T.StructType | T.MapType) -> Column:
-    """``text`` as the only item of a JSON list; text after an object breaks the list or adds items.
+    """``text`` as the first of two items of a JSON list; the second holds the text's own hash.
 
-    Text that closes the list itself is caught as an object's field, which it cannot close too.
+    The plain parser ignores whatever follows the first value. Here such text breaks the list, adds
+    items or ends it before the hash, which no text can hold of itself.
     """
-    as_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    text = F.when(~(text.rlike(_EARLY_END) & as_field.isNull()), text)
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    mark = F.xxhash64(text).cast("string")
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(_MARK, T.StringType())])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":"'), mark, F.lit('"}]'))
+    return F.from_json(marked, T.ArrayType(schema), STRICT)
 
 
-def _only(items: Column) -> Column:
-    return F.when(F.size(items) == 1, items[0])
+def _only(items: Column, text: Column) -> Column:
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1))[_MARK] == F.xxhash64(text).cast("string"))
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def json_object(text: Column, schema: T.StructType | T.MapType) -> Column:
-    """``text`` parsed as exactly one JSON object with ``schema``, else NULL.
-
-    The plain parser would ignore whatever follows the first object.
-    """
-    return F.transform(F.array(_json_items(text, schema)), _only)[0]  # parses once
+    """``text`` parsed as exactly one JSON object with ``schema``, else NULL."""
+    return F.transform(F.array(_json_items(text, schema)), lambda x: _only(x, text))[0]  # parses once
 
 
 def parse_envelopes(messages: DataFrame, spec: TableSpec, keep=TOPIC_COLUMNS) -> DataFrame:
@@ -56,8 +58,8 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec, keep=TOPIC_COLUMNS) ->
     """
     items = _json_items(F.col("value"), envelope_schema(spec.wire))
     return (messages
-            .select(*keep, F.explode(F.array(items)).alias("_items"))
-            .select(*keep, _only(F.col("_items"))["payload"].alias("payload")))
+            .select("value", *[c for c in keep if c != "value"], F.explode(F.array(items)).alias("_items"))
+            .select(*keep, _only(F.col("_items"), F.col("value"))["payload"].alias("payload")))
 
 
 def change_image() -> Column:

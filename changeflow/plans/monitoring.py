@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import ntz_to_micros
-from changeflow.operators.envelope import change_image, changes, image_columns
+from changeflow.operators.envelope import change_image, changes, image_columns, json_object
 from changeflow.operators.monitoring import (
     counts_per_hour, distinct_keys_per_day, heavy_keys, lag_percentiles, late_messages,
     offset_ranges,
@@ -113,7 +113,7 @@ def unknown_field_report(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = []
     for spec in ALL_SPECS:
         t = topic(spark, base_dir, spec)
-        env = F.from_json("value", schema)
+        env = json_object(F.col("value"), schema)
         p = t.select("topic", "partition", "offset", "timestamp",
                      F.explode(F.array(env)).alias("e")).where(F.col("e.payload").isNotNull())
         images = p.select("topic", "partition", "offset", "timestamp",

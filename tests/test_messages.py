@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
 from changeflow.operators.envelope import (
     after_json, changes, decode_changes, parse_envelopes, quarantine,
 )
+from changeflow.plans import monitoring
 from changeflow.schemas import ORDER_TOPIC, ORDERS, PRODUCTS
 from tests.builders import envelope, order, topic_rows
 
@@ -100,3 +102,24 @@ def test_after_image_text_cases(spark):
     got = msgs.select("offset", after_json(F.col("value")).alias("j")).orderBy("offset").collect()
     assert json.loads(got[0].j) == order(1)
     assert [r.j for r in got[1:]] == [None] * 5
+
+
+def test_all_readers_reject_the_same_texts(spark):
+    """Every text here is a damaged copy of a good message, made up for the test."""
+    good = envelope("c", after=order(1))
+    bad = [good.replace('"', "'"), good.replace('"order_total": "250"', '"order_total": NaN'), good + " xyz",
+           good + ', "x"', good + good, "[" + good + "]", good + ']}, "x"', good + '], [', good + ',{"~end":"1"}] x',
+           good[:-1], "", "1", "null", '"text"', good + "]", "," + good]
+    msgs = topic_rows(spark, ORDER_TOPIC, [good, f" {good}\n", *bad])
+    ok = {0, 1}
+    rows = parse_envelopes(msgs, ORDERS)
+    assert {r.offset for r in decode_changes(rows, ORDERS).collect()} == ok
+    rejected = {r.offset: r.reason for r in quarantine(rows).collect()}
+    assert rejected == {i: "not_json" for i in range(2, len(bad) + 2)}
+    images = msgs.select("offset", after_json(F.col("value")).alias("j")).where("j IS NOT NULL")
+    assert {r.offset for r in images.collect()} == ok
+    base = tempfile.mkdtemp()
+    for spec in ("order", "shipment", "product"):
+        msgs.write.parquet(f"{base}/{spec}_topic.parquet")
+    drift = monitoring.unknown_field_report(spark, base).collect()
+    assert {r.messages for r in drift if r.field == "id" or r.messages} <= {len(ok)}
