@@ -13,15 +13,15 @@ combination first:
 - orders: the latest message per (order id, product_id) — an older version
   with another product can win again if only its product exists.
 
-The same states are kept by the continuous job, merged batch by batch.
+The continuous job keeps the same states, to which each batch adds its messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import epoch_day, row_json, text_key
+from changeflow.functions.columns import row_json, text_key
 
 INDEX_NAME = "orders_shipments"
 KEY_DELIMITER = "$"
@@ -58,21 +58,12 @@ def shipment_versions(shipments: DataFrame) -> DataFrame:
                        ["s_key"], ["shipping_address"])
 
 
-def merge_state(state: DataFrame | None, update: DataFrame, keys: list[str]) -> DataFrame:
-    """A state table with ``update`` folded in (the later message per key wins)."""
-    rows = update if state is None else state.unionByName(update)
-    values = [c for c in rows.columns if c not in keys and c != "seq"]
-    return keep_latest(rows, keys, values)
-
-
-def winners(o_state: DataFrame, p_state: DataFrame, s_state: DataFrame,
-            touched: DataFrame | None = None) -> DataFrame:
-    """Index rows from the three states (optionally only for the ``touched`` order ids).
+def winners(o: DataFrame, p_state: DataFrame, s_state: DataFrame) -> DataFrame:
+    """Index rows from the three states.
 
     Columns: order_id, product_id (text), order_status, shipping_address and the
     winner's ordering structs o_seq, s_seq, p_seq.
     """
-    o = o_state if touched is None else o_state.join(touched, "id", "left_semi")
     p = p_state.select("p_key", F.col("id").alias("p_id"), F.col("seq").alias("p_seq"))
     # Only order versions whose product exists compete; the product rides along.
     cand = o.join(p, F.col("product_id") == F.col("p_key"))
@@ -95,19 +86,6 @@ def index_rows(orders: DataFrame, products: DataFrame, shipments: DataFrame) ->
                    shipment_versions(shipments))
 
 
-def merge_index(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``current`` by order_id, keeping the newer winner.
-
-    Newer means larger (order, shipment, product) message order, so replaying
-    the same updates leaves the index unchanged.
-    """
-    rows = updates if current is None else current.unionByName(updates)
-    rank = F.struct("o_seq", "s_seq", "p_seq")
-    cols = [c for c in rows.columns if c != "order_id"]
-    return (rows.groupBy("order_id").agg(F.max_by(F.struct(*cols), rank).alias("r"))
-            .select("order_id", "r.*"))
-
-
 def documents(index: DataFrame, keys=("order_id",), index_name: str = INDEX_NAME,
               carry=()) -> DataFrame:
     """Search documents: index name, id from the key columns joined by '$', JSON body."""
@@ -117,34 +95,3 @@ def documents(index: DataFrame, keys=("order_id",), index_name: str = INDEX_NAME
                         F.concat_ws(KEY_DELIMITER, *[F.col(k).cast("string") for k in keys])
                         .alias("doc_id"),
                         row_json(doc).alias("document"), *carry)
-
-
-def daily_index_changes(orders: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Index rows that are new or changed at the end of each day of messages.
-
-    Inputs as for :func:`index_rows`, with the messages' ``timestamp``. Adds ``batch_date``.
-    An order message competes from the day on which its product is known. Messages are reduced
-    to one row per order and day before the running maximum, so an order with many messages
-    costs as many rows as it has days.
-    """
-    day = epoch_day("timestamp").alias("day")
-    known = (products.where(F.col("id").isNotNull())
-             .groupBy(text_key("id").alias("product_id")).agg(F.min(day).alias("known")))
-    order = F.struct(_seq(), "product_id", "order_status")
-    o = (orders.groupBy("id", "product_id", day).agg(F.max(order).alias("o"))
-         .join(known, "product_id")
-         .select(text_key("id").alias("key"), F.greatest("day", "known").alias("day"), "o"))
-    s = (shipments.groupBy(F.col("order_id").alias("key"), day)
-         .agg(F.max(F.struct(_seq(), "shipping_address")).alias("s")))
-    days = (o.unionByName(s, allowMissingColumns=True).where(F.col("key").isNotNull())
-            .groupBy("key", "day").agg(F.max("o").alias("o"), F.max("s").alias("s")))
-    by_day = Window.partitionBy("key").orderBy("day")
-    now = days.select("key", "day", F.max("o").over(by_day).alias("o"),
-                      F.max("s").over(by_day).alias("s"))
-    row = F.when(F.col("o").isNotNull() & F.col("s").isNotNull(), F.struct(
-        F.col("key").cast("bigint").alias("order_id"), "o.product_id", "o.order_status",
-        "s.shipping_address"))
-    rows = now.select("key", "day", row.alias("row"))
-    changed = rows.withColumn("last", F.lag("row").over(by_day)).where(
-        F.col("row").isNotNull() & ~F.col("row").eqNullSafe(F.col("last")))
-    return changed.select(F.col("day").alias("batch_date"), "row.*")

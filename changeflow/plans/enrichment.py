@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import text_key
+from changeflow.functions.columns import epoch_day, text_key
 from changeflow.operators.envelope import change_order, changes
-from changeflow.operators.index import daily_index_changes, documents, index_rows
+from changeflow.operators.index import documents, index_rows
 from changeflow.operators.joins import (
     after_images, enrich_orders, enrich_orders_sql, latest_value_pairs, window_pairs,
 )
@@ -17,8 +17,9 @@ from changeflow.plans import duck
 from changeflow.plans.tables import parsed
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import materialize, run_dir
-from changeflow.sinks.bulk import REQUEST_SCHEMA, bulk_requests, sent_documents
-from changeflow.sinks.versioned import read_latest, write_once, write_version
+from changeflow.sinks.bulk import bulk_requests, sent_documents
+from changeflow.sinks.versioned import read_latest, write_version
+from changeflow.streaming.index import index_writer, sent_requests, tagged_images
 
 
 def image_views(spark: SparkSession, base_dir: str, streaming: bool = False):
@@ -231,19 +232,21 @@ def bulk_flush_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_documents_by_day(spark: SparkSession, base_dir: str, run_root: str | None = None,
                            send=None) -> DataFrame:
-    """The index documents that a daily run sends: those new or changed since the day before.
+    """The documents that the continuous index sends if each day's messages are one micro-batch.
 
-    The bulk requests are written with their bodies (and sent with ``send``, a function taking
-    one body); the result is read from these bodies. A second run with the same ``run_root``
-    sends nothing again.
+    Runs the index day by day and reads its bulk requests (also sent with ``send``, a function
+    taking one body). A second run with the same ``run_root`` sends nothing again.
     """
     root = run_root or run_dir(spark, "index_documents_by_day")
-    rows = daily_index_changes(*index_images(spark, base_dir))
-    requests = bulk_requests(documents(rows, carry=["batch_date"]), send=send,
-                             batch=F.col("batch_date"))
-    path = write_once(requests, f"{root}/requests")
-    return sent_documents(spark.read.schema(REQUEST_SCHEMA).parquet(path)).select(
-        F.col("batch").cast("date").alias("batch_date"), "doc_id", "document", "request")
+    images = materialize(tagged_images(*index_images(spark, base_dir))
+                         .withColumn("day", epoch_day("timestamp")))
+    days = sorted(r[0] for r in images.select("day").distinct().collect())
+    write = index_writer(spark, root, send)
+    for n, day in enumerate(days):
+        write(images.where(F.col("day") == F.lit(day)), n)
+    date = F.get(F.array(*[F.lit(d) for d in days]).cast("array<date>"), F.col("batch").cast("int"))
+    return sent_documents(sent_requests(spark, root, len(days))).select(
+        date.alias("batch_date"), "doc_id", "document", "request")
 
 
 def _live_images_sql(table_name: str, cols: dict[str, str]) -> str:

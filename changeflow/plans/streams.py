@@ -25,11 +25,11 @@ from changeflow.plans.enrichment import ORDER_ENRICHMENT_SQL, image_views, index
 from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
-from changeflow.sinks.bucketed import BucketedTable
-from changeflow.streaming.index import index_writer, latest_index, tagged_images
-from changeflow.streaming.latest_pairs import latest_pairs_writer
+from changeflow.sinks.changelog import ChangeLog, latest_by
+from changeflow.streaming.index import index_table, index_writer, tagged_images
+from changeflow.streaming.latest_pairs import latest_pairs_writer, pairs_table
 from changeflow.streaming.sinks import (
-    batch_folder_writer, read_batches, run, run_counting_late, start,
+    batch_folder_writer, print_lines, read_batches, run, run_counting_late, start,
 )
 
 log = logging.getLogger(__name__)
@@ -134,17 +134,23 @@ def order_shipment_latest_pairs(spark: SparkSession, base_dir: str, run_root: st
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per order key, pair each arriving order or shipment with the other side's latest image.
 
-    The latest images per key are kept below the run's folder and survive restarts; each
-    pair is also rendered as a ``Joined: ... with ...`` line. ``max_files_per_trigger``
-    bounds a micro-batch.
+    Arrivals are kept below the run's folder and survive restarts. A message that is read late
+    takes its place in capture order, and pairs that it changes are replaced, so the result does
+    not depend on how the topics are divided into micro-batches. Each pair written is also printed
+    as a ``Joined: ... with ...`` line. ``max_files_per_trigger`` bounds a micro-batch.
     """
     root = _root(spark, "order_shipment_latest_pairs", run_root)
-    write_pairs = batch_folder_writer(f"{root}/out", print_rows, print_column="line")
+
+    def show(path: str) -> None:
+        print_lines(spark.read.parquet(path), "line")
     q = start(_arrivals(spark, base_dir, max_files_per_trigger), f"{root}/checkpoint",
-              writer_fn=latest_pairs_writer(spark, f"{root}/slots", write_pairs),
+              writer_fn=latest_pairs_writer(spark, root, show if print_rows else None),
               processing_time=processing_time)
     run(q)
-    return read_batches(spark, f"{root}/out", PAIR_SCHEMA)
+    pairs = pairs_table(spark, f"{root}/pairs").read()
+    if pairs is None:
+        return spark.createDataFrame([], PAIR_SCHEMA)
+    return pairs.select(*[f.name for f in PAIR_SCHEMA.fields])
 
 
 WINDOW_SCHEMA = T.StructType([
@@ -226,27 +232,17 @@ CURRENT_ORDERS_SCHEMA = T.StructType([
 _ORDER_KEYS = ["src_ms", "ts_ms", "partition", "offset"]
 
 
-def merge_changes_writer(table: BucketedTable):
-    """A ``foreachBatch`` function merging a micro-batch of changes into a keyed table.
+def current_orders_table(spark: SparkSession, root: str) -> ChangeLog:
+    """Each order's latest change, deletes included, so that an older one cannot bring it back."""
+    return ChangeLog(spark, root, ["id"], latest_by(["id"], lambda: F.struct(*_ORDER_KEYS)))
 
-    Batch ``n`` reads table version ``n`` and writes version ``n + 1``, touching
-    only the key buckets the batch changes, so a replayed batch rewrites the
-    same version with the same rows. Each id keeps its latest change (by
-    commit time, capture time, partition, offset) — deletes as markers, so an
-    older change arriving later cannot bring a row back — together with
-    those ordering columns.
-    """
-    def combine(old: DataFrame | None, rows: DataFrame) -> DataFrame:
-        merged = rows if old is None else old.unionByName(rows)
-        latest = F.max_by(F.struct(*[c for c in merged.columns if c != "id"]),
-                          F.struct(*_ORDER_KEYS))
-        return merged.groupBy("id").agg(latest.alias("r")).select("id", "r.*")
 
+def merge_changes_writer(table: ChangeLog):
+    """A ``foreachBatch`` function that adds each order's latest change in a micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         img = image_columns(F.col("after"), ORDERS)
         img.pop("id")
-        rows = batch.select("id", "op", *_ORDER_KEYS, *img.values())
-        table.merge(batch_id, combine(None, rows), combine)
+        table.append(batch_id, table.merge(batch.select("id", "op", *_ORDER_KEYS, *img.values())))
     return write
 
 
@@ -254,17 +250,17 @@ def current_orders_stream(spark: SparkSession, base_dir: str, run_root: str | No
                           processing_time: str | None = None) -> DataFrame:
     """Keep the current orders table up to date from the orders topic, batch by batch.
 
-    Readers see only complete versions; the live table is the latest version
-    without delete markers.
+    Each micro-batch appends the orders it changes; readers merge the complete ones and leave out
+    deleted orders.
     """
     root = _root(spark, "current_orders_stream", run_root)
-    keyed = BucketedTable(spark, f"{root}/table", ["id"])
+    keyed = current_orders_table(spark, f"{root}/table")
     ch = changes(parsed(spark, base_dir, ORDERS, streaming=True)).select(
         "id", "op", "src_ms", "ts_ms", "partition", "offset", "after")
     q = start(ch, f"{root}/checkpoint", writer_fn=merge_changes_writer(keyed),
               processing_time=processing_time)
     run(q)
-    table = keyed.read(keyed.latest_version())
+    table = keyed.read()
     if table is None:
         return spark.createDataFrame([], CURRENT_ORDERS_SCHEMA).withColumn(
             "last_change_ms", F.lit(None).cast("bigint"))
@@ -301,11 +297,10 @@ def orders_shipments_index_stream(spark: SparkSession, base_dir: str, run_root:
                                   processing_time: str | None = None) -> DataFrame:
     """Maintain the keyed orders_shipments index from the three topics as a stream.
 
-    Per micro-batch: fold new after images into per-key states, recompute the
-    affected orders' documents, upsert them by order_id into the versioned
-    index table, and send them as bulk requests (with ``send``, a function
-    taking one request body). The bodies are also written below the run's folder.
-    Replays and restarts leave the index unchanged.
+    Per micro-batch: add new after images to the per-key states, work out the
+    affected orders' documents, and send those that changed as bulk requests
+    (with ``send``, a function taking one request body). The bodies are also
+    written below the run's folder. Replays and restarts leave the index unchanged.
     """
     root = _root(spark, "orders_shipments_index_stream", run_root)
     return maintain_index(spark, index_images(spark, base_dir, streaming=True), root, send,
@@ -319,7 +314,7 @@ def maintain_index(spark: SparkSession, images, root: str, send=None,
               writer_fn=index_writer(spark, f"{root}/state", send),
               processing_time=processing_time)
     run(q)
-    index = latest_index(spark, f"{root}/state")
+    index = index_table(spark, f"{root}/state").read()
     if index is None:
         return spark.createDataFrame([], INDEX_SCHEMA)
     return index.select(*[f.name for f in INDEX_SCHEMA.fields])

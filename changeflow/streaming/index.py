@@ -1,11 +1,10 @@
 """The orders_shipments index kept up to date from the three topics.
 
-Each micro-batch of after images is folded into three versioned per-key
-state tables, the index rows of the orders it can affect are recomputed,
-upserted into the versioned index table by order_id, and sent as bulk
-requests. Batch ``n`` reads version ``n`` of every table and writes version
-``n + 1``, so replaying a batch after a failure rewrites identical versions
-and re-sends documents that replace themselves (same document id).
+Each micro-batch appends the latest order, product and shipment messages of its keys to a state
+table, works out the documents of the orders that these can affect, and sends those that are new or
+differ from the ones sent before. Documents sent make up the index table. Every write belongs to its
+batch and happens once, so replaying a batch after a failure only sends its own documents again,
+which replace themselves (same document id).
 """
 
 from __future__ import annotations
@@ -17,21 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import text_key
-from changeflow.operators.index import (
-    documents, merge_index, merge_state, order_versions, product_versions, shipment_versions,
-    winners,
-)
-from changeflow.sinks.bulk import bulk_requests
-from changeflow.sinks.bucketed import BucketedTable
-from changeflow.sinks.versioned import write_once
+from changeflow.operators.index import documents, keep_latest
+from changeflow.sinks.bulk import REQUEST_SCHEMA, bulk_requests
+from changeflow.sinks.changelog import ChangeLog, latest_by
+from changeflow.sinks.versioned import committed_attempt, write_once
 
-IMAGE_COLUMNS = ["side", "ts_ms", "partition", "offset", "id", "product_id", "order_status",
-                 "order_id", "shipping_address"]
+IMAGE_COLUMNS = ["side", "ts_ms", "partition", "offset", "timestamp", "id", "product_id",
+                 "order_status", "order_id", "shipping_address"]
+DOCUMENT = ["product_id", "order_status", "shipping_address"]
 
 
 def tagged_images(orders: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
     """The three image streams as one stream with a ``side`` tag ('o', 'p', 's')."""
-    types = {"ts_ms": "bigint", "partition": "int", "offset": "bigint", "id": "bigint"}
+    types = {"ts_ms": "bigint", "partition": "int", "offset": "bigint", "id": "bigint",
+             "timestamp": "timestamp"}
 
     def norm(df, side):
         cols = []
@@ -43,79 +41,75 @@ def tagged_images(orders: DataFrame, products: DataFrame, shipments: DataFrame)
     return norm(orders, "o").unionByName(norm(products, "p")).unionByName(norm(shipments, "s"))
 
 
-def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] | None = None):
-    """A ``foreachBatch`` function maintaining the states, the index and the bulk output.
-
-    All four tables are bucketed by key: a batch rewrites only the buckets its
-    updates touch and reads only the order, shipment and index buckets of the
-    orders it affects.
-    """
-    # Order versions are bucketed by order id alone, so one order's versions
-    # share a bucket and an order's state can be read without a full scan.
-    orders = BucketedTable(spark, f"{root}/orders", ["id"])
-    products = BucketedTable(spark, f"{root}/products", ["p_key"])
-    shipments = BucketedTable(spark, f"{root}/shipments", ["s_key"])
-    index = BucketedTable(spark, f"{root}/index", ["order_id"])
-
-    def combine(keys):
-        return lambda old, new: merge_state(old, new, keys)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Several writes read the micro-batch: parse it once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write(batch, batch_id)
-        finally:
-            batch.unpersist()
+def _latest(rows: DataFrame) -> DataFrame:
+    """The latest message of each product and shipment key, and of each order and product."""
+    return keep_latest(rows, ["side", "key", "product_id"], ["order_status", "shipping_address"])
+
 
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        n = batch_id
+def index_table(spark: SparkSession, root: str) -> ChangeLog:
+    """The documents sent from the states below ``root``, the last one of each order."""
+    return ChangeLog(spark, f"{root}/index", ["order_id"], latest_by(["order_id"], lambda: F.col("batch")))
+
+
+def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] | None = None):
+    """A ``foreachBatch`` function maintaining the states, the index and the bulk output."""
+    state = ChangeLog(spark, f"{root}/messages", ["key"], _latest)
+    index = index_table(spark, root)
+
+    def affected(new: DataFrame, n: int) -> DataFrame:
+        """Keys of orders whose document can change.
+
+        These are orders with a new order or shipment message and, for a product that was unknown
+        before, its orders. Another message of a known product changes no document.
+        """
+        keys = new.where("side <> 'p'").select("key")
+        products = new.where("side = 'p'").select("key")
+        known = state.read(n, products)
+        if known is not None:
+            products = products.join(known.where("side = 'p'").select("key"), "key", "left_anti")
+            if not products.isEmpty():
+                orders = state.read(n).where("side = 'o'")
+                keys = keys.unionAll(orders.join(products.select(F.col("key").alias("product_id")),
+                                                 "product_id", "left_semi").select("key"))
+        return keys.distinct()
+
+    def current(keys: DataFrame, n: int) -> DataFrame:
+        """The documents of these orders after batch ``n``."""
+        rows = state.read(n + 1, keys)
+        orders = rows.where("side = 'o'")
+        products = state.read(n + 1, orders.select(F.col("product_id").alias("key"))).where("side = 'p'")
+        orders = keep_latest(orders.join(products.select(F.col("key").alias("product_id")), "product_id"),
+                             ["key"], ["product_id", "order_status"])
+        shipments = rows.where("side = 's'").select("key", "shipping_address")
+        return orders.join(shipments, "key").select(F.col("key").cast("bigint").alias("order_id"), *DOCUMENT)
+
+    def write(batch: DataFrame, n: int) -> None:
         side = F.col("side")
-        o_new = order_versions(batch.where(side == "o"))
-        p_new = product_versions(batch.where(side == "p"))
-        s_new = shipment_versions(batch.where(side == "s"))
-        orders.merge(n, o_new, combine(["id", "product_id"]))
-        products.merge(n, p_new, combine(["p_key"]))
-        shipments.merge(n, s_new, combine(["s_key"]))
-        p_state = products.read(n + 1) or p_new.limit(0)
-        # Orders whose winner can change: new order messages, or a new shipment
-        # message for their key (found from the key text), or a new product
-        # message for their product (this one needs the whole order state, but
-        # products change rarely).
-        ids = [o_new.select("id"),
-               s_new.select(F.col("s_key").try_cast("bigint").alias("id"))
-               .where(text_key("id") == F.col("s_key"))]
-        if not p_new.isEmpty():
-            all_orders = orders.read(n + 1)
-            if all_orders is not None:
-                ids.append(all_orders.join(p_new.select("p_key"),
-                                           F.col("product_id") == F.col("p_key"), "left_semi")
-                           .select("id"))
-        touched = ids[0]
-        for more in ids[1:]:
-            touched = touched.unionByName(more)
-        touched = touched.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        o_state = orders.read(n + 1, orders.buckets_of(touched)) or o_new.limit(0)
-        s_keys = touched.select(text_key("id").alias("s_key"))
-        s_state = shipments.read(n + 1, shipments.buckets_of(s_keys)) or s_new.limit(0)
-        updates = winners(o_state, p_state, s_state, touched).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        rows = batch.select(
+            "side", F.when(side == "s", F.col("order_id")).otherwise(text_key("id")).alias("key"),
+            "product_id", "order_status", "shipping_address",
+            F.struct("ts_ms", "partition", "offset").alias("seq"))
+        rows = rows.where(F.col("key").isNotNull() & ((side != "o") | F.col("product_id").isNotNull()))
+        new = spark.read.parquet(state.append(n, _latest(rows)))
+        keys = affected(new, n).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            index.merge(n, updates, merge_index)
-            changed_keys = updates.select("order_id")
-            current = index.read(n + 1, index.buckets_of(changed_keys))
-            if current is None:
-                return
-            changed = current.join(changed_keys, "order_id", "left_semi")
-            requests = bulk_requests(documents(changed), send=send)
-            write_once(requests, f"{root}/bulk/batch={n}")
+            now, sent = current(keys, n), index.read(n, keys.select(
+                F.col("key").try_cast("bigint").alias("order_id")))
+            if sent is not None:
+                sent = sent.select("order_id", F.struct(*DOCUMENT).alias("sent"))
+                now = (now.join(sent, "order_id", "left")
+                       .where(~F.struct(*DOCUMENT).eqNullSafe(F.col("sent"))).drop("sent"))
+            path = index.append(n, now.withColumn("batch", F.lit(n)))
         finally:
-            updates.unpersist()
-            touched.unpersist()
+            keys.unpersist()
+        requests = bulk_requests(documents(spark.read.parquet(path)), send=send, batch=F.lit(n))
+        write_once(requests, f"{root}/bulk/batch={n}")
     return write
 
 
-def latest_index(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version of the index table."""
-    index = BucketedTable(spark, f"{root}/index", ["order_id"])
-    return index.read(index.latest_version())
+def sent_requests(spark: SparkSession, root: str, batches: int) -> DataFrame:
+    """The bulk requests of the first ``batches`` micro-batches, with their bodies."""
+    paths = [committed_attempt(spark, f"{root}/bulk/batch={n}") for n in range(batches)]
+    if not paths:
+        return spark.createDataFrame([], REQUEST_SCHEMA)
+    return spark.read.schema(REQUEST_SCHEMA).parquet(*paths)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,15 +33,25 @@ def start(df: DataFrame, checkpoint: str, writer_fn=None, fmt: str | None = None
     return w.format(fmt or "parquet").start(path)
 
 
-def batch_folder_writer(out_dir: str, print_rows: bool = False,
-                        print_column: str | None = None):
+def print_lines(rows: DataFrame, line: str | Column) -> None:
+    """Print ``line`` of every row from the tasks that read it, one call for each Arrow batch."""
+    def show(batches):
+        for batch in batches:
+            if batch.num_rows:
+                print("\n".join(map(str, batch.column(0).to_pylist())))
+            yield batch.slice(0, 0)
+    text = rows.select(F.col(line) if isinstance(line, str) else line).toDF("line")
+    text.mapInArrow(show, "line string").write.format("noop").mode("overwrite").save()
+
+
+def batch_folder_writer(out_dir: str, print_rows: bool = False):
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
     The folder is named by the batch id. A replayed batch whose folder holds a
     completed attempt is skipped; a failed attempt is left unused. Either way
     each batch's rows are visible once.
-    With ``print_rows``, every row written (or just its ``print_column``) is
-    printed by the task that reads it back from the files.
+    With ``print_rows``, every row written is printed by the task that reads it
+    back from the files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out_dir}/batch={batch_id:0{VERSION_WIDTH}d}"
@@ -49,9 +59,7 @@ def batch_folder_writer(out_dir: str, print_rows: bool = False,
             return
         path = write_once(batch, folder)
         if print_rows:
-            written = batch.sparkSession.read.parquet(path)
-            line = F.col(print_column) if print_column else row_json(F.struct("*"))
-            written.select(line).foreach(lambda row: print(row[0]))
+            print_lines(batch.sparkSession.read.parquet(path), row_json(F.struct("*")))
     return write
 
 

@@ -139,24 +139,22 @@ def test_distinct_keys_and_lag_percentiles_within_tolerance(spark):
         assert r.changes > 0 and r.p50_ms <= r.p90_ms <= r.p99_ms
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
-    from changeflow.sinks.bucketed import BucketedTable
-
-    def combine(old, new):
-        rows = new if old is None else old.join(new.select("id"), "id", "left_anti").unionByName(new)
-        return rows
-
-    table = BucketedTable(spark, tempfile.mkdtemp() + "/t", ["id"], buckets=8)
-    first = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "id long, v string")
-    table.merge(0, first, combine)
-    m1 = table.manifest(1)
-    update = spark.createDataFrame([(3, "new")], "id long, v string")
-    table.merge(1, update, combine)
-    m2 = table.manifest(2)
-    changed = [b for b in m2 if m2[b] != m1.get(b)]
-    assert len(changed) == 1
-    rows = {r.id: r.v for r in table.read(2).collect()}
-    assert len(rows) == 100 and rows[3] == "new" and rows[4] == "v4"
-    table.merge(1, update, combine)  # a replayed batch
-    assert table.manifest(2) == m2 and table.latest_version() == 2
-    assert sorted(table.read(2).collect()) == sorted(table.read(2).collect())
+def test_appended_changes_read_as_the_latest_rows(spark, monkeypatch):
+    from changeflow.sinks import changelog
+    monkeypatch.setattr(changelog, "BUCKET_ROWS", 20)
+    root = tempfile.mkdtemp()
+    table = changelog.ChangeLog(spark, root, ["id"], changelog.latest_by(["id"], lambda: F.col("n")),
+                                compact_after=2)
+    assert table.read() is None
+    expected = {}
+    for n in range(5):
+        new = {i: f"v{n}" for i in range(n, 60, n + 1)}
+        rows = spark.createDataFrame([(i, v, n) for i, v in new.items()], "id long, v string, n int")
+        path = table.append(n, rows)
+        assert spark.read.parquet(path).count() == len(new)  # a batch writes its own rows only
+        assert table.append(n, rows.limit(0)) == path        # and a replayed one nothing
+        expected.update(new)
+        assert {r.id: r.v for r in table.read().collect()} == expected
+    some = spark.createDataFrame([(3,), (3,), (7,), (1000,)], "id long")
+    assert {r.id: r.v for r in table.read(keys=some).collect()} == {i: expected[i] for i in (3, 7)}
+    assert {r.v for r in table.read(before=1).collect()} == {"v0"}

@@ -89,20 +89,48 @@ def test_archive_and_current_table_resume(spark):
     assert_same_rows(current.collect(), state.current_orders(spark, SMALL).collect())
 
 
+def _images(pairs):
+    """The pairs of the stream with the columns of the bounded job."""
+    return pairs.select(
+        "arrival_topic", "arrival_partition", "arrival_offset", "order_key",
+        *[F.get_json_object(side, f"$.{f}").cast(kind).alias(name) for side, f, kind, name in (
+            ("order_json", "id", "long", "order_id"), ("shipment_json", "id", "long", "shipment_id"),
+            ("order_json", "order_status", "string", "order_status"),
+            ("shipment_json", "shipping_address", "string", "shipping_address"))])
+
+
 def test_latest_pairs_stream_equals_backfill(spark):
     base, add_rest = _split_topics(spark, _cut(spark))
     root = tempfile.mkdtemp()
     streams.order_shipment_latest_pairs(spark, base, run_root=root)
     add_rest()
     got = streams.order_shipment_latest_pairs(spark, base, run_root=root)
-    expected = enrichment.latest_pairs_backfill(spark, SMALL)
-    keys = ["arrival_topic", "arrival_partition", "arrival_offset"]
-    assert sorted(map(tuple, got.select(*keys).collect())) == \
-        sorted(map(tuple, expected.select(*keys).collect()))
+    assert_same_rows(_images(got).collect(), enrichment.latest_pairs_backfill(spark, SMALL).collect())
     line = got.first()
     assert line.line == f"Joined: {line.order_json} with {line.shipment_json}"
 
 
+def test_late_messages_correct_earlier_pairs(spark):
+    """Made-up messages in random micro-batches give the pairs of one bounded replay."""
+    import random
+
+    from tests.builders import BASE_MS, envelope, order, shipment, topic_rows
+    rng = random.Random(3)
+    base, offset = tempfile.mkdtemp(), 0
+    for _ in range(5):
+        times = [BASE_MS + rng.randrange(8) * 1_800_000 for _ in range(24)]
+        orders = [envelope("u", order(rng.choice([1, 1, 1, 2, 3]), status=f"o{offset}-{i}"), ts_ms=t)
+                  for i, t in enumerate(times)]
+        shipments = [envelope("u", shipment(i, str(rng.choice([1, 1, 1, 2, 3])), f"s{offset}-{i}"), ts_ms=t)
+                     for i, t in enumerate(reversed(times))]
+        for name, values in (("order", orders), ("shipment", shipments)):
+            topic_rows(spark, name, values, start_offset=offset).coalesce(1).write.mode("append").parquet(
+                f"{base}/{name}_topic.parquet")
+        offset += 100
+    got = streams.order_shipment_latest_pairs(spark, base, max_files_per_trigger=1, print_rows=False)
+    assert_same_rows(_images(got).collect(), enrichment.latest_pairs_backfill(spark, base).collect())
+
+
 def test_window_stream_drops_rows_behind_the_watermark(spark):
     got = streams.order_shipment_window_pairs(spark, SMALL, lateness="0 seconds").count()
     assert got <= enrichment.window_pairs_backfill(spark, SMALL).count()
@@ -122,6 +150,12 @@ def test_index_stream_resumes_and_sends_each_changed_document(spark):
     add_rest()
     got = streams.orders_shipments_index_stream(spark, base, run_root=root, send=send)
     assert_same_rows(got.collect(), enrichment.orders_shipments_index(spark, SMALL).collect())
+    # Products that are known already change no document.
+    sent = len(os.listdir(sent_dir))
+    products = spark.read.parquet(f"{base}/product_topic.parquet/part=1")
+    products.withColumn("offset", F.col("offset") + 10 ** 6).write.parquet(f"{base}/product_topic.parquet/part=3")
+    streams.orders_shipments_index_stream(spark, base, run_root=root, send=send)
+    assert len(os.listdir(sent_dir)) == sent
     ids = set()
     for name in os.listdir(sent_dir):
         lines = open(f"{sent_dir}/{name}", encoding="utf-8").read().splitlines()
