@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import ntz_to_micros
 from changeflow.schemas import TableSpec
+from changeflow.session import run_dir
 
 
 def change_op() -> Column:
@@ -50,8 +51,25 @@ def row_type(df: DataFrame) -> str:
 
 def capture_between(snapshots: DataFrame, keys: list[str], time_col: str = "extracted_at"
                     ) -> DataFrame:
-    """Changes between the earliest and the latest snapshot in one table of snapshots."""
-    return _classify(first_and_last(snapshots, keys, time_col), keys)
+    """Changes between the earliest and the latest snapshot in one table of snapshots.
+
+    Keys and digests of the rows are compared first. Only rows whose digest changed are then
+    fetched in full: the changed keys are written, so that Spark knows their number and sends few
+    of them to the scan instead of shuffling the table.
+    """
+    spark, at = snapshots.sparkSession, F.col(time_col)
+    first, last = snapshots.agg(F.min(time_col), F.max(time_col)).first()
+    values = [x for c in snapshots.columns if c != time_col for x in (F.col(c), F.col(c).isNull())]
+    digest = F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (0, 1)])
+    seen = snapshots.where((at == first) | (at == last)).groupBy(*keys).agg(*[
+        F.max(F.when(at == t, digest)).alias(name) for t, name in ((first, "old"), (last, "new"))])
+    path = run_dir(spark, "changed_keys")
+    seen.where(~F.col("old").eqNullSafe(F.col("new"))).select(*keys).write.parquet(path)
+    changed = snapshots.join(spark.read.parquet(path), keys, "left_semi")
+    row = F.struct(*[c for c in snapshots.columns if c != time_col])
+    return _classify(changed.groupBy(*keys).agg(*[
+        F.first(F.when(at == t, row), ignorenulls=True).alias(name)
+        for t, name in ((first, "before"), (last, "after"))]), keys)
 
 
 def first_and_last(snapshots: DataFrame, keys: list[str], time_col: str = "extracted_at"

@@ -4,18 +4,23 @@ Submitted order/shipment pairs are admitted only if their keys are free.
 Two rules are offered. First-come admission accepts a pair that is the
 earliest remaining attempt for both of its keys; it needs two grouped
 minima and joins. Sequential admission reproduces a one-at-a-time loader
-with rollback exactly (a rejected pair frees its keys for later pairs); it
-runs in rounds, each accepting every attempt that is the earliest
-undecided one for both of its keys, which is the order a sequential walk
-would reach them in.
+with rollback exactly (a rejected pair frees its keys for later pairs). A
+round accepts every attempt that is the earliest undecided one for both of
+its keys, which is the order a sequential walk would reach them in. What is
+left over is divided into groups of attempts that conflict with each other,
+and each small group is walked through in one step.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.session import work_dir
+from changeflow.operators.groups import linked_groups
+from changeflow.session import ship_package, work_dir
 
 
 def _seq() -> Column:
@@ -59,17 +64,41 @@ def admit_first_come(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).unionByName(decided)
 
 
+GROUP_ROWS = 10_000
+
+
+def _walk(attempts: pd.DataFrame) -> pd.DataFrame:
+    """The attempts of one conflict group that a sequential loader accepts."""
+    orders, shipments, accepted = set(), set(), []
+    for row in attempts.sort_values(["submitted_at", "attempt_id"]).itertuples():
+        if row.order_id not in orders and row.shipment_id not in shipments:
+            orders.add(row.order_id)
+            shipments.add(row.shipment_id)
+            accepted.append(row.Index)
+    return attempts.loc[accepted].drop(columns=["root", "n"])
+
+
+def _conflict_groups(attempts: DataFrame) -> DataFrame:
+    """``attempts`` with ``root``, equal for those that share keys directly or over others, and its size."""
+    links = [attempts.join(attempts.groupBy(key).agg(F.min("attempt_id").alias("b")), key)
+             .select(F.col("attempt_id").alias("a"), "b") for key in ("order_id", "shipment_id")]
+    roots = linked_groups(links[0].unionAll(links[1]))
+    grouped = attempts.join(roots, attempts["attempt_id"] == roots["node"]).drop("node").checkpoint()
+    return grouped.join(grouped.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
+
+
 def admit_sequential(spark: SparkSession, remaining: DataFrame) -> DataFrame:
     """Accepted attempts of a one-at-a-time loader with rollback.
 
     ``remaining`` holds attempts with free, non-NULL keys. Each round accepts
     the attempts that are earliest among the undecided ones for both keys
-    and rejects the undecided attempts that share a key with them. Every
-    round's state is checkpointed to the shared checkpoint folder, so the
-    plan does not grow with the number of rounds and a lost executor costs
-    one round. Stops when nothing is undecided.
+    and rejects the undecided attempts that share a key with them. Conflict
+    groups of up to ``GROUP_ROWS`` of the rest are then settled at once, each in
+    a task of its own; larger ones go to the next round. Every round's state is
+    checkpointed to the shared checkpoint folder, so a lost executor costs one round.
     """
     work_dir(spark)
+    ship_package(spark)
     accepted = []
     current = remaining.checkpoint()
     while not current.isEmpty():
@@ -80,14 +109,16 @@ def admit_sequential(spark: SparkSession, remaining: DataFrame) -> DataFrame:
         claimed_s = new.select(F.col("shipment_id").alias("_cs"))
         rest = (decided.where(~(F.col("o_first") & F.col("s_first"))).drop("o_first", "s_first"))
         rest = (rest.join(claimed_o, rest["order_id"] == claimed_o["_co"], "left_anti")
-                .join(claimed_s, F.col("shipment_id") == claimed_s["_cs"], "left_anti"))
-        current = rest.checkpoint()
+                .join(claimed_s, F.col("shipment_id") == claimed_s["_cs"], "left_anti")).checkpoint()
+        if rest.isEmpty():
+            break
+        grouped = _conflict_groups(rest).select(*remaining.columns, "root", "n").checkpoint()
+        accepted.append(grouped.where(F.col("n") <= GROUP_ROWS).groupBy("root")
+                        .applyInPandas(_walk, remaining.schema).checkpoint())
+        current = grouped.where(F.col("n") > GROUP_ROWS).drop("root", "n")
     if not accepted:
         return remaining.limit(0)
-    out = accepted[0]
-    for a in accepted[1:]:
-        out = out.unionByName(a)
-    return out
+    return reduce(DataFrame.unionByName, accepted)
 
 
 def with_default_times(df: DataFrame, columns: list[str], now: Column | None = None,

@@ -22,10 +22,12 @@ from changeflow.operators.envelope import changes, image_columns
 from changeflow.operators.joins import enrich_orders_spread, window_pairs
 from changeflow.plans import duck
 from changeflow.plans.enrichment import ORDER_ENRICHMENT_SQL, image_views, index_images
+from changeflow.plans.monitoring import hot_join_keys_approx
 from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS, PRODUCTS, SHIPMENTS
 from changeflow.session import run_dir
 from changeflow.sinks.changelog import ChangeLog, latest_by
+from changeflow.sinks.versioned import committed_attempt, write_once
 from changeflow.streaming.index import index_table, index_writer, tagged_images
 from changeflow.streaming.latest_pairs import latest_pairs_writer, pairs_table
 from changeflow.streaming.sinks import (
@@ -60,17 +62,32 @@ def enrichment_stream(spark: SparkSession, base_dir: str, shares: int = PRODUCT_
                                 hot_orders)
 
 
+def hot_order_keys(spark: SparkSession, base_dir: str, root: str) -> list[str]:
+    """Order keys with a large share of the shipment changes when the job below ``root`` first starts.
+
+    They are at most one in the reciprocal of that share, and are stored beside the checkpoint:
+    after a restart, the stream's state needs the same ones.
+    """
+    folder = f"{root}/hot_orders"
+    path = committed_attempt(spark, folder) or write_once(
+        hot_join_keys_approx(spark, base_dir).select("order_key"), folder)
+    return sorted(r[0] for r in spark.read.parquet(path).collect())
+
+
 def order_enrichment_stream(spark: SparkSession, base_dir: str, run_root: str | None = None,
                             print_rows: bool = True, processing_time: str | None = None,
-                            shares: int = PRODUCT_SHARES, hot_orders=()) -> DataFrame:
+                            shares: int = PRODUCT_SHARES, hot_orders=None) -> DataFrame:
     """Continuously join every order version with its product and shipment versions.
 
     Reads the three topics from their earliest message; each micro-batch's
     joined rows are written once to a folder named by the batch id (a replay
     finds it complete), optionally printed, and returned together at the end.
-    ``shares`` and ``hot_orders`` are those of :func:`enrichment_stream`.
+    ``shares`` and ``hot_orders`` are those of :func:`enrichment_stream`; by default
+    hot orders are found at the first start.
     """
     root = _root(spark, "order_enrichment_stream", run_root)
+    if hot_orders is None:
+        hot_orders = hot_order_keys(spark, base_dir, root)
     q = start(enrichment_stream(spark, base_dir, shares, hot_orders), f"{root}/checkpoint",
               writer_fn=batch_folder_writer(f"{root}/out", print_rows),
               processing_time=processing_time)
@@ -90,13 +107,15 @@ def enriched_messages(joined: DataFrame, topic_name: str = OUTPUT_TOPIC) -> Data
 
 def enriched_orders_topic(spark: SparkSession, base_dir: str, run_root: str | None = None,
                           processing_time: str | None = None, shares: int = PRODUCT_SHARES,
-                          hot_orders=()) -> DataFrame:
+                          hot_orders=None) -> DataFrame:
     """Publish the flagship's joined rows to the output topic, exactly once across restarts.
 
     The topic is a file topic written by the streaming file sink, whose commit
     log makes every micro-batch visible exactly once.
     """
     root = _root(spark, "enriched_orders_topic", run_root)
+    if hot_orders is None:
+        hot_orders = hot_order_keys(spark, base_dir, root)
     out = f"{root}/topic"
     messages = enriched_messages(enrichment_stream(spark, base_dir, shares, hot_orders))
     q = start(messages, f"{root}/checkpoint", fmt="parquet", path=out,

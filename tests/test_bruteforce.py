@@ -8,6 +8,7 @@ import random
 import pytest
 
 from changeflow.operators.joins import latest_value_pairs, window_pairs
+from changeflow.operators import loading
 from changeflow.operators.loading import admit_sequential
 
 T0 = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
@@ -33,6 +34,27 @@ def test_sequential_admission_equals_a_sequential_loop(spark, seed):
     assert got == sorted(expected)
 
 
+@pytest.mark.parametrize("group_rows", [10_000, 10])
+def test_long_conflict_chains_are_settled_in_few_steps(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(loading, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(loading, "first_come", lambda df, f=loading.first_come: rounds.append(1) or f(df))
+    rounds, rows = [], []
+    for chain, length in enumerate((1000, 25, 1)):
+        if length < group_rows * 3:  # longer ones would need a round for each link
+            rows += [(len(rows) + i, T0 + dt.timedelta(seconds=i), chain * 10_000 + (i + 1) // 2,
+                      chain * 10_000 + i // 2) for i in range(length)]
+    df = spark.createDataFrame(rows, "attempt_id long, submitted_at timestamp, order_id long, "
+                                     "shipment_id long")
+    used_o, used_s, expected = set(), set(), []
+    for a, _, o, s in sorted(rows, key=lambda r: (r[1], r[0])):
+        if o not in used_o and s not in used_s:
+            used_o.add(o)
+            used_s.add(s)
+            expected.append(a)
+    assert sorted(r.attempt_id for r in admit_sequential(spark, df).collect()) == sorted(expected)
+    assert len(rounds) == 1 if group_rows > 1000 else 1 < len(rounds) < 12
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_latest_value_pairs_equal_a_replay_loop(spark, seed):
     rnd = random.Random(seed)

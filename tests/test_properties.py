@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from changeflow.operators.capture import capture_changes
-from changeflow.operators.index import merge_index
 from changeflow.operators.envelope import changes, parse_envelopes
 from changeflow.operators.state import live_rows
 from changeflow.operators.topics import deduplicate_messages
 from changeflow.plans import enrichment, state
 from changeflow.plans.tables import parsed, topic
 from changeflow.schemas import ORDERS
+from changeflow.streaming.index import index_table, index_writer, sent_requests, tagged_images
 from tests.conftest import data_root
 
 SMALL = os.path.join(data_root(), "sf0.001")
@@ -66,10 +67,15 @@ def test_deduplicated_messages_give_the_same_current_state(spark):
 
 
 def test_replaying_a_batch_into_the_index_changes_nothing(spark):
-    rows = enrichment.index_rows(*enrichment.index_images(spark, SMALL))
-    once = merge_index(None, rows)
-    twice = merge_index(once, rows)
-    assert sorted(once.collect()) == sorted(twice.collect())
+    root, images = tempfile.mkdtemp(), tagged_images(*enrichment.index_images(spark, SMALL))
+    write = index_writer(spark, root)
+    write(images, 0)
+    once = sorted(index_table(spark, root).read().collect())
+    write(images, 0)
+    assert sorted(index_table(spark, root).read().collect()) == once
+    write(images, 1)  # nothing in it is new
+    assert sorted(index_table(spark, root).read().collect()) == once
+    assert sent_requests(spark, root, 2).select("batch").distinct().count() == 1
 
 
 def test_sequential_admission_accepts_everything_first_come_does(spark):

@@ -67,8 +67,9 @@ def test_dealing_hot_keys_over_tasks_changes_no_row(spark):
             topic_rows(spark, name, values, start_offset=first).coalesce(1).write.mode(
                 "append").parquet(f"{base}/{name}_topic.parquet")
         return streams.order_enrichment_stream(spark, base, run_root=root, print_rows=False,
-                                               shares=3, hot_orders=["0"]).collect()
+                                               shares=3).collect()
     run(0)
+    assert streams.hot_order_keys(spark, "nowhere", root)[0] == "0"  # stored, not looked for again
     got = run(20)
     assert len(got) > 1000
     assert_same_rows(got, enrichment.order_enrichment_backfill(spark, base).collect())
