@@ -212,7 +212,9 @@ def packed_sequences(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID
     pieces = stored(rows.mapInArrow(run, schema), "packed")
     left = pieces.where("sequence_id IS NULL")
     tokens = left.agg(F.sum("length")).first()[0] or 0
-    again = left.repartition(1 + tokens // BLOCK_TOKENS).mapInArrow(run_again, schema)
+    # Sorted, so that a task that is run again packs the same sequences.
+    again = (left.repartition(1 + tokens // BLOCK_TOKENS).sortWithinPartitions("doc_id", "text_hash", "start")
+             .mapInArrow(run_again, schema))
     return pieces.where("sequence_id IS NOT NULL").union(again)
 
 
