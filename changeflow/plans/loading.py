@@ -12,6 +12,7 @@ from changeflow.operators.loading import (
 from changeflow.plans.tables import parsed, table
 from changeflow.schemas import PRODUCTS
 from changeflow.session import materialize, run_dir
+from changeflow.sinks.changelog import ChangeLog
 from changeflow.sinks.versioned import read_latest, write_version
 from changeflow.sources.extracts import extract_at
 
@@ -28,12 +29,24 @@ def _attempts(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("shipment.id").alias("shipment_id"), "order", "shipment")
 
 
-def screened(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All submitted pairs, with a reason where a key is NULL or already stored."""
+def screened(spark: SparkSession, base_dir: str, accepted: DataFrame | None = None,
+             rejected: DataFrame | None = None) -> DataFrame:
+    """All submitted pairs, with a reason where a key is NULL or already stored.
+
+    With the attempts ``accepted`` and ``rejected`` by earlier loads, only the new ones, whose keys
+    are checked against the accepted pairs too.
+    """
+    attempts = _attempts(spark, base_dir)
     stored_o = extract_at(table(spark, base_dir, "order_extract")).select("id")
     stored_s = extract_at(table(spark, base_dir, "shipment_extract")).select("id")
+    for decided in (accepted, rejected):
+        if decided is not None:
+            attempts = attempts.join(decided.select("attempt_id"), "attempt_id", "left_anti")
+    if accepted is not None:
+        stored_o = stored_o.unionAll(accepted.select("order_id"))
+        stored_s = stored_s.unionAll(accepted.select("shipment_id"))
     # Screened attempts feed several groupings and joins: compute them once.
-    return materialize(screen(_attempts(spark, base_dir), stored_o, stored_s))
+    return materialize(screen(attempts, stored_o, stored_s))
 
 
 def _decisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,15 +68,19 @@ def parse_time(c):
     return F.when(c.rlike(SUBMITTED_TIME), c.try_cast("timestamp_ntz"))
 
 
-def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_pair_load(spark: SparkSession, base_dir: str, run_root: str | None = None) -> DataFrame:
     """Admit pairs whose keys are free (first come per key) and append them.
 
-    Accepted orders and shipments are written together, as one new version of
-    the loaded-pairs table (both rows of a pair or neither), and read back;
-    rejected attempts and their reasons go to a side table. Timestamp columns
-    a submission omits take the load time.
+    Accepted orders and shipments are appended together to the table of loaded
+    pairs (both rows of a pair or neither), which is returned; rejected attempts
+    and their reasons go to a side table. Timestamp columns a submission omits
+    take the load time. With the ``run_root`` of an earlier load, only attempts
+    submitted since are decided, and the pairs loaded then hold their keys.
     """
-    decisions = _decisions(spark, base_dir)
+    root = run_root or run_dir(spark, "order_pair_load")
+    loaded = ChangeLog(spark, f"{root}/accepted", ["attempt_id"])
+    refused = ChangeLog(spark, f"{root}/rejected", ["attempt_id"])
+    decisions = admit_first_come(screened(spark, base_dir, loaded.read(), refused.read()))
     accepted = decisions.where(F.col("reason").isNull())
     pairs = accepted.select(
         "attempt_id", "order_id", "shipment_id",
@@ -76,12 +93,11 @@ def order_pair_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct("order.*").alias("order_row"), F.struct("shipment.*").alias("shipment_row"))
     pairs = with_default_times(pairs, ORDER_TIMES, struct_col="order_row")
     pairs = with_default_times(pairs, SHIPMENT_TIMES, struct_col="shipment_row")
-    root = run_dir(spark, "order_pair_load")
-    write_version(pairs, f"{root}/accepted", 1, keys=["order_id"])
+    loaded.append(loaded.next_batch(), pairs)
     rejected = decisions.where(F.col("reason").isNotNull()).select(
         "attempt_id", "order_id", "shipment_id", "reason")
-    write_version(rejected, f"{root}/rejected", 1)
-    return read_latest(spark, f"{root}/accepted").select(
+    refused.append(refused.next_batch(), rejected)
+    return loaded.read().select(
         "attempt_id", "order_id", "shipment_id", "product_id", "order_status", "order_total",
         "order_quantity", "order_date", "shipping_address")
 

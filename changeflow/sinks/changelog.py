@@ -80,7 +80,7 @@ class ChangeLog:
         With ``keys``, a frame of key columns, only their rows.
         """
         if before is None:
-            before = self._next_batch()
+            before = self.next_batch()
         first, base = self._base(before, keys)
         paths = [path for n in range(first, before)
                  if (path := committed_attempt(self.spark, self._folder("changes", n)))]
@@ -90,7 +90,8 @@ class ChangeLog:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return self.merge(rows if keys is None else rows.join(keys.distinct(), self.keys, "left_semi"))
 
-    def _next_batch(self) -> int:
+    def next_batch(self) -> int:
+        """The first number above those of all batches begun so far."""
         fs, p, _ = _fs(self.spark, f"{self.root}/changes")
         names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
         return max((int(n[6:]) + 1 for n in names if n.startswith("batch=")), default=0)

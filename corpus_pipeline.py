@@ -1,7 +1,7 @@
 """Cleans a corpus and packs it into training sequences, stage by stage.
 
 Each stage is a function of (spark, docs, folder of tables). Its result is written before the
-next stage reads it, so a lost run can resume from the last stage that was written.
+next stage reads it, so a lost executor costs at most part of one stage.
 """
 
 from __future__ import annotations

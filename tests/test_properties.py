@@ -85,6 +85,26 @@ def test_sequential_admission_accepts_everything_first_come_does(spark):
     assert first <= seq
 
 
+def test_later_submissions_are_appended_to_loaded_pairs(spark):
+    from changeflow.plans import loading
+    base, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for name in ("order_extract", "shipment_extract"):
+        os.symlink(f"{SMALL}/{name}.parquet", f"{base}/{name}.parquet")
+    attempts = spark.read.parquet(f"{SMALL}/order_submissions.parquet")
+    middle = attempts.agg(F.percentile_approx(F.unix_millis("submitted_at"), 0.5)).first()[0]
+    early = F.unix_millis("submitted_at") < middle
+
+    def load(part):
+        part.write.mode("append").parquet(f"{base}/order_submissions.parquet")
+        return sorted(r.attempt_id for r in loading.order_pair_load(spark, base, run_root=root).collect())
+    first, second = load(attempts.where(early)), load(attempts.where(~early))
+    assert set(first) < set(second)
+    # Keys that a refused pair had claimed in the first load are free again in the second.
+    at_once = {r.attempt_id for r in loading.order_pair_load(spark, SMALL).collect()}
+    assert at_once <= set(second)
+    assert load(attempts.where("false")) == second
+
+
 def test_sequential_admission_frees_keys_of_rejected_pairs(spark):
     from changeflow.operators.loading import admit_sequential
     t = dt.datetime(2026, 6, 15)
