@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.sinks.versioned import VERSION_WIDTH, _fs, committed_attempt, write_once
 
@@ -31,6 +32,7 @@ class ChangeLog:
                  compact_after: int = COMPACT_AFTER):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
         self.merge, self.compact_after = merge, compact_after
+        self._schema: StructType | None = None
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.root}/{kind}/batch={batch:0{VERSION_WIDTH}d}"
@@ -84,7 +86,12 @@ class ChangeLog:
         first, base = self._base(before, keys)
         paths = [path for n in range(first, before)
                  if (path := committed_attempt(self.spark, self._folder("changes", n)))]
-        parts = ([] if base is None else [base]) + ([self.spark.read.parquet(*paths)] if paths else [])
+        parts = [] if base is None else [base]
+        if paths:
+            # All batches have the same columns, which need to be looked up only once.
+            reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+            parts.append(reader.parquet(*paths))
+            self._schema = parts[-1].schema
         if not parts:
             return None
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

@@ -77,7 +77,7 @@ def index_writer(spark: SparkSession, root: str, send: Callable[[bytes], None] |
         """The documents of these orders after batch ``n``."""
         rows = state.read(n + 1, keys)
         orders = rows.where("side = 'o'")
-        products = state.read(n + 1, orders.select(F.col("product_id").alias("key"))).where("side = 'p'")
+        products = state.read(n + 1).where("side = 'p'")  # no more than the catalog
         orders = keep_latest(orders.join(products.select(F.col("key").alias("product_id")), "product_id"),
                              ["key"], ["product_id", "order_status"])
         shipments = rows.where("side = 's'").select("key", "shipping_address")
