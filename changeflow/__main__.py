@@ -10,13 +10,13 @@ import argparse
 import inspect
 
 from changeflow.plans import (
-    audit, capture, decoding, enrichment, fulfilment, loading, monitoring, order_monitor, state,
-    streams, submissions,
+    audit, capture, decoding, enrichment, fulfilment, history, incremental, loading, monitoring,
+    order_monitor, order_view, state, streams, submissions,
 )
 from changeflow.session import build_session
 
 MODULES = (decoding, state, enrichment, streams, capture, loading, audit, monitoring,
-           fulfilment, order_monitor, submissions)
+           fulfilment, history, incremental, order_monitor, order_view, submissions)
 
 
 def find_job(name: str):
