@@ -49,14 +49,15 @@ def json_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     return F.transform(F.array(_json_items(text, schema)), lambda x: _only(x, text))[0]  # parses once
 
 
-def parse_envelopes(messages: DataFrame, spec: TableSpec, keep=TOPIC_COLUMNS) -> DataFrame:
-    """Add ``payload``: the envelope's payload parsed with ``spec``'s wire schema.
+def parse_envelopes(messages: DataFrame, image: TableSpec | T.DataType, keep=TOPIC_COLUMNS) -> DataFrame:
+    """Add ``payload``: the envelope's payload, its images of a table's wire schema or a given type.
 
     Tombstones, text that is not JSON and envelopes whose payload is absent or
     not an object all get a NULL payload; a field of the wrong wire type becomes
     NULL while its siblings survive.
     """
-    items = _json_items(F.col("value"), envelope_schema(spec.wire))
+    image = image.wire if isinstance(image, TableSpec) else image
+    items = _json_items(F.col("value"), envelope_schema(image))
     return (messages
             .select("value", *[c for c in keep if c != "value"], F.explode(F.array(items)).alias("_items"))
             .select(*keep, _only(F.col("_items"), F.col("value"))["payload"].alias("payload")))
@@ -90,6 +91,27 @@ def changes(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
                     p["source"].alias("source"), *extra))
 
 
+def text_changes(messages: DataFrame) -> DataFrame:
+    """Valid changes with their images as JSON text: before_json and after_json.
+
+    Also id, op, src_ms, ts_ms, partition and offset. A message is parsed once; only the image that
+    identifies the row is then read again, for its id.
+    """
+    p = F.col("payload")
+    parsed = parse_envelopes(messages, T.StringType(), ("partition", "offset", "value"))
+
+    def image(name: str) -> Column:
+        return F.when(p[name].startswith("{"), p[name]).alias(f"{name}_json")
+
+    identity = F.when(p["op"] == "d", image("before")).otherwise(image("after"))
+    row = F.from_json(identity, T.StructType([T.StructField("id", T.LongType())]), STRICT)
+    return (parsed.where(p["op"].isin(*CHANGE_OPS))
+            .select("partition", "offset", p["op"].alias("op"), p["source"]["ts_ms"].alias("src_ms"),
+                    p["ts_ms"].alias("ts_ms"), image("before"), image("after"),
+                    F.explode(F.array(row["id"])).alias("id"))
+            .where("id IS NOT NULL"))
+
+
 def change_order() -> Column:
     """Sort key of a change within its row's history."""
     return F.struct("src_ms", "ts_ms", "partition", "offset")

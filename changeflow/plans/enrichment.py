@@ -11,7 +11,7 @@ from changeflow.operators.index import documents, index_rows
 from changeflow.operators.joins import (
     after_images, enrich_orders, enrich_orders_sql, latest_value_pairs, window_pairs,
 )
-from changeflow.operators.sequence import number_and_next
+from changeflow.operators.sequence import number_and_next, running_last
 from changeflow.operators.state import last_changes
 from changeflow.plans import duck
 from changeflow.plans.tables import parsed
@@ -110,9 +110,9 @@ def _intervals(ch: DataFrame, fields: list[str]) -> DataFrame:
 def order_enrichment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order version with the product version and the shipments current at its commit.
 
-    Product and shipment histories become validity intervals [commit, next
-    commit); an order version committed at T joins, on the text key, the
-    intervals that contain T. The product side is bounded by the catalog.
+    Order versions are put among the changes of their product, in commit order, and take the last one
+    before them. Shipment histories become validity intervals [commit, next commit); an order
+    version committed at T joins the intervals of its order that contain T.
     """
     o = (changes(parsed(spark, base_dir, ORDERS))
          .groupBy("id", "src_ms", "ts_ms")
@@ -121,19 +121,27 @@ def order_enrichment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
          .select(F.col("id").alias("order_id"), F.col("src_ms").alias("order_commit_ms"),
                  F.col("ts_ms").alias("order_ts_ms"),
                  F.col("c.after.order_status").alias("order_status"),
-                 F.col("c.after.product_id").alias("o_pkey")))
-    p = _intervals(changes(parsed(spark, base_dir, PRODUCTS)), ["price"]).select(
-        text_key("id").alias("p_key"), F.col("id").alias("product_id"),
-        F.col("op").alias("p_op"), F.col("src_ms").alias("p_from"),
-        F.col("until_ms").alias("p_until"), "price")
+                 F.col("c.after.product_id").alias("key")))
+    p = (changes(parsed(spark, base_dir, PRODUCTS))
+         .groupBy("id", "src_ms", "ts_ms")
+         .agg(F.min_by(F.struct("op", "after.price"), F.struct("partition", "offset")).alias("c"),
+              F.min(F.struct("partition", "offset")).alias("po")))
+    p = p.select(text_key("id").alias("key"), F.struct("src_ms", "ts_ms", "po").alias("change"),
+                 F.struct(F.col("id").alias("product_id"), "c.op", "c.price").alias("product"))
     s = _intervals(changes(parsed(spark, base_dir, SHIPMENTS)),
                    ["order_id", "shipping_address"]).where(F.col("op") != "d").select(
         F.col("id").alias("shipment_id"), F.col("order_id").alias("s_key"),
         F.col("src_ms").alias("s_from"), F.col("until_ms").alias("s_until"), "shipping_address")
     t = F.col("order_commit_ms")
-    with_p = o.join(p, (F.col("o_pkey") == F.col("p_key")) & (F.col("p_from") <= t)
-                    & (F.col("p_until").isNull() | (t < F.col("p_until"))))
-    with_p = with_p.where(F.col("p_op") != "d")
+    rows = materialize(o.where("key IS NOT NULL AND order_commit_ms IS NOT NULL")
+                       .unionByName(p.where("change.src_ms IS NOT NULL"), allowMissingColumns=True))
+    ms = F.coalesce(t, F.col("change.src_ms"))
+    # At equal times, the product's change comes first.
+    in_turn = F.struct(ms, F.col("product").isNull(), "change", "order_id", "order_ts_ms")
+    with_p = running_last(rows, ["key"], F.floor(ms / HISTORY_BUCKET_MS), in_turn, ["product"])
+    with_p = with_p.where(F.col("order_id").isNotNull() & (F.col("product_latest.op") != "d")).select(
+        "order_id", "order_commit_ms", "order_ts_ms", "order_status", "product_latest.product_id",
+        "product_latest.price")
     j = with_p.join(s, (text_key("order_id") == F.col("s_key")) & (F.col("s_from") <= t)
                     & (F.col("s_until").isNull() | (t < F.col("s_until"))))
     return j.select("order_id", "order_commit_ms", "order_ts_ms", "order_status", "product_id",

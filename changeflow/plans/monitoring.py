@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import ntz_to_micros
-from changeflow.operators.envelope import change_image, changes, image_columns, json_object
+from changeflow.operators.envelope import (
+    change_image, change_order, changes, image_columns, json_object,
+)
 from changeflow.operators.monitoring import (
     counts_per_hour, distinct_keys_per_day, heavy_keys, lag_percentiles, late_messages,
     offset_ranges,
@@ -129,18 +131,20 @@ EXTRACTS = {"orders": "order_extract", "shipments": "shipment_extract"}
 def _reconcile(spark, base_dir, spec) -> DataFrame:
     extract = table(spark, base_dir, EXTRACTS[spec.name])
     cols = [c for c in extract.columns if c not in ("extracted_at", "id")]
-    # Extraction times are a handful of scalars; each change is copied to every
-    # extraction time at or after its commit, so one aggregate rebuilds all states.
-    times = [r[0] for r in extract.select(ntz_to_micros("extracted_at")).distinct().collect()]
-    ch = changes(parsed(spark, base_dir, spec))
-    at = F.filter(F.array(*[F.lit(t) for t in times]), lambda e: e >= F.col("src_ms") * 1000)
-    expanded = ch.select("*", F.explode(at).alias("e_us"))
-    last = (expanded.groupBy("e_us", "id")
-            .agg(F.max_by(F.struct("op", "after"), F.struct("src_ms", "ts_ms", "partition",
-                                                             "offset")).alias("l"))
+    # Extraction times are a handful of scalars. A change is first seen by the earliest extraction at
+    # or after its commit; the last one seen by each holds until an extraction sees a newer one.
+    times = sorted(r[0] for r in extract.select(ntz_to_micros("extracted_at")).distinct().collect())
+    all_times = F.array(*[F.lit(t) for t in times]).cast("array<bigint>")
+    ch = changes(parsed(spark, base_dir, spec)).withColumn(
+        "seen", F.get(F.filter(all_times, lambda e: e >= F.col("src_ms") * 1000), F.lit(0)))
+    last = (ch.where("seen IS NOT NULL").groupBy("id", "seen")
+            .agg(F.max_by(F.struct("op", "after"), change_order()).alias("l"))
+            .withColumn("next", F.lead("seen").over(Window.partitionBy("id").orderBy("seen")))
             .where(F.col("l.op") != "d"))
+    held = F.filter(all_times, lambda e: (e >= F.col("seen")) & (F.col("next").isNull() | (e < F.col("next"))))
     img = image_columns(F.col("l.after"), spec)
-    log = last.select("e_us", "id", F.struct(*[img[c] for c in cols]).alias("log_row"))
+    log = (last.select("id", F.struct(*[img[c] for c in cols]).alias("log_row"), held.alias("held"))
+           .select(F.explode("held").alias("e_us"), "id", "log_row"))
     ext = extract.select(ntz_to_micros("extracted_at").alias("e_us"), "id",
                          F.struct(*cols).alias("ext_row"))
     j = log.join(ext, ["e_us", "id"], "full_outer")

@@ -41,6 +41,13 @@ def test_flagship_parses_each_topic_once(spark):
     assert plan.count("from_json") == 3
 
 
+@pytest.mark.parametrize("job", [state.net_order_changes, state.net_shipment_changes])
+def test_net_changes_parse_each_message_once(spark, job):
+    plan = job(spark, SMALL)._jdf.queryExecution().optimizedPlan().toString()
+    assert "get_json_object" not in plan
+    assert plan.count("from_json") == 2  # the message, and the id of one image
+
+
 def test_scans_read_only_the_needed_columns(spark):
     df = monitoring.topic_offset_ranges(spark, SMALL)
     plan = _plan(df)
