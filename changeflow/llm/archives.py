@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import text_slices
+from changeflow.llm.common import stored, text_slices
 from changeflow.plans.tables import table
 from changeflow.session import run_dir, ship_package
 
@@ -72,13 +72,18 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 
 def with_first_copies(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """page_id, url, html and refers_to: for a copy, the largest page_id with the same payload."""
+    """page_id, url, html and refers_to: for a copy, the largest page_id with the same payload.
+
+    Payloads with copies are listed in a table first. The pages then need no shuffle if that is small
+    enough to broadcast; if not, the join can deal one payload's pages over several tasks.
+    """
     html = F.coalesce(pages["html"], F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"))
     same = (pages.select("page_id", F.sha2(html, 256).alias("sha"), F.octet_length(html).alias("n"))
             .where(F.col("n") >= min_bytes).groupBy("sha")
             .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("copies"))
             .where("copies > 1").select("sha", "response"))
+    same = stored(same, "page_copies")
     return (rows.join(same, F.sha2(rows["html"], 256) == same["sha"], "left")
             .withColumn("refers_to", F.expr("IF(page_id <=> response, NULL, response)"))
             .select("page_id", "url", "html", "refers_to"))
