@@ -98,9 +98,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     named = whole[0]
     for w in whole[1:]:
         named = named.unionAll(w)
-    groups = named.groupBy("depth", "name").agg(F.max("doc_id").alias("keep_id"),
-                                                F.count(F.lit(1)).alias("group_size"))
-    return (named.join(groups, ["depth", "name"]).select("row", "keep_id", "group_size")
+    # Only texts with copies are listed. That table is broadcast if it is small enough; if not, the
+    # join can deal the rows of one large group over several tasks.
+    groups = stored(named.groupBy("depth", "name")
+                    .agg(F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("copies"))
+                    .where("copies > 1"), "text_copies")
+    keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("largest"))
+    return (named.join(groups, ["depth", "name"], "left")
+            .select("row", keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("bigint").alias("group_size"))
             .join(rows, "row")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
