@@ -16,6 +16,7 @@ from changeflow.sinks.changelog import ChangeLog, latest_by
 
 RANGE_IDS = 1_000
 RANGES_AT_ONCE = 1_000
+WRITES_A_PASS = 8
 _PLACE = ["src_ms", "was_read", "ts_ms", "partition", "offset"]
 
 
@@ -26,7 +27,7 @@ def replica_table(spark: SparkSession, root: str) -> ChangeLog:
 
 def incremental_snapshot_shipments(spark: SparkSession, base_dir: str, run_root: str | None = None,
                                    range_ids: int = RANGE_IDS,
-                                   ranges_at_once: int = RANGES_AT_ONCE) -> DataFrame:
+                                   ranges_at_once: int | None = None) -> DataFrame:
     """The shipments table as of the latest extract, from range reads and the changes around them.
 
     Ranges of ``range_ids`` ids with even numbers are read from the earliest extract, odd ones from
@@ -34,17 +35,21 @@ def incremental_snapshot_shipments(spark: SparkSession, base_dir: str, run_root:
     A read range replaces what earlier changes left of it, rows that are gone included, and later
     changes win over it, so the replica is exact for any size of the ranges. ``ranges_at_once``
     ranges are one write; a run with the ``run_root`` of a stopped one goes on after its last write.
+    Each write scans the extract, so their number must not grow with the ids: by default a write
+    takes ``RANGES_AT_ONCE`` ranges or, where that is more, its share of ``WRITES_A_PASS`` writes.
     ``from_log`` tells whether a row comes from a change.
     """
     extract = table(spark, base_dir, "shipment_extract")
     read_ms = F.floor(ntz_to_micros("extracted_at") / 1000)
-    block_of = F.floor(F.col("id") / (range_ids * ranges_at_once))
-    first, last, low, high = extract.agg(F.min(read_ms), F.max(read_ms), F.min(block_of),
-                                         F.max(block_of)).first()
+    first, last, low, high = extract.agg(F.min(read_ms), F.max(read_ms), F.min("id"), F.max("id")).first()
+    starts, width = range(0), 0
+    if low is not None:
+        ranges = high // range_ids - low // range_ids + 1
+        width = range_ids * (ranges_at_once or max(RANGES_AT_ONCE, -(-ranges // WRITES_A_PASS)))
+        starts = range(low // width * width, high + 1, width)
     replica = replica_table(spark, f"{run_root or run_dir(spark, 'incremental_snapshot')}/replica")
     fields = [c for c in extract.columns if c not in ("extracted_at", "id")]
     even = F.pmod(F.col("id"), F.lit(2 * range_ids)) < range_ids
-    block = F.least(F.greatest(block_of, F.lit(low)), F.lit(high))
 
     def placed(rows: DataFrame, at, deleted: bool) -> DataFrame:
         null = F.lit(None)
@@ -53,14 +58,18 @@ def incremental_snapshot_shipments(spark: SparkSession, base_dir: str, run_root:
                            null.cast("bigint").alias("ts_ms"), null.cast("int").alias("partition"),
                            null.cast("bigint").alias("offset"))
 
-    def read_ranges(batch: int, at: int, due) -> int:
-        for number in range(low, high + 1) if low is not None else ():
-            here = due & (block == number)
+    def read_ranges(batch: int, at: int, due, changed: DataFrame | None = None) -> int:
+        for start in starts:
+            here = due
+            # Changed ids below or above all those of the extract belong to the first or last write.
+            if start != starts[0]:
+                here &= F.col("id") >= start
+            if start != starts[-1]:
+                here &= F.col("id") < start + width
             rows = extract.where((read_ms == at) & here)
-            known = replica.read(batch)
             new = placed(rows, at, False)
-            if known is not None:
-                new = new.unionByName(placed(known.where(here & ~F.col("deleted"))
+            if changed is not None:
+                new = new.unionByName(placed(changed.where(here & ~F.col("deleted"))
                                              .join(rows.select("id"), "id", "left_anti"), at, True))
             replica.append(batch, new)
             batch += 1
@@ -70,10 +79,10 @@ def incremental_snapshot_shipments(spark: SparkSession, base_dir: str, run_root:
     cols = image_columns(F.col("after"), SHIPMENTS)
     log = changes(parsed(spark, base_dir, SHIPMENTS)).where(F.col("src_ms").between(
         F.lit(first) + 1, F.lit(last)))
-    replica.append(batch, replica.merge(log.select(
+    changed = replica.append(batch, replica.merge(log.select(
         "id", *[cols[c] for c in fields], F.lit(True).alias("from_log"), (F.col("op") == "d").alias("deleted"),
         "src_ms", F.lit(False).alias("was_read"), "ts_ms", "partition", "offset")))
-    read_ranges(batch + 1, last, ~even)
+    read_ranges(batch + 1, last, ~even, spark.read.parquet(changed))
     return replica.read().where(~F.col("deleted")).select("id", *fields, "from_log")
 
 
